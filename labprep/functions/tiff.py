@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labprep.functions.arrays import let
 from labprep.presets import HEADER_TAG
 
 _LE_MAGIC = bytearray(b"II*\x00")
@@ -99,7 +100,7 @@ def ini_entries(text: Column) -> Column:
 def ini_get(entries: Column, section: Column | str, key: str) -> Column:
     """Value of the first ``key`` in ``section``; NULL when absent."""
     sec = F.lit(section) if isinstance(section, str) else section
-    hit = F.filter(entries, lambda e: (e["section"] == sec) & (e["key"] == key))
+    hit = let(sec, lambda s: F.filter(entries, lambda e: (e["section"] == s) & (e["key"] == key)))
     return F.try_element_at(hit, F.lit(1))["value"]
 
 

@@ -20,23 +20,27 @@ def permutation_key(id_cols: list[str], seed: int) -> Column:
 
 
 def with_positions(df: DataFrame, id_cols: list[str], seed: int = 0, bucket_digits: int = 4,
-                   pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
+                   pos_col: str = "pos", total_col: str | None = None,
+                   group_cols: list[str] | None = None) -> DataFrame:
     """Add ``pos``: a random permutation of 0..n-1 by a seeded key of the unique ``id_cols``.
 
-    ``total_col``, when given, also carries n on every row.
+    With ``group_cols`` the numbering restarts in every group. ``total_col``, when given,
+    carries the (group's) row count n on every row.
     """
+    groups = list(group_cols or [])
     keyed = (df.withColumn("__key", permutation_key(id_cols, seed))
              .withColumn("__bucket", F.substring("__key", 1, bucket_digits)))
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__count"))
-    ordered = Window.orderBy("__bucket")
+    counts = keyed.groupBy(*groups, "__bucket").agg(F.count(F.lit(1)).alias("__count"))
+    by_group = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(1))
+    ordered = by_group.orderBy("__bucket")
     offsets = counts.select(
-        "__bucket",
+        *groups, "__bucket",
         (F.sum("__count").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("__count")).alias("__start"),
-        F.sum("__count").over(Window.partitionBy(F.lit(1))).alias("__n"))
-    # At most 16^bucket_digits rows: a bounded table, safe to broadcast.
-    joined = keyed.join(F.broadcast(offsets), "__bucket")
-    within = Window.partitionBy("__bucket").orderBy("__key", *id_cols)
+        F.sum("__count").over(by_group).alias("__n"))
+    # One row per (group, bucket): at most 16^bucket_digits rows per group, a bounded table.
+    joined = keyed.join(F.broadcast(offsets), [*groups, "__bucket"])
+    within = Window.partitionBy(*groups, "__bucket").orderBy("__key", *id_cols)
     out = joined.withColumn(pos_col, (F.col("__start") + F.row_number().over(within) - 1).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("__n").cast("long"))
