@@ -102,10 +102,13 @@ def with_text_points(df: DataFrame, content: str = "content") -> DataFrame:
               .when(d == "two_column", _points_from_fields(data, r"\s+", 0, 1))
               .when((d == "card") & (card_x >= 0) & (card_y >= 0), _points_from_fields(data, r"\s+", card_x, card_y)))
     reason = (F.when(F.length(content) == 0, F.lit("empty"))
-              .when(d.isNull(), F.lit("bad_dialect: unknown first line"))
-              .when(F.col("__start").isNull(), F.lit("bad_dialect: missing data marker"))
-              .when(points.isNull(), F.lit("bad_dialect: missing 2-Theta or I(f) column")))
+              .when(d.isNull() | F.col("__start").isNull() | points.isNull(), F.lit("bad_dialect")))
+    detail = (F.when(F.length(content) == 0, F.lit("no bytes"))
+              .when(d.isNull(), F.lit("unknown first line"))
+              .when(F.col("__start").isNull(), F.lit("missing data marker"))
+              .when(points.isNull(), F.lit("missing 2-Theta or I(f) column")))
     return (staged.withColumn("points", points.cast(POINT_TYPE)).withColumn("reason", reason)
+            .withColumn("detail", detail)
             .withColumn("points", F.when(F.col("reason").isNull(), F.col("points")))
             .drop("__lines", "__start"))
 
@@ -166,12 +169,14 @@ def with_archive_points(df: DataFrame, content: str = "content") -> DataFrame:
     return (staged.withColumn("points", datum_points(F.col("__datum")))
             .withColumn("reason", F.when(F.length(content) == 0, F.lit("empty"))
                         .when(F.col("__datum").isNull(), F.lit("bad_archive")))
+            .withColumn("detail", F.when(F.col("reason").isNotNull(),
+                                         F.lit("not a zip archive holding " + ARCHIVE_MEMBER)))
             .withColumn("points", F.when(F.col("reason").isNull(), F.col("points")))
             .drop("__datum"))
 
 
 def read_scans(files: DataFrame) -> DataFrame:
-    """``path, points, reason`` for every listed diffraction file of any format.
+    """``path, points, reason, detail`` for every listed diffraction file of any format.
 
     Suffixes are case-sensitive: ``.brml`` archives, ``.txt`` and ``.csv`` text; anything
     else is rejected (``bad_suffix``). ``reason`` is NULL for usable files.
@@ -181,8 +186,9 @@ def read_scans(files: DataFrame) -> DataFrame:
     texts = with_text_points(listed.where(F.col("suffix").isin(*TEXT_SUFFIXES))).drop("dialect")
     others = (listed.where(~F.col("suffix").isin(*ARCHIVE_SUFFIXES, *TEXT_SUFFIXES))
               .withColumn("points", F.lit(None).cast(POINT_TYPE))
-              .withColumn("reason", F.lit("bad_suffix")))
-    cols = ["path", "points", "reason"]
+              .withColumn("reason", F.lit("bad_suffix"))
+              .withColumn("detail", F.concat(F.lit("suffix "), F.col("suffix"))))
+    cols = ["path", "points", "reason", "detail"]
     return archives.select(*cols).unionByName(texts.select(*cols)).unionByName(others.select(*cols))
 
 
