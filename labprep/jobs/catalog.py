@@ -183,3 +183,122 @@ def build_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 def class_counts_by_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """After deduplication and filtering: train and val images per class."""
     return spl.class_counts_by_split(build_splits(spark, data_dir, seed))
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------------------
+
+# Listed micrographs with their base name and the 13+ repaired name tokens.
+_NAME_TOKENS_CTE = """
+WITH listed AS (
+    SELECT path, content, regexp_extract(path, '[^/]*$') AS base FROM micrographs
+    WHERE length > 0),
+visible AS (SELECT * FROM listed WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')),
+raw AS (SELECT path, content, string_split(left(base, greatest(length(base) - 4, 0)), '_') AS t0 FROM visible),
+step1 AS (
+    SELECT path, content,
+           CASE WHEN t0[13] IN ('NA', '8wtpct') THEN t0
+                ELSE list_concat(t0[1:12], ['NA'], t0[13:]) END AS t1
+    FROM raw WHERE len(t0) >= 13),
+tokens AS (
+    SELECT path, content,
+           CASE WHEN lower(t1[1]) IN ('am', 'alpha') THEN list_concat([lower(t1[1]) || t1[2]], t1[3:])
+                ELSE t1 END AS t
+    FROM step1)
+"""
+
+PARSE_NAME_FIELDS_SQL = _NAME_TOKENS_CTE + """
+SELECT path,
+       coalesce(t[1], 'NA') AS material, coalesce(t[2], 'NA') AS magnification,
+       coalesce(t[3], 'NA') AS resolution, coalesce(t[4], 'NA') AS hfw,
+       coalesce(t[5], 'NA') AS starting_material, coalesce(t[6], 'NA') AS calcination_temp,
+       coalesce(t[7], 'NA') AS calcination_time, coalesce(t[8], 'NA') AS aging_time,
+       coalesce(t[9], 'NA') AS aging_temp, coalesce(t[10], 'NA') AS aging_humidity,
+       coalesce(t[11], 'NA') AS aging_oxygen, coalesce(t[12], 'NA') AS impurity,
+       coalesce(t[13], 'NA') AS impurity_concentration, coalesce(t[14], 'NA') AS detector,
+       coalesce(t[15], 'NA') AS coating, coalesce(t[16], 'NA') AS replicate,
+       coalesce(t[17], 'NA') AS particle, coalesce(t[18], 'NA') AS image,
+       coalesce(t[19], 'NA') AS date
+FROM tokens
+"""
+
+STRIP_UNITS_SQL = _NAME_TOKENS_CTE + """,
+fields AS (
+    SELECT path, 'magnification' AS field, coalesce(t[2], 'NA') AS raw FROM tokens
+    UNION ALL SELECT path, 'hfw', coalesce(t[4], 'NA') FROM tokens
+    UNION ALL SELECT path, 'calcination_temp', coalesce(t[6], 'NA') FROM tokens
+    UNION ALL SELECT path, 'aging_temp', coalesce(t[9], 'NA') FROM tokens)
+SELECT path, field, raw,
+       CASE WHEN raw = 'NA' THEN 'NA'
+            ELSE array_to_string(regexp_extract_all(raw, '[0-9]+[.]?[0-9]*|[.][0-9]+'), '.') END AS value
+FROM fields
+"""
+
+CANONICAL_MATERIAL_SQL = _NAME_TOKENS_CTE + """,
+aliases(alias, canonical) AS (VALUES
+    ('UO2', 'UO2'), ('UO2-Indirect', 'UO2'), ('UO2-indirect', 'UO2'), ('UO2-Direct', 'UO2'),
+    ('UO2-direct', 'UO2'), ('UO2-Reduction', 'UO2'), ('UO2-steam', 'UO2'),
+    ('alphaUO3', 'alphaUO3'), ('Alpha-UO3', 'alphaUO3'), ('AlphaUO3', 'alphaUO3'), ('a-UO3', 'alphaUO3'),
+    ('A-UO3', 'alphaUO3'), ('aUO3', 'alphaUO3'), ('Contaminant-A-UO3', 'alphaUO3'), ('UO3', 'alphaUO3'),
+    ('AmUO3', 'amorphousUO3'), ('amUO3', 'amorphousUO3'), ('Am-UO3', 'amorphousUO3'), ('AUO3', 'amorphousUO3'),
+    ('UO4-2H2O', 'UO4'), ('UO4', 'UO4'),
+    ('U3O8', 'U3O8'), ('238U3O8', 'U3O8'), ('Alpha-U3O8', 'U3O8'), ('233U3O8', 'U3O8'),
+    ('Beta-UO3', 'betaUO3'), ('Na6U7O24', 'SDU'))
+SELECT path, t[1] AS raw, coalesce(canonical, t[1]) AS material
+FROM tokens LEFT JOIN aliases ON t[1] = alias
+"""
+
+CANONICAL_STARTING_MATERIAL_SQL = _NAME_TOKENS_CTE + """,
+aliases(alias, canonical) AS (VALUES
+    ('SDU', 'SDU'), ('dSDU', 'SDU'), ('eSDU', 'SDU'), ('nSDU', 'SDU'),
+    ('dMDU', 'MDU'), ('eMDU', 'MDU'), ('nMDU', 'MDU'),
+    ('UO4-2H2O', 'UO4'), ('UO4', 'UO4'),
+    ('UO4-washed', 'washedUO4'), ('washedUO4', 'washedUO4'), ('WashedUO4', 'washedUO4'),
+    ('unwashedUO42H2O', 'unwashedUO4'), ('UO4-unwashed', 'unwashedUO4'),
+    ('UnwashedUO4-2H2O', 'unwashedUO4'), ('UnwashedUO4-2H2O-direct', 'unwashedUO4'))
+SELECT path, coalesce(t[5], 'NA') AS raw, coalesce(canonical, t[5], 'NA') AS starting_material
+FROM tokens LEFT JOIN aliases ON coalesce(t[5], 'NA') = alias
+"""
+
+NORMALIZE_PARTICLE_SQL = _NAME_TOKENS_CTE + """,
+rest AS (SELECT path, coalesce(t[17], 'NA') AS raw,
+                replace(replace(lower(coalesce(t[17], 'NA')), 'particle', ''), 'part', '') AS r FROM tokens)
+SELECT path, raw,
+       'part' || CASE WHEN regexp_full_match(r, '[0-9]+') AND TRY_CAST(r AS INTEGER) <= 26
+                      THEN chr(96 + CAST(r AS INTEGER)) ELSE r END AS particle
+FROM rest
+"""
+
+NORMALIZE_REPLICATE_SQL = _NAME_TOKENS_CTE + """,
+low AS (SELECT path, coalesce(t[16], 'NA') AS raw,
+               replace(lower(coalesce(t[16], 'NA')), 'replicate', 'rep') AS r FROM tokens)
+SELECT path, raw, CASE WHEN contains(r, 'rep') THEN r ELSE 'rep' || r END AS replicate FROM low
+"""
+
+DEDUP_BY_CONTENT_SQL = _NAME_TOKENS_CTE + """
+SELECT sha256(content) AS hash, min(path) AS file_name, count(*) AS copies
+FROM tokens GROUP BY sha256(content)
+"""
+
+CONTENT_HASH_SQL = """
+SELECT path, sha256(content) AS hash, left(sha256(content), 16) AS hash16 FROM micrographs
+UNION ALL
+SELECT path, sha256(content) AS hash, left(sha256(content), 16) AS hash16 FROM diffraction_files
+"""
+
+LIST_SOURCE_FILES_SQL = """
+WITH named AS (SELECT path, regexp_extract(path, '[^/]*$') AS base_name, length, modificationTime
+               FROM micrographs)
+SELECT path, base_name,
+       CASE WHEN contains(base_name, '.') THEN regexp_extract(base_name, '[^.]*$') ELSE '' END AS suffix,
+       length, modificationTime
+FROM named
+WHERE NOT starts_with(base_name, '_') AND NOT starts_with(base_name, '.') AND length > 0
+"""
+
+DUPLICATE_FILE_GROUPS_SQL = """
+WITH hashed AS (
+    SELECT 'micrographs' AS "table", path, sha256(content) AS hash FROM micrographs
+    UNION ALL SELECT 'diffraction_files', path, sha256(content) FROM diffraction_files)
+SELECT "table", hash, count(*) AS n, min(path) AS kept, list_sort(list(path)) AS paths
+FROM hashed GROUP BY "table", hash HAVING count(*) >= 2
+"""

@@ -97,6 +97,86 @@ def read_paired_samples(spark: SparkSession, data_dir: str, mode: str = "paired"
     return pp.read_paired(spark, root, mode, folds)
 
 
-def distinct_classes_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct non-NULL routes over all pairs, as a one-row count."""
-    return pairs(spark, data_dir).agg(F.count_distinct("route").alias("n_routes"))
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------------------
+
+# Records of every valid JSON-array manifest directly in /data/pairs/, with their position.
+_RECORDS_CTE = """
+WITH named AS (
+    SELECT path, content, regexp_extract(path, '[^/]*$') AS base FROM manifest_files
+    WHERE starts_with(path, '/data/pairs/') AND NOT contains(substr(path, 13), '/')
+      AND ends_with(path, '.json')),
+texts AS (
+    SELECT path, trim(decode(content)) AS txt FROM named
+    WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')),
+valid AS (
+    SELECT path, from_json(txt, '[{"route": "VARCHAR", "finalmat": "VARCHAR", "xrd_file": "VARCHAR",
+                                   "sem_files": ["VARCHAR"]}]') AS recs
+    FROM texts WHERE starts_with(txt, '[') AND ends_with(txt, ']') AND json_valid(txt)),
+records AS (
+    SELECT path AS manifest_path, CAST(i - 1 AS INTEGER) AS record_index, recs[i].route AS route,
+           recs[i].finalmat AS finalmat, recs[i].xrd_file AS xrd_file, recs[i].sem_files AS sem_files
+    FROM valid, LATERAL (SELECT unnest(generate_series(1, len(recs))) AS i)),
+pairs AS (
+    SELECT manifest_path, record_index, CAST(j - 1 AS INTEGER) AS sem_index, route, finalmat, xrd_file,
+           sem_files[j] AS sem_file
+    FROM records, LATERAL (SELECT unnest(generate_series(1, len(sem_files))) AS j)
+    WHERE len(sem_files) > 0)
+"""
+
+SCAN_MANIFESTS_SQL = _RECORDS_CTE + """
+SELECT manifest_path, record_index, route, finalmat, xrd_file, sem_files FROM records
+"""
+
+EXPLODE_PAIRS_SQL = _RECORDS_CTE + """
+SELECT manifest_path, record_index, sem_index, route, finalmat, xrd_file, sem_file FROM pairs
+"""
+
+LOOKUP_FIXED_LABEL_SQL = _RECORDS_CTE + """,
+coded AS (
+    SELECT manifest_path, record_index, sem_index,
+           CAST(list_position(['U3O8AUC', 'U3O8MDU', 'U3O8SDU', 'U3O8UO4', 'UO2AUCd', 'UO2AUCi', 'UO2MDU',
+                               'UO2SDU', 'UO2UO4', 'UO3AUC', 'UO3MDU', 'UO3SDU', 'UO3UO4'], route) - 1
+                AS BIGINT) AS route_label,
+           CAST(list_position(['U3O8', 'UO2', 'UO3'], finalmat) - 1 AS BIGINT) AS finalmat_label
+    FROM pairs)
+SELECT * FROM coded WHERE route_label >= 0 AND finalmat_label >= 0
+"""
+
+DANGLING_PAIR_REFERENCES_SQL = _RECORDS_CTE + """,
+rows AS (
+    SELECT manifest_path, record_index, sem_file, xrd_file FROM pairs
+    UNION ALL
+    SELECT manifest_path, record_index, NULL, xrd_file FROM records
+    WHERE sem_files IS NULL OR len(sem_files) = 0),
+flagged AS (
+    SELECT manifest_path, record_index, sem_file, xrd_file,
+           ('/data/pairs/' || xrd_file) IS NULL
+             OR ('/data/pairs/' || xrd_file) NOT IN (SELECT path FROM diffraction_files) AS missing_scan,
+           sem_file IS NOT NULL AND sem_file NOT IN (SELECT path FROM micrographs) AS missing_image
+    FROM rows)
+SELECT * FROM flagged WHERE missing_scan OR missing_image
+"""
+
+# Distinct (hash16, route) of pairs whose scan exists, with the smallest scan name.
+_CANDIDATES_CTE = _RECORDS_CTE + """,
+scans AS (SELECT path, left(sha256(content), 16) AS hash16 FROM diffraction_files),
+candidates AS (
+    SELECT hash16, route, min(xrd_file) AS xrd_file
+    FROM (SELECT DISTINCT xrd_file, route FROM pairs) p JOIN scans ON scans.path = '/data/pairs/' || p.xrd_file
+    GROUP BY hash16, route),
+outputs AS (
+    SELECT regexp_extract(regexp_extract(path, '[^/]*$'), '^([0-9a-f]{16})-(.*)\\.npy$', 1) AS hash16,
+           regexp_extract(regexp_extract(path, '[^/]*$'), '^([0-9a-f]{16})-(.*)\\.npy$', 2) AS route, length
+    FROM signal_outputs)
+"""
+
+SKIP_PROCESSED_SQL = _CANDIDATES_CTE + """
+SELECT hash16, route FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM outputs o WHERE o.hash16 = c.hash16 AND o.route = c.route AND o.hash16 <> '')
+"""
+
+RESUME_PAIRED_BUILD_SQL = _CANDIDATES_CTE + """
+SELECT hash16, route, xrd_file FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM outputs o WHERE o.hash16 = c.hash16 AND o.route = c.route
+                  AND o.hash16 <> '' AND o.length >= 16512)
+"""

@@ -13,6 +13,7 @@ returns the ``Datum`` texts of the member ``Experiment0/RawData0.xml``.
 from __future__ import annotations
 
 import io
+import re
 import xml.etree.ElementTree as ET
 import zipfile
 
@@ -43,12 +44,6 @@ def not_hidden(path: str = "path") -> Column:
     return ~name.startswith("_") & ~name.startswith(".")
 
 
-def decode_text(content: Column | str) -> Column:
-    """Bytes as text: UTF-8 when valid, else Latin-1."""
-    b = F.col(content) if isinstance(content, str) else content
-    return F.when(F.is_valid_utf8(b.cast("string")), F.decode(b, "UTF-8")).otherwise(F.decode(b, "ISO-8859-1"))
-
-
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -67,50 +62,103 @@ def _points_from_fields(lines: Column, sep_regex: str, xi: Column | int, yi: Col
     return let(index, parse)
 
 
+_ASCII_SPACE = " \t\n\r\f\v"
+_WHITESPACE = re.compile(r"[ \t\n\r\f\v]+")
+_LINE_BREAK = re.compile(r"\r\n|\n|\r")
+_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+
+# First-line markers of the text dialects, tested in this order.
+DIALECT_MARKERS = [(";RAW4.00", "raw4"), ("[Measurement conditions]", "conditions"), ("[°2Th.]", "tabbed"),
+                   ("Angle", "two_column"), ("Commander Sample ID", "two_column"), ("PDF#", "card")]
+# Section line after which (one line further) the data of a sectioned dialect starts.
+SECTION_MARKERS = {"raw4": "[Data]", "conditions": "[Scan points]"}
+# Card dialect: 0-based line naming the columns, and the two column names used.
+CARD_HEADER_LINE = 16
+CARD_COLUMNS = ("2-Theta", "I(f)")
+
+TEXT_STRUCT = T.StructType([
+    T.StructField("dialect", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("detail", T.StringType()),
+    T.StructField("points", T.ArrayType(T.StructType([
+        T.StructField("pos", T.IntegerType()), T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType())]))),
+])
+
+
+def _number(text: str | None) -> float | None:
+    if text is None:
+        return None
+    text = text.strip(_ASCII_SPACE)
+    return float(text) if _NUMBER.match(text) else None
+
+
+def _field(fields: list[str], i: int) -> str | None:
+    return fields[i] if 0 <= i < len(fields) else None
+
+
+def parse_text_scan(blob: bytes | None) -> dict:
+    """Dialect, rejection reason and ``(pos, x, y)`` points of one text scan file.
+
+    Lines are trimmed and blank lines dropped (LF, CRLF or CR). The first line picks the
+    dialect; data starts one line after the line following the section marker, at line 2
+    for tab and two-column files, and at line 18 for cards whose line 17 names the columns.
+    """
+    if not blob:
+        return {"dialect": None, "reason": "empty", "detail": "no bytes", "points": None}
+    try:
+        text = bytes(blob).decode("utf-8")
+    except UnicodeDecodeError:
+        text = bytes(blob).decode("latin-1")
+    lines = [ln for ln in (raw.strip(_ASCII_SPACE) for raw in _LINE_BREAK.split(text)) if ln]
+    first = lines[0] if lines else ""
+    dialect = next((name for marker, name in DIALECT_MARKERS if marker in first), None)
+    if dialect is None:
+        return {"dialect": None, "reason": "bad_dialect", "detail": "unknown first line", "points": None}
+    xi, yi, sep = 0, 1, None
+    if dialect in SECTION_MARKERS:
+        marker = SECTION_MARKERS[dialect]
+        if marker not in lines:
+            return {"dialect": dialect, "reason": "bad_dialect", "detail": f"missing {marker}", "points": None}
+        start, sep = lines.index(marker) + 2, ","
+    elif dialect == "tabbed":
+        start, sep = 1, "\t"
+    elif dialect == "two_column":
+        start = 1
+    else:
+        header = _WHITESPACE.split(lines[CARD_HEADER_LINE]) if len(lines) > CARD_HEADER_LINE else []
+        if CARD_COLUMNS[0] not in header or CARD_COLUMNS[1] not in header:
+            return {"dialect": dialect, "reason": "bad_dialect", "detail": "missing card columns", "points": None}
+        start, xi, yi = CARD_HEADER_LINE + 1, header.index(CARD_COLUMNS[0]), header.index(CARD_COLUMNS[1])
+    points = []
+    for pos, line in enumerate(lines[start:]):
+        fields = line.split(sep) if sep else _WHITESPACE.split(line)
+        points.append({"pos": pos, "x": _number(_field(fields, xi)), "y": _number(_field(fields, yi))})
+    return {"dialect": dialect, "reason": None, "detail": None, "points": points}
+
+
+@F.arrow_udf(TEXT_STRUCT)
+def _text_scan(content: pa.Array) -> pa.Array:
+    return pa.array([parse_text_scan(b) for b in content.to_pylist()], type=_TEXT_ARROW)
+
+
+_TEXT_ARROW = pa.struct([("dialect", pa.string()), ("reason", pa.string()), ("detail", pa.string()),
+                         ("points", pa.list_(pa.struct([("pos", pa.int32()), ("x", pa.float64()),
+                                                        ("y", pa.float64())])))])
+text_scan = _text_scan.asNondeterministic()
+
+
 def with_text_points(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``dialect``, ``points`` and ``reason`` (NULL when parsed) for text scan files.
+    """Add ``dialect``, ``points``, ``reason`` and ``detail`` for text scan files.
 
-    Lines are trimmed and blank lines dropped (LF, CRLF or CR endings). The first line picks
-    the dialect; data starts two lines after the ``[Data]`` or ``[Scan points]`` marker, at
-    line 2 for tab and two-column files, and at line 18 for cards whose line 17 names the
-    columns ``2-Theta`` and ``I(f)``.
+    Parsing runs once per file in an Arrow-batched function on the executors (one file's
+    lines never leave its row); ``reason`` is NULL for parsed files.
     """
-    lines = F.filter(F.transform(F.split(decode_text(content), "\r\n|\n|\r"), _strip), lambda l: l != "")
-    staged = df.withColumn("__lines", lines)
-    ls = F.col("__lines")
-    first = F.get(ls, 0)
-    dialect = (F.when(first.contains(";RAW4.00"), F.lit("raw4"))
-               .when(first.contains("[Measurement conditions]"), F.lit("conditions"))
-               .when(first.contains("[°2Th.]"), F.lit("tabbed"))
-               .when(first.contains("Angle") | first.contains("Commander Sample ID"), F.lit("two_column"))
-               .when(first.contains("PDF#"), F.lit("card")))
-    staged = staged.withColumn("dialect", dialect)
-    d = F.col("dialect")
-    marker = (F.when(d == "raw4", F.array_position(ls, "[Data]"))
-              .when(d == "conditions", F.array_position(ls, "[Scan points]")))
-    # 0-based index of the first data line
-    start = (F.when(d.isin("raw4", "conditions"), F.when(marker > 0, marker + 1))
-             .when(d.isin("tabbed", "two_column"), F.lit(1))
-             .when(d == "card", F.lit(17)))
-    staged = staged.withColumn("__start", start)
-    data = F.slice(ls, F.col("__start") + 1, F.greatest(F.size(ls) - F.col("__start"), F.lit(0)))
-    header = F.split(F.coalesce(F.get(ls, 16), F.lit("")), r"\s+")
-    card_x = F.array_position(header, "2-Theta").cast("int") - 1
-    card_y = F.array_position(header, "I(f)").cast("int") - 1
-    points = (F.when(d.isin("raw4", "conditions"), _points_from_fields(data, ",", 0, 1))
-              .when(d == "tabbed", _points_from_fields(data, "\t", 0, 1))
-              .when(d == "two_column", _points_from_fields(data, r"\s+", 0, 1))
-              .when((d == "card") & (card_x >= 0) & (card_y >= 0), _points_from_fields(data, r"\s+", card_x, card_y)))
-    reason = (F.when(F.length(content) == 0, F.lit("empty"))
-              .when(d.isNull() | F.col("__start").isNull() | points.isNull(), F.lit("bad_dialect")))
-    detail = (F.when(F.length(content) == 0, F.lit("no bytes"))
-              .when(d.isNull(), F.lit("unknown first line"))
-              .when(F.col("__start").isNull(), F.lit("missing data marker"))
-              .when(points.isNull(), F.lit("missing 2-Theta or I(f) column")))
-    return (staged.withColumn("points", points.cast(POINT_TYPE)).withColumn("reason", reason)
-            .withColumn("detail", detail)
-            .withColumn("points", F.when(F.col("reason").isNull(), F.col("points")))
-            .drop("__lines", "__start"))
+    staged = df.withColumn("__text", text_scan(F.col(content)))
+    return (staged.withColumn("dialect", F.col("__text.dialect"))
+            .withColumn("points", F.col("__text.points"))
+            .withColumn("reason", F.col("__text.reason"))
+            .withColumn("detail", F.col("__text.detail"))
+            .drop("__text"))
 
 
 def datum_points(datum_texts: Column) -> Column:
@@ -137,7 +185,7 @@ def _datum_texts(blob: bytes | None) -> list[str] | None:
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def archive_datum_texts(content: pa.Array) -> pa.Array:
+def _archive_datum_texts(content: pa.Array) -> pa.Array:
     """``Datum`` texts of the archive member ``Experiment0/RawData0.xml``; NULL for a bad archive.
 
     The member is read in memory; other members are ignored.
@@ -145,6 +193,10 @@ def archive_datum_texts(content: pa.Array) -> pa.Array:
     return pa.array([_datum_texts(b) for b in content.to_pylist()], type=pa.list_(pa.string()))
 
 
+# Evaluated once per row: its result is never copied into later filters.
+archive_datum_texts = _archive_datum_texts.asNondeterministic()
+
+
 def _member_text(blob: bytes | None) -> str | None:
     if blob is None:
         return None
