@@ -15,7 +15,7 @@ from labprep.operators import dedup, filters, ordering
 from labprep.operators.labels import class_dictionary, encode_labels as encode
 from labprep.plans import catalog as cat
 from labprep.plans import splits as spl
-from labprep.session import run_dir
+from labprep.session import materialize, run_dir
 from labprep.sources.files import list_source_files as listing, listed, read_table
 
 DEFAULT_SEED = 0
@@ -26,8 +26,9 @@ def micrographs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated, cleaned catalog of all micrographs."""
-    return cat.build_catalog(micrographs(spark, data_dir)).catalog
+    """The deduplicated, cleaned catalog of all micrographs, computed once and checkpointed
+    (later steps filter it several times; file contents are hashed only here)."""
+    return materialize(cat.build_catalog(micrographs(spark, data_dir)).catalog)
 
 
 def subset_specs(spark: SparkSession, data_dir: str):

@@ -28,6 +28,7 @@ from labprep.operators.labels import fixed_code
 from labprep.operators.dedup import first_by_key
 from labprep.operators.ordering import assign_folds
 from labprep.plans import signals as sig
+from labprep.session import materialize
 from labprep.presets import (FINAL_MATERIALS, GRID_POINTS, GRID_START, GRID_STOP, PAIRED_CROP_SIZE,
                              PAIRED_CROPS, PAIRED_FOLDS, PAIRED_FOOTER_ROWS, PAIRS_ROOT, ROUTES)
 from labprep.sources.files import base_name
@@ -154,9 +155,9 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     """Build (or resume) the paired dataset under ``root`` and return its index and rejects."""
     from labprep.sources.manifests import explode_pairs
 
-    pairs = explode_pairs(records)
+    pairs = materialize(explode_pairs(records))
     folded = assign_folds(pairs, PAIR_ID, folds, seed)
-    hashes = scan_hashes(pairs, scan_files, folder)
+    hashes = materialize(scan_hashes(pairs, scan_files, folder))
 
     # Signals: only keys not stored yet by an earlier (possibly interrupted) run.
     stored = _read_or_none(spark, f"{root}/signals")
