@@ -112,4 +112,4 @@ def merge_catalogs(existing: DataFrame, update: DataFrame) -> DataFrame:
     Idempotent and order-independent, so merging the same update twice changes nothing.
     """
     both = existing.unionByName(update.select(*existing.columns))
-    return first_by_key(both, "hash", "file_name")
+    return first_by_key(both, "hash", "file_name").select(*existing.columns)

@@ -41,7 +41,8 @@ def read_listing_stream(spark: SparkSession, location: str, files_per_batch: int
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame | None:
     """The catalog as of the last committed batch (upsert of all batches by hash)."""
-    return read_merged(spark, f"{root}/catalog", "hash", "file_name", CATALOG_SCHEMA)
+    merged = read_merged(spark, f"{root}/catalog", "hash", "file_name", CATALOG_SCHEMA)
+    return None if merged is None else merged.select(*cat.CATALOG_COLUMNS)
 
 
 def start_catalog_ingest(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
