@@ -10,6 +10,7 @@ from labprep.jobs import catalog as jc
 from labprep.jobs import pairs as jp
 from labprep.jobs.images import labeled_splits, with_instrument
 from labprep.operators import images as im
+from labprep.operators.joins import join_wanted
 from labprep.operators.labels import encode_labels
 from labprep.plans import splits as spl
 from labprep.presets import DEFAULT_PATCH_SIZE
@@ -54,7 +55,8 @@ def patch_names(spark: SparkSession, data_dir: str, size: int = DEFAULT_PATCH_SI
     labeled = labeled_splits(spark, data_dir, seed)
     wanted = labeled.select("file_name", "hash", "label_str").distinct()
     files = with_instrument(read_table(spark, data_dir, "micrographs"))
-    shaped = (files.join(wanted, files["path"] == wanted["file_name"])
+    shaped = (join_wanted(files, wanted.withColumnRenamed("file_name", "path"), "path")
+              .withColumnRenamed("path", "file_name")
               .select("file_name", "hash", "label_str", "footer_rows",
                       im.image_shape(F.col("content")).alias("s")))
     body = F.col("s.height") - F.col("footer_rows")

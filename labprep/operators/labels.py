@@ -32,11 +32,13 @@ def class_dictionary(pool: DataFrame) -> DataFrame:
 def encode_labels(pool: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Pool rows with ``label_str`` and ``label``.
 
-    The join to the class table is left to adaptive execution, which broadcasts it once its
-    runtime size is known to be small.
+    The class table is broadcast after a count shows it is small: a shuffle join on a key
+    with few values would send every row of a class to one task.
     """
+    from labprep.operators.joins import maybe_broadcast
+
     dictionary = class_dictionary(pool) if dictionary is None else dictionary
-    return class_string(pool).join(dictionary, "label_str", "inner")
+    return class_string(pool).join(maybe_broadcast(dictionary), "label_str", "inner")
 
 
 def vocabulary_table(spark: SparkSession, names: list[str], name_col: str, label_col: str) -> DataFrame:

@@ -10,7 +10,8 @@ Stored layout below ``root``:
 
 * ``signals/``  ``hash16, route, xrd_file, grid_start, grid_stop, grid_points, intensity``;
   appended by each run for keys not yet stored (restarts skip finished work)
-* ``crops/``    ``sem_file, crop_index, top, left, channels, height, width, pixels``
+* ``images/``   one row per paired image: ``sem_file, image_reason, channels`` and its ``crops``
+  (``patch_index, top, left, height, width, pixels``)
 * ``index/``    one row per pair and crop, partitioned by ``fold``, with ``row_index``
 * ``rejects/``  pairs that could not be built, with a reason
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labprep.operators.images import patch_stage
-from labprep.operators.joins import join_wanted
+from labprep.operators.joins import join_wanted, maybe_broadcast
 from labprep.operators.labels import fixed_code
 from labprep.operators.dedup import first_by_key
 from labprep.operators.ordering import assign_folds
@@ -175,22 +176,21 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     new_signals.write.mode("append").parquet(f"{root}/signals")
     scan_rejects = processed.rejects.select(F.col("path").alias("__path"), F.col("reason").alias("scan_reason"))
 
-    # Images: each distinct paired image decoded and cropped once.
-    crops_out = _image_crops(pairs, image_files, seed, crop_size, crops)
-    (crops_out.where(F.col("out.reason").isNull())
-     .select("sem_file", F.col("out.channels").alias("channels"), F.inline("out.patches"))
-     .select("sem_file", F.col("patch_index").alias("crop_index"), "top", "left", "channels",
-             "height", "width", "pixels")
-     .write.mode("overwrite").parquet(f"{root}/crops"))
-    image_status = crops_out.select("sem_file", F.col("out.reason").alias("image_reason"),
-                                    F.col("out.channels").alias("channels"))
+    # Images: each distinct paired image decoded and cropped once, stored with its status.
+    (_image_crops(pairs, image_files, seed, crop_size, crops)
+     .select("sem_file", F.col("out.reason").alias("image_reason"), F.col("out.channels").alias("channels"),
+             F.col("out.patches").alias("crops"))
+     .write.mode("overwrite").parquet(f"{root}/images"))
+    image_status = spark.read.parquet(f"{root}/images").select("sem_file", "image_reason", "channels")
 
     signals_table = spark.read.parquet(f"{root}/signals").select("hash16", "route").distinct() \
         .withColumn("__stored", F.lit(True))
-    checked = (folded.join(hashes, "xrd_file", "left")
-               .join(signals_table, ["hash16", "route"], "left")
-               .join(scan_rejects, scan_path("xrd_file", folder) == F.col("__path"), "left")
-               .join(image_status, "sem_file", "left"))
+    # Narrow per-scan and per-image tables, broadcast when small: a scan named by a large share
+    # of the pairs would otherwise make one shuffle partition hold all of its pairs.
+    checked = (folded.join(maybe_broadcast(hashes), "xrd_file", "left")
+               .join(maybe_broadcast(signals_table), ["hash16", "route"], "left")
+               .join(maybe_broadcast(scan_rejects), scan_path("xrd_file", folder) == F.col("__path"), "left")
+               .join(maybe_broadcast(image_status), "sem_file", "left"))
     reason = (F.when(F.col("hash16").isNull(), F.lit("missing_scan"))
               .when(F.col("__stored").isNull(), F.concat(F.lit("bad_scan: "), F.coalesce("scan_reason", F.lit("?"))))
               .when(F.col("image_reason").isNull() & F.col("channels").isNull(), F.lit("missing_image"))
@@ -241,7 +241,9 @@ def read_paired(spark: SparkSession, root: str, mode: str = "paired", folds: lis
     signals = spark.read.parquet(f"{root}/signals").select(
         F.col("hash16").alias("scan_hash16"), "route", "intensity")
     signals = first_by_key(signals, ["scan_hash16", "route"], "scan_hash16")
-    crops = spark.read.parquet(f"{root}/crops").select("sem_file", "crop_index", "pixels")
+    crops = (spark.read.parquet(f"{root}/images").where(F.col("image_reason").isNull())
+             .select("sem_file", F.inline("crops"))
+             .select("sem_file", F.col("patch_index").alias("crop_index"), "pixels"))
     if mode == "xrd":
         first = first_by_key(index, ["xrd_file"], "row_index")
         out = (first.join(signals, ["scan_hash16", "route"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labprep.operators.filters import SubsetSpec, filter_spec, spec_errors, tag_subsets
+from labprep.operators.joins import maybe_broadcast
 from labprep.operators.labels import class_dictionary, class_string, encode_labels
 from labprep.operators.ordering import split_train_val
 
@@ -64,7 +65,7 @@ def named_subsets(catalog: DataFrame, specs: dict[str, SubsetSpec], dictionary:
     labeled = tagged.where(F.col("subset_type") == "trainval")
     if dictionary is None:
         dictionary = labeled.select("label_str", F.lit(None).cast("long").alias("label")).limit(0)
-    with_label = labeled.join(dictionary, "label_str", "left")
+    with_label = labeled.join(maybe_broadcast(dictionary), "label_str", "left")
     cols = ["subset", "subset_type", "hash", "file_name", "label", "label_str"]
     rows = ood.select(*cols).unionByName(with_label.where(F.col("label").isNotNull()).select(*cols))
     rejects = with_label.where(F.col("label").isNull()).select(
