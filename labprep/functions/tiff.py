@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labprep.functions.arrays import let
 from labprep.presets import HEADER_TAG
 
 _LE_MAGIC = bytearray(b"II*\x00")
@@ -38,70 +37,73 @@ def le32(content: Column, offset: Column) -> Column:
     return F.conv(swapped, 16, 10).cast("long")
 
 
-def _tag_location(b: Column, tag: int) -> Column:
-    """``struct(at, count)`` of a byte-typed tag of the first IFD, NULL when not readable."""
-    size = F.length(b).cast("long")
-    ifd = le32(b, F.lit(4))
-    n = le16(b, ifd)
-    ifd_ok = ((F.substring(b, 1, 4) == F.lit(_LE_MAGIC)) & (size >= ifd + 2)
-              & (n > 0) & (size >= ifd + 2 + n * 12))
-    entries = F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: ifd + 2 + i * 12)
-    entry = F.try_element_at(F.filter(entries, lambda e: le16(b, e) == tag), F.lit(1))
-    return F.when(ifd_ok, entry)
+def _le_hex(h: Column, start: int, nbytes: int) -> Column:
+    """Unsigned little-endian integer from ``nbytes`` bytes of a hex string, from byte ``start``."""
+    pairs = [F.substring(h, 2 * (start + i) + 1, 2) for i in reversed(range(nbytes))]
+    return F.conv(F.concat(*pairs), 16, 10).cast("long")
+
+
+def _tag_hex(tag: int) -> str:
+    """Hex text of a tag number as its two little-endian bytes appear in the file."""
+    return f"{tag & 0xFF:02X}{tag >> 8:02X}"
 
 
 def with_header_text(df: DataFrame, content: str = "content", out: str = "header_text",
                      tag: int = HEADER_TAG) -> DataFrame:
     """Add the text of an ASCII tag of the first IFD of a little-endian TIFF (NULL when unreadable).
 
-    Decoded as Latin-1 with trailing NUL characters dropped. Each step is its own projection
-    so the IFD walk runs once per row.
+    The IFD's entry block is hex-encoded once and the tag's 12-byte entry is found with one
+    regular expression anchored at entry boundaries, so the whole lookup is plain string
+    functions that whole-stage code generation compiles. The text is decoded as Latin-1 with
+    trailing NUL characters dropped.
     """
     b = F.col(content)
-    located = df.withColumn("__entry", _tag_location(b, tag))
-    entry = F.col("__entry")
-    described = (located.withColumn("__kind", le16(b, entry + 2))
-                 .withColumn("__count", le32(b, entry + 4)))
-    count = F.col("__count")
-    placed = described.withColumn("__at", F.when(count <= 4, entry + 8).otherwise(le32(b, entry + 8)))
-    at = F.col("__at")
-    found = (entry.isNotNull() & F.col("__kind").isin(1, 2, 7) & (count > 0)
-             & (at + count <= F.length(b).cast("long")))
-    text = F.decode(F.substring(b, at + 1, count.cast("int")), "ISO-8859-1")
-    return (placed.withColumn(out, F.when(found, F.regexp_replace(text, "\u0000+$", "")))
-            .drop("__entry", "__kind", "__count", "__at"))
-
-
-def ini_entries(text: Column) -> Column:
-    """``array<struct<section, key, value>>`` of an INI text, in file order.
-
-    ``[section]`` lines open a section; ``key=value`` lines (split at the first ``=``) are
-    entries; names and values are trimmed; LF and CRLF endings both work.
+    size = F.length(b).cast("long")
+    ifd = le32(b, F.lit(4))
+    staged = df.withColumn("__ifd", F.when((F.substring(b, 1, 4) == F.lit(_LE_MAGIC)) & (size >= 8), ifd))
+    n = le16(b, F.col("__ifd"))
+    staged = staged.withColumn("__n", F.when(size >= F.col("__ifd") + 2, n))
+    block_ok = (F.col("__n") > 0) & (size >= F.col("__ifd") + 2 + F.col("__n") * 12)
+    block = F.hex(F.substring(b, (F.col("__ifd") + 3).cast("int"), (F.col("__n") * 12).cast("int")))
+    pattern = f"^((?:[0-9A-F]{{24}})*?)({_tag_hex(tag)}[0-9A-F]{{20}})"
+    staged = (staged.withColumn("__block", F.when(block_ok, block))
+              .withColumn("__entry", F.regexp_extract("__block", pattern, 2))
+              .withColumn("__before", F.length(F.regexp_extract("__block", pattern, 1))))
+    e = F.col("__entry")
+    kind, count, value = _le_hex(e, 2, 2), _le_hex(e, 4, 4), _le_hex(e, 8, 4)
+    inline_at = F.col("__ifd") + 2 + F.col("__before") / 2 + 8
+    at = F.when(count <= 4, inline_at).otherwise(value)
+    staged = (staged.withColumn("__count", F.when(F.length(e) == 24, count))
+              .withColumn("__kind", kind).withColumn("__at", at.cast("long")))
+    found = (F.col("__count").isNotNull() & F.col("__kind").isin(1, 2, 7) & (F.col("__count") > 0)
+             & (F.col("__at") + F.col("__count") <= size))
+    text = F.decode(F.substring(b, (F.col("__at") + 1).cast("int"), F.col("__count").cast("int")), "ISO-8859-1")
+    return (staged.withColumn(out, F.when(found, F.regexp_replace(text, "\u0000+$", "")))
+            .drop("__ifd", "__n", "__block", "__entry", "__before", "__count", "__kind", "__at"))
+
+
+_SPACE = "[ \\t\\x0B\\f\\r]"
+
+
+def _quoted(name: Column | str) -> Column:
+    """A regular-expression literal matching ``name`` exactly."""
+    c = F.lit(name) if isinstance(name, str) else name
+    return F.concat(F.lit("\\Q"), F.replace(c, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+
+
+def ini_value(text: Column, section: Column | str, key: str) -> Column:
+    """Value of the first ``key=value`` line below a ``[section]`` line, before the next section.
+
+    Lines are ``[section]`` headers or ``key=value`` entries (split at the first ``=``); names
+    and values are trimmed; LF and CRLF endings both work; sections may repeat and the first
+    matching entry wins. NULL when absent.
     """
-    lines = F.transform(F.split(text, "\r?\n"), lambda line: F.trim(line))
-    entry_type = "array<struct<section:string,key:string,value:string>>"
-    start = F.struct(F.lit("").alias("section"), F.array().cast(entry_type).alias("items"))
-
-    def step(acc, line):
-        is_section = line.startswith("[") & line.endswith("]")
-        eq = F.instr(line, "=")
-        item = F.struct(acc["section"].alias("section"),
-                        F.trim(F.substring_index(line, "=", 1)).alias("key"),
-                        F.trim(F.substring(line, eq + 1, F.length(line))).alias("value"))
-        return (F.when(is_section, F.struct(F.trim(F.substring(line, F.lit(2), F.length(line) - 2)).alias("section"),
-                                            acc["items"].alias("items")))
-                .when(eq > 0, F.struct(acc["section"].alias("section"),
-                                       F.array_append(acc["items"], item).alias("items")))
-                .otherwise(acc))
-
-    return F.aggregate(lines, start, step)["items"]
-
-
-def ini_get(entries: Column, section: Column | str, key: str) -> Column:
-    """Value of the first ``key`` in ``section``; NULL when absent."""
-    sec = F.lit(section) if isinstance(section, str) else section
-    hit = let(sec, lambda s: F.filter(entries, lambda e: (e["section"] == s) & (e["key"] == key)))
-    return F.try_element_at(hit, F.lit(1))["value"]
+    header = F.concat(F.lit(f"(?md)^{_SPACE}*\\[{_SPACE}*"), _quoted(section), F.lit(f"{_SPACE}*\\]{_SPACE}*$"))
+    other = F.lit(f"(?:(?!^{_SPACE}*\\[[^\\n]*\\]{_SPACE}*$)(?s:.))*?")
+    line = F.concat(F.lit(f"^{_SPACE}*"), _quoted(key), F.lit(f"{_SPACE}*=([^\\n]*)$"))
+    pattern = F.concat(header, other, line)
+    hit = F.get(F.regexp_extract_all(text, pattern, F.lit(1)), 0)
+    return F.regexp_replace(hit, f"^{_SPACE}+|{_SPACE}+$", "")
 
 
 HEADER_FIELDS = ["has_header", "detector_name", "signal", "system_type", "dnumber", "hfw_m"]
@@ -110,16 +112,15 @@ HEADER_FIELDS = ["has_header", "detector_name", "signal", "system_type", "dnumbe
 def with_header_fields(df: DataFrame, content: str = "content") -> DataFrame:
     """Add ``has_header`` and the five instrument fields used by the catalog.
 
-    ``signal`` is read from the section named after the detector. The INI text is parsed
-    once per row into an entry array that the field lookups share.
+    ``signal`` is read from the section named after the detector.
     """
-    parsed = with_header_text(df, content, "__text").withColumn("__ini", ini_entries(F.col("__text")))
-    ini = F.col("__ini")
-    named = parsed.withColumn("detector_name", ini_get(ini, "Detectors", "Name"))
+    parsed = with_header_text(df, content, "__text")
+    text = F.col("__text")
+    named = parsed.withColumn("detector_name", ini_value(text, "Detectors", "Name"))
     return (named
-            .withColumn("has_header", F.col("__text").isNotNull())
-            .withColumn("signal", ini_get(ini, F.col("detector_name"), "Signal"))
-            .withColumn("system_type", ini_get(ini, "System", "SystemType"))
-            .withColumn("dnumber", ini_get(ini, "System", "Dnumber"))
-            .withColumn("hfw_m", ini_get(ini, "EBeam", "HFW").try_cast("double"))
-            .drop("__text", "__ini"))
+            .withColumn("has_header", text.isNotNull())
+            .withColumn("signal", ini_value(text, F.col("detector_name"), "Signal"))
+            .withColumn("system_type", ini_value(text, "System", "SystemType"))
+            .withColumn("dnumber", ini_value(text, "System", "Dnumber"))
+            .withColumn("hfw_m", ini_value(text, "EBeam", "HFW").try_cast("double"))
+            .drop("__text"))

@@ -12,7 +12,7 @@ from labprep.jobs.catalog import DEFAULT_SEED, catalog, subset_specs
 from labprep.operators import images as im
 from labprep.plans import patches as pt
 from labprep.plans import splits as spl
-from labprep.presets import DEFAULT_PATCH_SIZE
+from labprep.presets import DARK_THRESHOLD, DEFAULT_PATCH_SIZE
 from labprep.session import run_dir
 from labprep.sources.files import read_table
 
@@ -107,10 +107,16 @@ def crop_whole(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_dark_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = with_instrument(micrographs(spark, data_dir)).where(F.col("footer_rows").isNotNull())
+    """Decodable images with a known footer: maximum of the trimmed 8-bit body and the dark flag.
+
+    The footer is passed to the pixel stage as is (NULL for unknown instruments) and rows are
+    filtered on the stage's output only, so the header fields are computed once per file.
+    """
+    files = with_instrument(micrographs(spark, data_dir))
     stats = files.select("path", im.image_stats(F.col("content"), F.col("footer_rows")).alias("s"))
-    return (stats.where(F.col("s.max_value").isNotNull())
-            .select("path", F.col("s.max_value").alias("max_value"), (F.col("s.max_value") < 100).alias("is_dark")))
+    return (stats.where(F.col("s.reason").isNull() & F.col("s.max_value").isNotNull())
+            .select("path", F.col("s.max_value").alias("max_value"),
+                    (F.col("s.max_value") < DARK_THRESHOLD).alias("is_dark")))
 
 
 def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
