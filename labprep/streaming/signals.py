@@ -24,14 +24,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     hashed = batch.select("path", "length", "modificationTime", "content",
                           F.substring(F.sha2(F.col("content"), 256), 1, 16).alias("hash16")).persist()
     try:
+        keys = maybe_broadcast(hashed.select("hash16").distinct())
         stored = read_batches(spark, f"{root}/signals", SIGNAL_SCHEMA)
         if stored is not None:
-            known = first_by_key(stored.where(F.col("batch_id") < batch_id).select("hash16", "intensity", "path"),
-                                 "hash16", "path").select("hash16", "intensity")
+            # only stored signals of this batch's contents are read and reduced
+            earlier = stored.where(F.col("batch_id") < batch_id).join(keys, "hash16", "left_semi")
+            reused = first_by_key(earlier.select("hash16", "intensity", "path"), "hash16", "path") \
+                .select("hash16", "intensity")
         else:
-            known = spark.createDataFrame([], "hash16 string, intensity array<float>")
-        keys = hashed.select("hash16").distinct()
-        reused = known.join(maybe_broadcast(keys), "hash16")
+            reused = spark.createDataFrame([], "hash16 string, intensity array<float>")
         fresh = hashed.join(reused.select("hash16"), "hash16", "left_anti")
         # one representative file per new content
         reps = first_by_key(fresh.select("hash16", "path"), "hash16", "path")
