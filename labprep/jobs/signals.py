@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labprep.operators import signals as S
 from labprep.plans import signals as plan
-from labprep.session import run_dir
+from labprep.session import materialize, run_dir
 from labprep.sources import scans as sc
 from labprep.sources.files import read_table
 
@@ -81,11 +81,11 @@ def pack_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every scan, store the signals table and the rejects; return the signals."""
-    result = plan.preprocess_signals(diffraction_files(spark, data_dir))
+    """Process every scan once, store the signals table and the rejects; return the signals."""
+    rows = materialize(plan.signal_rows(diffraction_files(spark, data_dir)))
     out = run_dir(spark, "signals")
-    result.signals.write.mode("overwrite").parquet(f"{out}/signals")
-    result.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rows.where(F.col("reason").isNull()).select("path", "intensity").write.mode("overwrite").parquet(f"{out}/signals")
+    rows.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/signals")
 
 

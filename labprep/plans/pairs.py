@@ -167,14 +167,15 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     todo = pending_signals(pairs, hashes, existing)
     todo_files = join_wanted(scan_files.select("path", "length", "modificationTime", "content"),
                              todo.select(scan_path("xrd_file", folder).alias("path")).distinct(), "path")
-    processed = sig.preprocess_signals(todo_files)
-    new_signals = (todo.join(processed.signals.withColumnRenamed("path", "__path"),
-                             scan_path("xrd_file", folder) == F.col("__path"))
+    processed = materialize(sig.signal_rows(todo_files))
+    done = processed.where(F.col("reason").isNull()).select(F.col("path").alias("__path"), "intensity")
+    new_signals = (todo.join(done, scan_path("xrd_file", folder) == F.col("__path"))
                    .select("hash16", "route", "xrd_file", F.lit(GRID_START).alias("grid_start"),
                            F.lit(GRID_STOP).alias("grid_stop"), F.lit(GRID_POINTS).alias("grid_points"),
                            "intensity"))
     new_signals.write.mode("append").parquet(f"{root}/signals")
-    scan_rejects = processed.rejects.select(F.col("path").alias("__path"), F.col("reason").alias("scan_reason"))
+    scan_rejects = processed.where(F.col("reason").isNotNull()).select(
+        F.col("path").alias("__path"), F.col("reason").alias("scan_reason"))
 
     # Images: each distinct paired image decoded and cropped once, stored with its status.
     (_image_crops(pairs, image_files, seed, crop_size, crops)

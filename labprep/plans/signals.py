@@ -22,18 +22,28 @@ class SignalsResult:
     rejects: DataFrame      # path, reason
 
 
-def preprocess_signals(files: DataFrame) -> SignalsResult:
-    """Accepted files with their packed signals; unreadable, empty or out-of-range scans rejected."""
+def signal_rows(files: DataFrame) -> DataFrame:
+    """One row per listed diffraction file: ``path``, packed ``intensity`` and ``reason``.
+
+    ``reason`` is NULL for accepted files; rejected files (unreadable, empty, no point between
+    10 and 70) carry it and no intensity. One pass yields both, so callers that need the
+    signals and the rejects can store this once.
+    """
     scans = read_scans(files)
     staged = scans.withColumn("__clipped", S.clip_signal(S.subtract_baseline("points")))
     reason = F.coalesce(F.col("reason"),
                         F.when(F.size("__clipped") == 0, F.lit("no point between 10 and 70")))
     staged = staged.withColumn("reason", reason)
-    ok = staged.where(F.col("reason").isNull())
     grid = S.normalize_area(S.resample_linear(F.col("__clipped")))
-    signals = ok.select("path", S.pack_signal(grid).alias("intensity"))
-    rejects = staged.where(F.col("reason").isNotNull()).select("path", "reason")
-    return SignalsResult(signals=signals, rejects=rejects)
+    return staged.select("path", F.when(F.col("reason").isNull(), S.pack_signal(grid)).alias("intensity"),
+                         "reason")
+
+
+def preprocess_signals(files: DataFrame) -> SignalsResult:
+    """Accepted files with their packed signals; unreadable, empty or out-of-range scans rejected."""
+    rows = signal_rows(files)
+    return SignalsResult(signals=rows.where(F.col("reason").isNull()).select("path", "intensity"),
+                         rejects=rows.where(F.col("reason").isNotNull()).select("path", "reason"))
 
 
 def scan_profile(scans: DataFrame) -> DataFrame:
