@@ -154,7 +154,9 @@ def write_patch_store(spark: SparkSession, data_dir: str, crop_type: str = "grid
     result = pt.cut_patches(labeled_splits(spark, data_dir, seed), micrographs(spark, data_dir),
                             crop_type, size, seed=seed, default_footer=default_footer)
     root = run_dir(spark, "patches")
-    pt.write_patch_table(pt.with_row_index(result.patches, seed), f"{root}/patches")
+    pt.write_patch_table(result.patches, f"{root}/patches")
+    stored = spark.read.parquet(f"{root}/patches")
+    pt.patch_positions(stored, seed).write.mode("overwrite").parquet(f"{root}/positions")
     result.rejects.write.mode("overwrite").parquet(f"{root}/rejects")
     return f"{root}/patches"
 
