@@ -154,16 +154,21 @@ def write_patch_store(spark: SparkSession, data_dir: str, crop_type: str = "grid
     result = pt.cut_patches(labeled_splits(spark, data_dir, seed), micrographs(spark, data_dir),
                             crop_type, size, seed=seed, default_footer=default_footer)
     root = run_dir(spark, "patches")
-    pt.write_patch_table(result.patches, f"{root}/patches")
+    pt.write_patch_table(result.rows, f"{root}/patches")
     stored = spark.read.parquet(f"{root}/patches")
     pt.patch_positions(stored, seed).write.mode("overwrite").parquet(f"{root}/positions")
-    result.rejects.write.mode("overwrite").parquet(f"{root}/rejects")
     return f"{root}/patches"
 
 
+def patch_store_rejects(root: str, spark: SparkSession) -> DataFrame:
+    """Images of a stored patch table that were rejected, with the reason."""
+    stored = spark.read.parquet(root)
+    return stored.where(F.col("reason").isNotNull()).select("split", "hash", "file_name", "reason")
+
+
 def build_patch_store(spark: SparkSession, data_dir: str) -> DataFrame:
     root = write_patch_store(spark, data_dir)
-    return spark.read.parquet(root).select(*pt.PATCH_COLUMNS)
+    return pt.usable(spark.read.parquet(root)).select(*pt.PATCH_COLUMNS)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
