@@ -303,3 +303,132 @@ WITH hashed AS (
 SELECT "table", hash, count(*) AS n, min(path) AS kept, list_sort(list(path)) AS paths
 FROM hashed GROUP BY "table", hash HAVING count(*) >= 2
 """
+
+# Five instrument-header fields per micrograph: the TIFF tag 34682 entry is found in the
+# hex-encoded first IFD, its bytes decoded as Latin-1, and the INI text read line by line.
+_HEADER_CTES = """,
+h AS (SELECT path, hex(content) AS hx, octet_length(content) AS size FROM micrographs),
+ifd AS (
+    SELECT path, hx, size,
+           CASE WHEN size >= 8 AND substr(hx, 1, 8) = '49492A00'
+                THEN ('0x' || substr(hx, 15, 2) || substr(hx, 13, 2) || substr(hx, 11, 2) || substr(hx, 9, 2))::BIGINT
+           END AS ifd
+    FROM h),
+cnt AS (
+    SELECT *, CASE WHEN size >= ifd + 2
+                   THEN ('0x' || substr(hx, 2 * ifd + 3, 2) || substr(hx, 2 * ifd + 1, 2))::BIGINT END AS n
+    FROM ifd),
+blk AS (
+    SELECT *, CASE WHEN n > 0 AND size >= ifd + 2 + n * 12
+                   THEN substr(hx, 2 * (ifd + 2) + 1, CAST(24 * n AS BIGINT)) END AS block
+    FROM cnt),
+ent AS (
+    SELECT *, regexp_extract(block, '^((?:[0-9A-F]{24})*?)(7A87[0-9A-F]{20})', 1) AS before,
+              regexp_extract(block, '^((?:[0-9A-F]{24})*?)(7A87[0-9A-F]{20})', 2) AS e
+    FROM blk),
+fld AS (
+    SELECT path, hx, size, ifd, before, e,
+           ('0x' || substr(e, 7, 2) || substr(e, 5, 2))::BIGINT AS kind,
+           ('0x' || substr(e, 15, 2) || substr(e, 13, 2) || substr(e, 11, 2) || substr(e, 9, 2))::BIGINT AS cnt,
+           ('0x' || substr(e, 23, 2) || substr(e, 21, 2) || substr(e, 19, 2) || substr(e, 17, 2))::BIGINT AS val
+    FROM ent WHERE length(e) = 24),
+loc AS (
+    SELECT path, hx, size, kind, cnt,
+           CASE WHEN cnt <= 4 THEN ifd + 2 + length(before) // 2 + 8 ELSE val END AS tag_at
+    FROM fld),
+tagbytes AS (
+    SELECT path, substr(hx, 2 * tag_at + 1, CAST(2 * cnt AS BIGINT)) AS thex
+    FROM loc WHERE kind IN (1, 2, 7) AND cnt > 0 AND tag_at + cnt <= size),
+latin AS (
+    SELECT path,
+           decode(unhex(array_to_string(list_transform(range(0, length(thex) // 2), lambda i:
+               CASE WHEN substr(thex, 2 * i + 1, 2) < '80' THEN substr(thex, 2 * i + 1, 2)
+                    WHEN substr(thex, 2 * i + 1, 2) < 'C0' THEN 'C2' || substr(thex, 2 * i + 1, 2)
+                    ELSE 'C3' || printf('%02X', ('0x' || substr(thex, 2 * i + 1, 2))::INTEGER - 64) END), ''))) AS t
+    FROM tagbytes),
+texts AS (SELECT path, regexp_replace(t, '\\x00+$', '') AS txt FROM latin),
+lines AS (
+    SELECT path, i, regexp_replace(line, '^[ \\t\\x0B\\f\\r]+|[ \\t\\x0B\\f\\r]+$', '', 'g') AS l
+    FROM texts, unnest(string_split(txt, chr(10))) WITH ORDINALITY AS u(line, i)),
+marked AS (
+    SELECT path, i, l,
+           CASE WHEN starts_with(l, '[') AND ends_with(l, ']')
+                THEN regexp_replace(substr(l, 2, length(l) - 2), '^[ \\t\\x0B\\f\\r]+|[ \\t\\x0B\\f\\r]+$', '', 'g') END AS header
+    FROM lines),
+sectioned AS (
+    SELECT path, i, l, header,
+           coalesce(last_value(header IGNORE NULLS) OVER (PARTITION BY path ORDER BY i
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), '') AS section
+    FROM marked),
+entries AS (
+    SELECT path, i, section,
+           regexp_replace(split_part(l, '=', 1), '^[ \\t\\x0B\\f\\r]+|[ \\t\\x0B\\f\\r]+$', '', 'g') AS k,
+           regexp_replace(substr(l, strpos(l, '=') + 1), '^[ \\t\\x0B\\f\\r]+|[ \\t\\x0B\\f\\r]+$', '', 'g') AS v
+    FROM sectioned WHERE header IS NULL AND strpos(l, '=') > 0),
+firsts AS (SELECT path, section, k, arg_min(v, i) AS v FROM entries GROUP BY path, section, k),
+named AS (
+    SELECT m.path, t.path IS NOT NULL AS has_header,
+           (SELECT v FROM firsts f WHERE f.path = m.path AND f.section = 'Detectors' AND f.k = 'Name') AS detector_name,
+           (SELECT v FROM firsts f WHERE f.path = m.path AND f.section = 'System' AND f.k = 'SystemType') AS system_type,
+           (SELECT v FROM firsts f WHERE f.path = m.path AND f.section = 'System' AND f.k = 'Dnumber') AS dnumber,
+           TRY_CAST((SELECT v FROM firsts f WHERE f.path = m.path AND f.section = 'EBeam' AND f.k = 'HFW') AS DOUBLE) AS hfw_m
+    FROM micrographs m LEFT JOIN texts t ON t.path = m.path),
+headers AS (
+    SELECT path, has_header, detector_name,
+           (SELECT v FROM firsts f WHERE f.path = named.path AND f.section = named.detector_name AND f.k = 'Signal') AS signal,
+           system_type, dnumber, hfw_m
+    FROM named)
+"""
+
+# Header rules over name tokens: gate, imaging mode, instrument family and field width.
+_RULES_CTE = """,
+joined AS (
+    SELECT tokens.path, tokens.content, tokens.t, headers.detector_name, headers.signal, headers.dnumber,
+           headers.hfw_m, coalesce(headers.system_type, 'unknown') AS sys, coalesce(tokens.t[14], 'NA') AS token,
+           headers.detector_name IS NOT NULL AND headers.signal IS NOT NULL AS gate
+    FROM tokens JOIN headers ON headers.path = tokens.path),
+ruled AS (
+    SELECT *,
+           CASE WHEN NOT gate THEN 'NA'
+                WHEN signal IN ('BSE', 'SE') THEN signal
+                WHEN token IN ('BSE', 'SE') THEN token
+                WHEN signal = 'CN' THEN 'SE'
+                WHEN contains(sys, 'Teneo') OR contains(token, 'Teneo') THEN
+                     CASE WHEN detector_name = 'T1' OR contains(token, 'T1') THEN 'BSE'
+                          WHEN detector_name = 'T2' OR contains(token, 'T2') THEN 'SE' ELSE 'NA' END
+                ELSE 'NA' END AS detector_mode,
+           CASE WHEN contains(sys, 'Teneo') OR contains(token, 'Teneo') THEN 'Teneo'
+                WHEN contains(sys, 'Helios') OR contains(token, 'Helios') THEN 'Helios'
+                WHEN contains(sys, 'Quattro') OR contains(token, 'Quattro') THEN 'Quattro'
+                WHEN contains(sys, 'Quanta') OR contains(token, 'Quanta') THEN 'Quanta'
+                WHEN contains(sys, 'Nova') OR contains(token, 'Nova') THEN 'Nova'
+                WHEN dnumber = 'D8217' THEN 'Nova'
+                WHEN dnumber IS NOT NULL THEN 'NA' END AS family
+    FROM joined),
+resolved AS (
+    SELECT *,
+           CASE WHEN gate AND family IS NOT NULL THEN family ELSE token END AS detector,
+           CASE WHEN gate AND family IS NOT NULL AND hfw_m IS NOT NULL THEN round_even(hfw_m * 1e6, 2)
+                ELSE TRY_CAST(CASE WHEN coalesce(t[4], 'NA') = 'NA' THEN 'NA'
+                                   ELSE array_to_string(regexp_extract_all(t[4], '[0-9]+[.]?[0-9]*|[.][0-9]+'), '.')
+                              END AS DOUBLE) END AS hfw
+    FROM ruled)
+"""
+
+SCAN_INSTRUMENT_HEADERS_SQL = "WITH " + _HEADER_CTES.lstrip(",\n") + """
+SELECT path, has_header, detector_name, signal, system_type, dnumber, hfw_m FROM headers
+"""
+
+RESOLVE_DETECTOR_MODE_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+SELECT path, detector_mode FROM resolved
+"""
+
+RESOLVE_INSTRUMENT_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+SELECT path, detector,
+       CAST(CASE detector WHEN 'Helios' THEN 79 WHEN 'Teneo' THEN 46 WHEN 'Nova' THEN 60 END AS INTEGER) AS footer_rows
+FROM resolved
+"""
+
+RESOLVE_FIELD_WIDTH_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+SELECT path, hfw FROM resolved
+"""
