@@ -432,3 +432,88 @@ FROM resolved
 RESOLVE_FIELD_WIDTH_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
 SELECT path, hfw FROM resolved
 """
+
+# The deduplicated, cleaned catalog: per content hash the row with the smallest path.
+_CATALOG_CTE = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """,
+hashed AS (SELECT *, sha256(content) AS hash FROM resolved),
+picked AS (SELECT hash, min(path) AS path FROM hashed GROUP BY hash),
+material_aliases(alias, canonical) AS (VALUES
+    ('UO2', 'UO2'), ('UO2-Indirect', 'UO2'), ('UO2-indirect', 'UO2'), ('UO2-Direct', 'UO2'),
+    ('UO2-direct', 'UO2'), ('UO2-Reduction', 'UO2'), ('UO2-steam', 'UO2'),
+    ('alphaUO3', 'alphaUO3'), ('Alpha-UO3', 'alphaUO3'), ('AlphaUO3', 'alphaUO3'), ('a-UO3', 'alphaUO3'),
+    ('A-UO3', 'alphaUO3'), ('aUO3', 'alphaUO3'), ('Contaminant-A-UO3', 'alphaUO3'), ('UO3', 'alphaUO3'),
+    ('AmUO3', 'amorphousUO3'), ('amUO3', 'amorphousUO3'), ('Am-UO3', 'amorphousUO3'), ('AUO3', 'amorphousUO3'),
+    ('UO4-2H2O', 'UO4'), ('UO4', 'UO4'),
+    ('U3O8', 'U3O8'), ('238U3O8', 'U3O8'), ('Alpha-U3O8', 'U3O8'), ('233U3O8', 'U3O8'),
+    ('Beta-UO3', 'betaUO3'), ('Na6U7O24', 'SDU')),
+starting_aliases(alias, canonical) AS (VALUES
+    ('SDU', 'SDU'), ('dSDU', 'SDU'), ('eSDU', 'SDU'), ('nSDU', 'SDU'),
+    ('dMDU', 'MDU'), ('eMDU', 'MDU'), ('nMDU', 'MDU'),
+    ('UO4-2H2O', 'UO4'), ('UO4', 'UO4'),
+    ('UO4-washed', 'washedUO4'), ('washedUO4', 'washedUO4'), ('WashedUO4', 'washedUO4'),
+    ('unwashedUO42H2O', 'unwashedUO4'), ('UO4-unwashed', 'unwashedUO4'),
+    ('UnwashedUO4-2H2O', 'unwashedUO4'), ('UnwashedUO4-2H2O-direct', 'unwashedUO4')),
+fields AS (
+    SELECT h.hash, h.path, h.hfw, h.detector, h.detector_mode,
+           coalesce(t[1], 'NA') AS f1, coalesce(t[2], 'NA') AS f2, coalesce(t[3], 'NA') AS f3,
+           coalesce(t[5], 'NA') AS f5, coalesce(t[6], 'NA') AS f6, coalesce(t[7], 'NA') AS f7,
+           coalesce(t[8], 'NA') AS f8, coalesce(t[9], 'NA') AS f9, coalesce(t[10], 'NA') AS f10,
+           coalesce(t[11], 'NA') AS f11, coalesce(t[12], 'NA') AS f12, coalesce(t[13], 'NA') AS f13,
+           coalesce(t[15], 'NA') AS f15, coalesce(t[16], 'NA') AS f16, coalesce(t[17], 'NA') AS f17,
+           coalesce(t[18], 'NA') AS f18, coalesce(t[19], 'NA') AS f19
+    FROM hashed h JOIN picked p ON p.hash = h.hash AND p.path = h.path),
+catalog AS (
+    SELECT coalesce(ma.canonical, f1) AS material,
+           CASE WHEN f2 = 'NA' THEN 'NA' ELSE array_to_string(regexp_extract_all(f2, '[0-9]+[.]?[0-9]*|[.][0-9]+'), '.') END AS magnification,
+           f3 AS resolution, hfw, coalesce(sa.canonical, f5) AS starting_material,
+           CASE WHEN f6 = 'NA' THEN 'NA' ELSE array_to_string(regexp_extract_all(f6, '[0-9]+[.]?[0-9]*|[.][0-9]+'), '.') END AS calcination_temp,
+           f7 AS calcination_time, f8 AS aging_time,
+           CASE WHEN f9 = 'NA' THEN 'NA' ELSE array_to_string(regexp_extract_all(f9, '[0-9]+[.]?[0-9]*|[.][0-9]+'), '.') END AS aging_temp,
+           f10 AS aging_humidity, f11 AS aging_oxygen, f12 AS impurity, f13 AS impurity_concentration,
+           detector, f15 AS coating,
+           CASE WHEN contains(replace(lower(f16), 'replicate', 'rep'), 'rep') THEN replace(lower(f16), 'replicate', 'rep')
+                ELSE 'rep' || replace(lower(f16), 'replicate', 'rep') END AS replicate,
+           'part' || CASE WHEN regexp_full_match(replace(replace(lower(f17), 'particle', ''), 'part', ''), '[0-9]+')
+                               AND TRY_CAST(replace(replace(lower(f17), 'particle', ''), 'part', '') AS INTEGER) <= 26
+                          THEN chr(96 + CAST(replace(replace(lower(f17), 'particle', ''), 'part', '') AS INTEGER))
+                          ELSE replace(replace(lower(f17), 'particle', ''), 'part', '') END AS particle,
+           f18 AS image, f19 AS date, detector_mode, path AS file_name, hash
+    FROM fields LEFT JOIN material_aliases ma ON ma.alias = f1 LEFT JOIN starting_aliases sa ON sa.alias = f5)
+"""
+
+BUILD_CATALOG_SQL = _CATALOG_CTE + """
+SELECT * FROM catalog
+"""
+
+FILTER_RANGE_SQL = _CATALOG_CTE + """
+SELECT hash, file_name, hfw FROM catalog WHERE hfw BETWEEN 3.0 AND 13.0
+"""
+
+FILTER_VALUES_SQL = _CATALOG_CTE + """
+SELECT hash, file_name, material FROM catalog WHERE material IN ('UO2', 'U3O8', 'alphaUO3', 'UO4')
+"""
+
+CATALOG_VALUE_COUNTS_SQL = _CATALOG_CTE + """,
+stacked AS (
+    SELECT 'material' AS field, material AS value FROM catalog
+    UNION ALL SELECT 'magnification', magnification FROM catalog
+    UNION ALL SELECT 'resolution', resolution FROM catalog
+    UNION ALL SELECT 'hfw', CAST(hfw AS VARCHAR) FROM catalog
+    UNION ALL SELECT 'starting_material', starting_material FROM catalog
+    UNION ALL SELECT 'calcination_temp', calcination_temp FROM catalog
+    UNION ALL SELECT 'calcination_time', calcination_time FROM catalog
+    UNION ALL SELECT 'aging_time', aging_time FROM catalog
+    UNION ALL SELECT 'aging_temp', aging_temp FROM catalog
+    UNION ALL SELECT 'aging_humidity', aging_humidity FROM catalog
+    UNION ALL SELECT 'aging_oxygen', aging_oxygen FROM catalog
+    UNION ALL SELECT 'impurity', impurity FROM catalog
+    UNION ALL SELECT 'impurity_concentration', impurity_concentration FROM catalog
+    UNION ALL SELECT 'detector', detector FROM catalog
+    UNION ALL SELECT 'coating', coating FROM catalog
+    UNION ALL SELECT 'replicate', replicate FROM catalog
+    UNION ALL SELECT 'particle', particle FROM catalog
+    UNION ALL SELECT 'image', image FROM catalog
+    UNION ALL SELECT 'date', date FROM catalog
+    UNION ALL SELECT 'detector_mode', detector_mode FROM catalog)
+SELECT field, value, count(*) AS n FROM stacked GROUP BY field, value
+"""
