@@ -517,3 +517,84 @@ stacked AS (
     UNION ALL SELECT 'detector_mode', detector_mode FROM catalog)
 SELECT field, value, count(*) AS n FROM stacked GROUP BY field, value
 """
+
+# Subset membership: every condition row of subset_filters tested against the catalog column
+# it names; ranges compare as numbers when both bounds are numbers, else as text; a subset
+# with an invalid range (lower bound not below the upper) is left out.
+_SUBSETS_CTE = _CATALOG_CTE + """,
+long AS (
+    SELECT hash, file_name, 'Material' AS cn, material AS v FROM catalog
+    UNION ALL SELECT hash, file_name, 'Magnification', magnification FROM catalog
+    UNION ALL SELECT hash, file_name, 'Resolution', resolution FROM catalog
+    UNION ALL SELECT hash, file_name, 'HFW', CAST(hfw AS VARCHAR) FROM catalog
+    UNION ALL SELECT hash, file_name, 'StartingMaterial', starting_material FROM catalog
+    UNION ALL SELECT hash, file_name, 'CalcinationTemp', calcination_temp FROM catalog
+    UNION ALL SELECT hash, file_name, 'CalcinationTime', calcination_time FROM catalog
+    UNION ALL SELECT hash, file_name, 'AgingTime', aging_time FROM catalog
+    UNION ALL SELECT hash, file_name, 'AgingTemp', aging_temp FROM catalog
+    UNION ALL SELECT hash, file_name, 'AgingHumidity', aging_humidity FROM catalog
+    UNION ALL SELECT hash, file_name, 'AgingOxygen', aging_oxygen FROM catalog
+    UNION ALL SELECT hash, file_name, 'Impurity', impurity FROM catalog
+    UNION ALL SELECT hash, file_name, 'ImpurityConcentration', impurity_concentration FROM catalog
+    UNION ALL SELECT hash, file_name, 'Detector', detector FROM catalog
+    UNION ALL SELECT hash, file_name, 'Coating', coating FROM catalog
+    UNION ALL SELECT hash, file_name, 'Replicate', replicate FROM catalog
+    UNION ALL SELECT hash, file_name, 'Particle', particle FROM catalog
+    UNION ALL SELECT hash, file_name, 'Image', image FROM catalog
+    UNION ALL SELECT hash, file_name, 'Date', date FROM catalog
+    UNION ALL SELECT hash, file_name, 'DetectorMode', detector_mode FROM catalog
+    UNION ALL SELECT hash, file_name, 'FileName', file_name FROM catalog
+    UNION ALL SELECT hash, file_name, 'Hash', hash FROM catalog),
+conds AS (
+    SELECT subset, column_name, range_lo, range_hi, allowed,
+           regexp_full_match(range_lo, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+             AND regexp_full_match(range_hi, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') AS numeric_range,
+           list_filter(allowed, lambda x: NOT regexp_full_match(x, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')) AS texts,
+           list_transform(list_filter(allowed, lambda x: regexp_full_match(x, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')),
+                          lambda x: CAST(trim(x) AS DOUBLE)) AS numbers
+    FROM subset_filters WHERE column_name IS NOT NULL),
+invalid AS (
+    SELECT DISTINCT subset FROM conds
+    WHERE (range_lo IS NOT NULL OR range_hi IS NOT NULL)
+      AND NOT coalesce(CASE WHEN numeric_range THEN CAST(trim(range_lo) AS DOUBLE) < CAST(trim(range_hi) AS DOUBLE)
+                            ELSE range_lo < range_hi END, FALSE)),
+subsets AS (
+    SELECT subset, min(subset_type) AS subset_type FROM subset_filters
+    WHERE subset NOT IN (SELECT subset FROM invalid) GROUP BY subset),
+failed AS (
+    SELECT DISTINCT c.subset, l.hash
+    FROM conds c JOIN long l ON l.cn = c.column_name
+    WHERE NOT coalesce(
+        CASE WHEN c.range_lo IS NOT NULL OR c.range_hi IS NOT NULL THEN
+                  CASE WHEN c.numeric_range
+                       THEN TRY_CAST(l.v AS DOUBLE) BETWEEN CAST(trim(c.range_lo) AS DOUBLE) AND CAST(trim(c.range_hi) AS DOUBLE)
+                       ELSE l.v BETWEEN c.range_lo AND c.range_hi END
+             WHEN c.allowed IS NOT NULL THEN
+                  list_contains(c.texts, l.v) OR coalesce(list_contains(c.numbers, TRY_CAST(l.v AS DOUBLE)), FALSE)
+             ELSE TRUE END, FALSE)),
+members AS (
+    SELECT s.subset, s.subset_type, c.hash, c.file_name, c.starting_material || c.material AS label_str
+    FROM subsets s CROSS JOIN catalog c
+    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.subset = s.subset AND f.hash = c.hash)),
+dictionary AS (
+    SELECT label_str, CAST(dense_rank() OVER (ORDER BY label_str) - 1 AS BIGINT) AS label
+    FROM (SELECT DISTINCT label_str FROM members WHERE subset = 'train'))
+"""
+
+FILTER_SPEC_SQL = _SUBSETS_CTE + """
+SELECT subset, hash, file_name FROM members
+"""
+
+NAMED_SUBSETS_SQL = _SUBSETS_CTE + """
+SELECT subset, subset_type, hash, CAST(-1 AS BIGINT) AS label, 'ood' AS label_str
+FROM members WHERE subset <> 'train' AND subset_type <> 'trainval'
+UNION ALL
+SELECT m.subset, m.subset_type, m.hash, d.label, m.label_str
+FROM members m JOIN dictionary d ON d.label_str = m.label_str
+WHERE m.subset <> 'train' AND m.subset_type = 'trainval'
+"""
+
+ENCODE_LABELS_SQL = _SUBSETS_CTE + """
+SELECT m.hash, d.label, m.label_str FROM members m JOIN dictionary d ON d.label_str = m.label_str
+WHERE m.subset = 'train'
+"""

@@ -90,3 +90,15 @@ def artifact_names(spark: SparkSession, data_dir: str) -> DataFrame:
     both = patch_names(spark, data_dir).unionByName(paired_names(spark, data_dir))
     return both.groupBy("kind", "name").agg(F.min("source_path").alias("source_path")) \
         .select("kind", "source_path", "name")
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------------------
+
+DISTINCT_CLASSES_SQL = jc._SUBSETS_CTE + """
+SELECT d.label, d.label_str, count(*) AS n_rows,
+       (SELECT count(*) FROM dictionary) AS n_classes,
+       (""" + jp._RECORDS_CTE + """ SELECT count(DISTINCT route) FROM pairs) AS n_routes
+FROM members m JOIN dictionary d ON d.label_str = m.label_str
+WHERE m.subset = 'train'
+GROUP BY d.label, d.label_str
+"""

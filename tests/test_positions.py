@@ -40,3 +40,17 @@ def test_fold_sizes(spark, n, sizes):
     size = math.ceil(n / 5)
     for r in folded.collect():
         assert r.fold == r.pos // size + 1
+
+
+def test_class_counts_follow_the_pool(spark, sf001):
+    from labprep.jobs import catalog as jc
+
+    counts = jc.class_counts_by_split(spark, sf001).collect()
+    pool = {r.label: r["count"] for r in jc.encode_labels(spark, sf001).groupBy("label").count().collect()}
+    per_label = {}
+    for r in counts:
+        per_label[r.label] = per_label.get(r.label, 0) + r.n
+    assert per_label == pool
+    fraction = jc.subset_specs(spark, sf001)["train"].val_fraction
+    n_val = sum(r.n for r in counts if r.split == "val")
+    assert n_val == math.floor(sum(pool.values()) * fraction)

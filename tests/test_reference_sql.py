@@ -6,6 +6,7 @@ import pytest
 
 from labprep.jobs import catalog as jc
 from labprep.jobs import pairs as jp
+from labprep.jobs import reports as jr
 from tests.compare import assert_same
 
 CASES = [
@@ -25,6 +26,18 @@ CASES = [
     (jp.dangling_pair_references, jp.DANGLING_PAIR_REFERENCES_SQL),
     (jp.skip_processed, jp.SKIP_PROCESSED_SQL),
     (jp.resume_paired_build, jp.RESUME_PAIRED_BUILD_SQL),
+    (jc.scan_instrument_headers, jc.SCAN_INSTRUMENT_HEADERS_SQL),
+    (jc.resolve_detector_mode, jc.RESOLVE_DETECTOR_MODE_SQL),
+    (jc.resolve_instrument, jc.RESOLVE_INSTRUMENT_SQL),
+    (jc.resolve_field_width, jc.RESOLVE_FIELD_WIDTH_SQL),
+    (jc.build_catalog, jc.BUILD_CATALOG_SQL),
+    (jc.filter_range, jc.FILTER_RANGE_SQL),
+    (jc.filter_values, jc.FILTER_VALUES_SQL),
+    (jc.catalog_value_counts, jc.CATALOG_VALUE_COUNTS_SQL),
+    (jc.filter_spec, jc.FILTER_SPEC_SQL),
+    (jc.named_subsets, jc.NAMED_SUBSETS_SQL),
+    (jc.encode_labels, jc.ENCODE_LABELS_SQL),
+    (jr.distinct_classes, jr.DISTINCT_CLASSES_SQL),
 ]
 
 
