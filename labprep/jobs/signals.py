@@ -91,3 +91,69 @@ def preprocess_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.scan_profile(_scans(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB, over the input tables registered as views) ----------------------
+
+_NUMBER_RE = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Points of every listed .txt / .csv scan: UTF-8 or Latin-1 text, trimmed non-blank lines, the
+# dialect from the first line, data from the dialect's first data line.
+SCAN_TEXT_POINTS_SQL = """
+WITH files AS (SELECT path, content, regexp_extract(path, '[^/]*$') AS base FROM diffraction_files),
+texts AS (
+    SELECT path, content FROM files
+    WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')
+      AND (ends_with(base, '.txt') OR ends_with(base, '.csv')) AND octet_length(content) > 0),
+utf AS (SELECT path, content, try(decode(content)) AS u FROM texts),
+spaced AS (
+    SELECT path, regexp_replace(hex(content), '(..)', ' \\1 ', 'g') AS sp FROM utf WHERE u IS NULL),
+latin AS (
+    SELECT path, decode(unhex(replace(
+               regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(sp,
+                   ' ([89AB][0-9A-F]) ', ' C2\\1 ', 'g'),
+                   ' C([0-9A-F]) ', ' C38\\1 ', 'g'), ' D([0-9A-F]) ', ' C39\\1 ', 'g'),
+                   ' E([0-9A-F]) ', ' C3A\\1 ', 'g'), ' F([0-9A-F]) ', ' C3B\\1 ', 'g'),
+               ' ', ''))) AS txt
+    FROM spaced),
+decoded AS (SELECT path, u AS txt FROM utf WHERE u IS NOT NULL UNION ALL SELECT path, txt FROM latin),
+lines AS (
+    SELECT path, list_filter(list_transform(regexp_split_to_array(txt, '\\r\\n|\\n|\\r'),
+                 lambda l: regexp_replace(l, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')),
+                 lambda l: l <> '') AS ls
+    FROM decoded),
+dialected AS (
+    SELECT path, ls,
+           CASE WHEN contains(ls[1], ';RAW4.00') THEN 'raw4'
+                WHEN contains(ls[1], '[Measurement conditions]') THEN 'conditions'
+                WHEN contains(ls[1], '[°2Th.]') THEN 'tabbed'
+                WHEN contains(ls[1], 'Angle') OR contains(ls[1], 'Commander Sample ID') THEN 'two_column'
+                WHEN contains(ls[1], 'PDF#') THEN 'card' END AS dialect,
+           regexp_split_to_array(coalesce(ls[17], ''), '[ \\t\\n\\r\\f\\v]+') AS card_header
+    FROM lines),
+started AS (
+    SELECT path, ls, dialect,
+           CASE dialect WHEN 'raw4' THEN nullif(coalesce(list_position(ls, '[Data]'), 0), 0) + 2
+                        WHEN 'conditions' THEN nullif(coalesce(list_position(ls, '[Scan points]'), 0), 0) + 2
+                        WHEN 'card' THEN 18 ELSE 2 END AS start,
+           CASE WHEN dialect = 'card' THEN list_position(card_header, '2-Theta') ELSE 1 END AS xi,
+           CASE WHEN dialect = 'card' THEN list_position(card_header, 'I(f)') ELSE 2 END AS yi
+    FROM dialected WHERE dialect IS NOT NULL),
+usable AS (SELECT * FROM started WHERE start IS NOT NULL AND xi > 0 AND yi > 0),
+points AS (
+    SELECT path, CAST(j - start AS INTEGER) AS pos,
+           CASE WHEN dialect IN ('raw4', 'conditions') THEN string_split(ls[j], ',')
+                WHEN dialect = 'tabbed' THEN string_split(ls[j], chr(9))
+                ELSE regexp_split_to_array(ls[j], '[ \\t\\n\\r\\f\\v]+') END AS f, xi, yi
+    FROM usable, LATERAL (SELECT unnest(generate_series(start, len(ls))) AS j)
+    WHERE start <= len(ls)),
+trimmed AS (
+    SELECT path, pos,
+           regexp_replace(f[xi], '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS xs,
+           regexp_replace(f[yi], '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS ys
+    FROM points)
+SELECT path, pos,
+       CASE WHEN regexp_full_match(xs, '""" + _NUMBER_RE + """') THEN CAST(xs AS DOUBLE) END AS x,
+       CASE WHEN regexp_full_match(ys, '""" + _NUMBER_RE + """') THEN CAST(ys AS DOUBLE) END AS y
+FROM trimmed
+"""

@@ -65,7 +65,7 @@ def _points_from_fields(lines: Column, sep_regex: str, xi: Column | int, yi: Col
 _ASCII_SPACE = " \t\n\r\f\v"
 _WHITESPACE = re.compile(r"[ \t\n\r\f\v]+")
 _LINE_BREAK = re.compile(r"\r\n|\n|\r")
-_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+_NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 # First-line markers of the text dialects, tested in this order.
 DIALECT_MARKERS = [(";RAW4.00", "raw4"), ("[Measurement conditions]", "conditions"), ("[°2Th.]", "tabbed"),

@@ -7,6 +7,7 @@ import pytest
 from labprep.jobs import catalog as jc
 from labprep.jobs import pairs as jp
 from labprep.jobs import reports as jr
+from labprep.jobs import signals as js
 from tests.compare import assert_same
 
 CASES = [
@@ -38,6 +39,7 @@ CASES = [
     (jc.named_subsets, jc.NAMED_SUBSETS_SQL),
     (jc.encode_labels, jc.ENCODE_LABELS_SQL),
     (jr.distinct_classes, jr.DISTINCT_CLASSES_SQL),
+    (js.scan_text_points, js.SCAN_TEXT_POINTS_SQL),
 ]
 
 
