@@ -102,3 +102,15 @@ def test_preprocessed_area_is_one(spark):
     step = 60 / 4095
     assert len(v) == 4096 and (v >= 0).all()
     assert abs(step * (v.sum() - 0.5 * (v[0] + v[-1])) - 1.0) < 1e-5
+
+
+def test_archive_points_match_the_xpath_reader(spark):
+    import os
+
+    from labprep.jobs import signals as js
+    from tests.conftest import data_root
+
+    sf = os.path.join(data_root(), "sf0.1")
+    by_xpath = sorted(tuple(r) for r in js.scan_xml_points(spark, sf).collect())
+    by_archive = sorted(tuple(r) for r in js.scan_archive_points(spark, sf).collect())
+    assert by_xpath and by_xpath == by_archive
