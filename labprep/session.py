@@ -9,16 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "labprep",
+def build_session(master: str | None = "local[*]", app: str = "labprep",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session tuned for these jobs.
 
     Adaptive execution stays on so joins against small runtime tables become broadcast
     joins only after their size has been measured, and skewed partitions are split.
-    Arrow batches are kept small because image rows are large.
+    Arrow batches are kept small because image rows are large. ``master=None`` leaves the
+    master to ``spark-submit`` or the cluster's defaults.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -29,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "labprep",
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
         .config("spark.sql.files.maxPartitionBytes", str(64 * 1024 * 1024))
     )
+    if master:
+        builder = builder.master(master)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
