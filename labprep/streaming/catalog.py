@@ -31,12 +31,26 @@ def clean_rows(files: DataFrame) -> DataFrame:
     return cat.clean_fields(cat.with_header_rules(unique)).select(*cat.CATALOG_COLUMNS)
 
 
-def read_listing_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of listing rows: Parquet listing files landing in ``location``."""
-    reader = spark.readStream.schema(LISTING_SCHEMA)
+def read_listing_stream(spark: SparkSession, location: str, files_per_batch: int | None = None,
+                        source: str = "listing", glob: str | None = None) -> DataFrame:
+    """A stream of listing rows (``path, modificationTime, length, content``).
+
+    ``source="listing"`` reads Parquet listing files landing in ``location``;
+    ``source="files"`` reads the instrument files themselves as they land, with Spark's
+    binary-file source (optionally only names matching ``glob``).
+    """
+    if source not in ("listing", "files"):
+        raise ValueError(f"source must be 'listing' or 'files', not {source!r}")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(location)
+    if source == "listing":
+        return reader.schema(LISTING_SCHEMA).parquet(location)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    binary_schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return (reader.format("binaryFile").schema(binary_schema).load(location)
+            .select(*[f.name for f in LISTING_SCHEMA.fields]))
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame | None:

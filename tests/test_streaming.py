@@ -68,3 +68,19 @@ def test_signal_stream_equals_batch(spark, sf001):
     streamed = {r.path: r.intensity for r in ss.current_signals(spark, f"{work}/out").collect()}
     batch = {r.path: r.intensity for r in preprocess_signals(files).signals.collect()}
     assert streamed == batch
+
+
+def test_catalog_stream_from_raw_files(spark, sf001, tmp_path):
+    """Files written to a folder as they are (bytes made up from the sf0.01 micrographs)."""
+    files = read_table(spark, sf001, "micrographs").collect()
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for r in files:
+        (folder / r.path.rsplit("/", 1)[1]).write_bytes(bytes(r.content))
+    work = run_dir(spark, "raw-stream-test").replace("file:", "", 1)
+    stream = sc.read_listing_stream(spark, str(folder), 2, source="files")
+    sc.start_catalog_ingest(stream, f"{work}/out", f"{work}/cp").awaitTermination()
+    streamed = sorted(r.hash for r in sc.current_catalog(spark, f"{work}/out").collect())
+    listing = spark.read.format("binaryFile").load(str(folder))
+    batch = sorted(r.hash for r in cat.build_catalog(listing).catalog.collect())
+    assert streamed == batch and streamed
