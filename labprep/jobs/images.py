@@ -160,7 +160,7 @@ def write_patch_store(spark: SparkSession, data_dir: str, crop_type: str = "grid
     return f"{root}/patches"
 
 
-def patch_store_rejects(root: str, spark: SparkSession) -> DataFrame:
+def patch_store_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Images of a stored patch table that were rejected, with the reason."""
     stored = spark.read.parquet(root)
     return stored.where(F.col("reason").isNotNull()).select("split", "hash", "file_name", "reason")
