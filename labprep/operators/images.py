@@ -86,9 +86,11 @@ def decode_image(content: pa.Array) -> pa.Array:
 
 
 def _shape(blob):
-    out = _decode(blob)
-    out.pop("data")
-    return out
+    try:
+        img = px.decode_tiff(blob)
+    except px.DecodeError as exc:
+        return {"height": None, "width": None, "channels": None, "bits": None, "reason": str(exc)}
+    return {"height": img.height, "width": img.width, "channels": img.channels, "bits": img.bits, "reason": None}
 
 
 @pixel_udf(SHAPE_STRUCT)
