@@ -84,3 +84,14 @@ def test_catalog_stream_from_raw_files(spark, sf001, tmp_path):
     listing = spark.read.format("binaryFile").load(str(folder))
     batch = sorted(r.hash for r in cat.build_catalog(listing).catalog.collect())
     assert streamed == batch and streamed
+
+
+def test_catalog_versions(spark, sf001):
+    files = read_table(spark, sf001, "micrographs")
+    root = run_dir(spark, "versions-test")
+    catalog = cat.build_catalog(files).catalog
+    assert sc.latest_version(spark, root + "/none") is None
+    sc.write_catalog_version(catalog, root, 1)
+    sc.write_catalog_version(sc.merge_catalog(spark, catalog, catalog), root, 2)
+    assert sc.latest_version(spark, root) == 2
+    assert spark.read.parquet(f"{root}/version=2").count() == catalog.count()
