@@ -57,3 +57,41 @@ def test_resampling_matches_numpy(spark, scans):
         xs = np.array([pts[k][0] for k in order])
         ys = np.array([pts[k][1] for k in order])
         assert np.allclose([e.y for e in got[i]], np.interp(grid, xs, ys), atol=1e-7, rtol=1e-9)
+
+
+SECTIONS = st.sampled_from(["System", "Detectors", "EBeam", "TLD", "T1", "Sys tem", "A+B"])
+KEYS = st.sampled_from(["Name", "Signal", "SystemType", "Dnumber", "HFW", "Mode"])
+VALUES = st.text(alphabet="abcXYZ0123.+- =\t", max_size=8)
+LINES = st.one_of(
+    SECTIONS.map(lambda s: f"[{s}]"),
+    st.tuples(KEYS, VALUES, st.sampled_from(["", " ", "\t"])).map(lambda t: f"{t[2]}{t[0]}{t[2]}={t[1]}"),
+    st.sampled_from(["", "junk line", "[unclosed", "  "]),
+)
+
+
+def _ini(text: str) -> dict:
+    found, section = {}, ""
+    for raw in text.split("\n"):
+        line = raw.strip(" \t\x0b\f\r")
+        if line.startswith("[") and line.endswith("]") and len(line) >= 2:
+            section = line[1:-1].strip(" \t\x0b\f\r")
+        elif "=" in line:
+            key, value = line.split("=", 1)
+            found.setdefault((section, key.strip(" \t\x0b\f\r")), value.strip(" \t\x0b\f\r"))
+    return found
+
+
+@settings(max_examples=10, deadline=None)
+@given(docs=st.lists(st.lists(LINES, max_size=12), min_size=1, max_size=6), crlf=st.booleans())
+def test_ini_lookup_matches_python(spark, docs, crlf):
+    from labprep.functions.tiff import ini_value
+
+    sep = "\r\n" if crlf else "\n"
+    texts = [sep.join(lines) for lines in docs]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pairs = [("System", "SystemType"), ("Detectors", "Name"), ("EBeam", "HFW"), ("TLD", "Signal"), ("A+B", "Mode")]
+    cols = [ini_value(F.col("t"), s, k).alias(f"c{i}") for i, (s, k) in enumerate(pairs)]
+    for text, row in zip(texts, df.select("t", *cols).collect()):
+        want = _ini(text)
+        for i, key in enumerate(pairs):
+            assert row[f"c{i}"] == want.get(key), (text, key)
