@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 from hypothesis import given, settings
@@ -95,3 +96,45 @@ def test_ini_lookup_matches_python(spark, docs, crlf):
         want = _ini(text)
         for i, key in enumerate(pairs):
             assert row[f"c{i}"] == want.get(key), (text, key)
+
+
+def _tiff_with_text(text: bytes, extra_tags: list[int], ifd_at_end: bool) -> bytes:
+    """A minimal little-endian TIFF whose first IFD holds ``extra_tags`` and tag 34682 = ``text``."""
+    payload = b"\x00" * 16
+    entries = [(t, 3, 1, 7) for t in extra_tags]
+    inline = len(text) <= 4
+    body = bytearray(b"II*\x00\x00\x00\x00\x00")
+    text_at = None
+    if not inline:
+        text_at = len(body)
+        body += text
+    body += payload
+    ifd = len(body)
+    entries.append((34682, 2, len(text), 0))
+    block = bytearray(struct.pack("<H", len(entries)))
+    for tag, kind, count, value in entries:
+        if tag == 34682:
+            field = text.ljust(4, b"\x00") if inline else struct.pack("<I", text_at)
+            block += struct.pack("<HHI", tag, kind, count) + field
+        else:
+            block += struct.pack("<HHIHH", tag, kind, count, value, 0)
+    block += struct.pack("<I", 0)
+    body += block
+    struct.pack_into("<I", body, 4, ifd)
+    if not ifd_at_end:
+        body += b"\x00" * 8
+    return bytes(body)
+
+
+@settings(max_examples=10, deadline=None)
+@given(cases=st.lists(st.tuples(st.binary(min_size=1, max_size=40).filter(lambda b: b"\x00" not in b),
+                                st.lists(st.integers(256, 40000).filter(lambda t: t != 34682), max_size=8),
+                                st.booleans()), min_size=1, max_size=8))
+def test_header_text_found_wherever_it_sits(spark, cases):
+    from labprep.functions.tiff import with_header_text
+
+    blobs = [(i, _tiff_with_text(text, tags, end)) for i, (text, tags, end) in enumerate(cases)]
+    df = spark.createDataFrame(blobs, "i int, content binary")
+    got = {r.i: r.header_text for r in with_header_text(df).select("i", "header_text").collect()}
+    for i, (text, _, _) in enumerate(cases):
+        assert got[i] == text.decode("latin-1"), (text, cases[i])
