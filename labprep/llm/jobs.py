@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
+from labprep.llm.neighbour_quality import fit_neighbours, score_quality
 from labprep.llm.secret_ledger import findings_by_path, scan_new, spans_text
 from labprep.llm.sequence_packing import pack_documents
-from labprep.llm.text import read_table
+from labprep.llm.shingle_join import link_documents
+from labprep.llm.template_decontamination import find_benchmark_items
+from labprep.llm.text import in_fold, labelled_texts, read_table
 from labprep.llm.token_counts import count_tokens
+from labprep.llm.weak_toxicity import fit_toxicity, score_toxicity
 from labprep.session import materialize
 
 
@@ -41,3 +46,36 @@ def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces placed in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str, max_labelled: int = 12_000) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out of the labelled sample."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(labelled_texts(docs, labels, "toxic", max_labelled))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str, max_labelled: int = 4_000) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out of the labelled sample."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_neighbours(labelled_texts(docs, labels, "quality", max_labelled))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is held out of the training sample."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    network = fit_languages(docs.where(~held_out))
+    return predict_language(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and component of every document; texts link from 90 % common three-word shingles."""
+    return link_documents(read_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def find_leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which."""
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

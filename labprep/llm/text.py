@@ -79,6 +79,11 @@ class WordTable:
             self._append(self.measure(new))
         return out
 
+    def look_up(self, words: list[bytes]) -> np.ndarray:
+        """The measured row of each word."""
+        numbers = self.numbers(words)
+        return self.rows[numbers]
+
     def _append(self, rows: np.ndarray) -> None:
         end = self.used + len(rows)
         if self.rows is None or end > len(self.rows):
@@ -88,3 +93,18 @@ class WordTable:
             self.rows = grown
         self.rows[self.used : end] = rows
         self.used = end
+
+
+def sample_rows(df: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``rows`` ids of ``df``, picked by a hash of the id, as a table small enough to broadcast."""
+    order = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
+    return F.broadcast(df.select(id_col).where(F.col(id_col).isNotNull()).orderBy(order, id_col).limit(rows))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """``text`` and ``label`` of at most ``rows`` labelled documents; the texts are not shuffled."""
+    known = labels.select(id_col, F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    order = F.xxhash64(F.col(id_col).cast("string"), F.lit("sample"))
+    picked = F.broadcast(known.orderBy(order, id_col).limit(rows))
+    return docs.select(F.col(id_col), F.col(text_col).alias("text")).join(picked, id_col).select("text", "label")
