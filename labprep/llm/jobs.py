@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
+from labprep.llm.personal_data import KINDS, find_personal_data, fit_tagger
 from labprep.llm.secret_ledger import findings_by_path, scan_new, spans_text
 from labprep.llm.sequence_packing import pack_documents
 from labprep.llm.shingle_join import link_documents
@@ -79,3 +80,10 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per rule and the places of all findings."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_tagger(docs))
+    return found.select("doc_id", *digest(F.col("findings"), list(KINDS)))

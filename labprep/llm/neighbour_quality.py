@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labprep.llm.text import WordTable, free_name
+from labprep.llm.text import WordTable
 
 ENDS = {c: i for i, group in enumerate((".", ",;:", "!?", "#*$%&|<>~^=_", "()[]{}\"'", "0123456789"), 2) for c in group}
 CASES, LENGTHS = 5, 4
@@ -104,14 +104,9 @@ def fit_neighbours(labelled: DataFrame, dimensions: int = 32, neighbours: int =
     return NeighbourModel(weights, model.space, model.embed(counts), labels, neighbours)
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.3, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """``score`` and ``predicted`` for every row of ``docs``, repeated ones included.
-
-    Null and empty texts score 0, null ids stay null, other columns are not read, an empty table
-    gives no rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark, text: Column, model: NeighbourModel) -> Column:
+    """The score of a text, from 0 to 1; null and empty texts score 0."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -121,6 +116,15 @@ def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.3
             blocks = [shared.value.score(counts[i : i + 500]) for i in range(0, len(counts), 500)]
             yield pd.Series(np.concatenate(blocks) if blocks else np.zeros(0))
 
-    name = free_name(docs, "score")
-    scored = docs.select(F.col(id_col), score(F.col(text_col)).alias(name)).withColumnRenamed(name, "score")
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: NeighbourModel, threshold: float = 0.3, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """``score`` and ``predicted`` for every row of ``docs``, repeated ones included.
+
+    Null and empty texts score 0, null ids stay null, other columns are not read, an empty table
+    gives no rows.
+    """
+    scored = docs.select(F.col(id_col), quality_score(docs.sparkSession, F.col(text_col), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

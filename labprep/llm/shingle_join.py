@@ -66,7 +66,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
         at = np.append(np.searchsorted(shingles, edges), size)
         part = mix(np.diff(sums[at])).reshape(-1, 3)
-        place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b) * A).reshape(-1, 3)
+        place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b * int(A) % 2**64)).reshape(-1, 3)
         out.append(mix(part * C + np.roll(part, 1, axis=1) * B + place).ravel())
     return np.concatenate(out).view(np.int64)
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labprep.llm.text import WordTable, free_name
+from labprep.llm.text import WordTable
 
 STEMS = (4, 5, 6)  # letters of a word's beginning that can be a pattern
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -145,6 +145,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         for texts in batches:
             yield pd.Series(shared.value.score(np.array([votes(t) for t in texts]).reshape(len(texts), -1)))
 
-    name = free_name(docs, "score")
-    scored = docs.select(F.col(id_col), score(F.col(text_col)).alias(name)).withColumnRenamed(name, "score")
+    scored = docs.select(F.col(id_col), score(F.col(text_col)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
