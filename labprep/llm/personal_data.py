@@ -71,7 +71,8 @@ def windows(text: str) -> list[int]:
     out, covered = [], -1
     for m in MARKS.finditer(text):
         while m.start() + MARGIN >= covered:
-            out.append(max(0, m.start() - MARGIN) if m.start() - MARGIN > covered else covered - STEP)
+            follows = out and m.start() - MARGIN <= covered
+            out.append(covered - STEP if follows else max(0, m.start() - MARGIN))
             covered = out[-1] + WINDOW
     return out
 

@@ -2,11 +2,12 @@
 
 Sets of similar size share a band. In a band, two linked sets differ in at most ``k`` shingles. The
 hash domain is cut into ranges so that, by the pigeonhole principle, linked sets differ at most once
-in some range; each range has three parts, and a signature covers two of them. So linked sets share
-a signature, and every pair of documents that links is among the candidates.
+in some range; each range has two halves, and a signature covers one of them. So linked sets share
+a signature. Empty halves have none; ``SPARE`` further ranges make up for them.
 
 Equal sets become one node first. In each signature's bucket all nodes are compared with two of
-them; only buckets whose nodes remain in different components are compared further.
+them. Buckets whose nodes remain in different components are compared again: small ones in full,
+larger ones with two nodes of other components, so the work stays proportional to the input.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labprep.llm.text import WordTable
 from labprep.session import materialize
 
-BAND_WIDTH = 1.3
+BAND_WIDTH = 1.5
+SPARE = 2
+SMALL_BUCKET = 50
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -60,14 +63,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if b > band and 100 * (size + 1) < percent * first:
             continue
         most = int(2 * end * (100 - percent) / (100 + percent) + 1e-6)  # differing shingles of a linked pair
-        ranges = (most + 2) // 2 if most else 1
-        parts = 3 * ranges
+        parts = 2 * (most // 2 + 1 + SPARE) if most else 1
         edges = (np.arange(parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
         at = np.append(np.searchsorted(shingles, edges), size)
-        part = mix(np.diff(sums[at])).reshape(-1, 3)
-        place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b * int(A) % 2**64)).reshape(-1, 3)
-        out.append(mix(part * C + np.roll(part, 1, axis=1) * B + place).ravel())
+        place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b * int(A) % 2**64))
+        out.append(mix(mix(np.diff(sums[at])) * C + place)[np.diff(at) > 0])
     return np.concatenate(out).view(np.int64)
 
 
@@ -131,8 +132,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     described = materialize(describe(docs, size, percent, id_col, text_col))
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
     entries = nodes.select("node", F.explode("signatures").alias("signature"))
-    ends = entries.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    buckets = materialize(entries.join(ends, "signature"))
+    bucket = Window.partitionBy("signature")
+    buckets = materialize(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
+                                         F.max("node").over(bucket).alias("last")).where("first != last"))
     stars = buckets.select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
     pairs = materialize(stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
@@ -150,10 +152,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
     # Buckets that still hold several components: compare across those.
     named = buckets.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-    split = named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    rest = materialize(named.join(split.select("signature"), "signature"))
-    other = rest.select("signature", F.col("node").alias("b"), F.col("component").alias("there"))
-    across = rest.join(other, "signature").where("node < b and component != there").select(F.col("node").alias("a"), "b").distinct()
+    ends = F.struct("component", "node")
+    split = named.groupBy("signature").agg(F.min(ends).alias("x"), F.max(ends).alias("y"), F.count("*").alias("n"))
+    rest = materialize(named.join(split.where("x.component != y.component"), "signature"))
+    small = rest.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select("signature", F.struct("component", "node").alias("other"))
+    across = small.join(other, "signature").select("node", "component", "other").union(
+        rest.where(F.col("n") > SMALL_BUCKET).select("node", "component", F.explode(F.array("x", "y")).alias("other")))
+    across = across.where("component != other.component").select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
     more = materialize(verify(across.join(pairs, ["a", "b"], "left_anti"), sets, percent))
     if not more.isEmpty():
         found = components(links.union(more))
