@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labprep.llm.text import WordTable
+from labprep.llm.text import WordTable, stored
 from labprep.session import materialize
 
 BAND_WIDTH = 1.5
@@ -133,7 +133,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
     entries = nodes.select("node", F.explode("signatures").alias("signature"))
     bucket = Window.partitionBy("signature")
-    buckets = materialize(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
+    buckets = stored(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
                                          F.max("node").over(bucket).alias("last")).where("first != last"))
     stars = buckets.select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
     pairs = materialize(stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labprep.session import run_dir
+
 #: White space that separates words: space and the control characters from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -18,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to shared storage as Parquet, which packs repeated values, and read back."""
+    path = f"{run_dir(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as decimal text, leaves remainder ``fold``.
 
