@@ -146,7 +146,7 @@ def fit_languages(docs: DataFrame, max_docs: int = 3000, words_per_doc: int = 60
             for text, lang in zip(rows["text"], rows["lang"], strict=True):
                 found = sorted({w[:LONGEST] for w in (text or "").encode().split()})
                 picked = np.random.default_rng(len(found)).permutation(len(found))[:words_per_doc]
-                yield pd.DataFrame({"lang": lang, "word": [found[i] for i in picked]})
+                yield pd.DataFrame({"lang": lang, "word": [found[i] for i in picked]}, dtype=object)
 
     rows = known.join(sample_rows(known, max_docs, id_col), id_col).select("text", "lang").mapInPandas(
         words, "lang string, word binary").toPandas().sort_values(["lang", "word"])
@@ -180,7 +180,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, id_col: str =
                 total = table.look_up(words).sum(0, dtype=np.float64) if words else np.zeros(1)
                 best = int(total[:-1].argmax()) if total[-1] else -1
                 out.append((net.languages[best], min(1.0, total[best] / total[-1])) if total[-1] else ("und", 0.0))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+            yield pd.DataFrame(out, columns=["lang_pred", "score"]).astype({"lang_pred": object})
 
     name = free_name(docs, "predicted")
     return docs.select(F.col(id_col), predict(F.col(text_col)).alias(name)).select(id_col, f"{name}.*")

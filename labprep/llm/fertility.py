@@ -170,7 +170,7 @@ def apply_quality_rules(docs: DataFrame, bands: dict[str, Band] = BANDS, min_wor
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         meter = fertility_meter(pieces.value, ranks.value)
         for texts in batches:
-            yield pd.DataFrame([meter(t) for t in texts], columns=names)
+            yield pd.DataFrame([meter(t) for t in texts], columns=names).astype({"script": object})
 
     measured = docs.select(F.col(id_col), measure(F.col(text_col)).alias(free_name(docs, "measures")))
     measured = measured.select(id_col, f"{measured.columns[1]}.*")

@@ -34,7 +34,7 @@ def find_voters(labelled: DataFrame, least: int = 4, precision: float = 0.85, mo
         for rows in batches:
             for text, label in zip(rows["text"], rows["label"], strict=True):
                 found = {s for w in set(LETTERS.findall((text or "").lower())) for s in stems(w)}
-                yield pd.DataFrame({"stem": list(found), "label": label})
+                yield pd.DataFrame({"stem": list(found), "label": label}, dtype=object)
 
     counts = labelled.mapInPandas(split, "stem string, label int").groupBy("stem").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n"))

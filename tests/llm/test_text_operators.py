@@ -166,3 +166,12 @@ def test_languages_of_held_out_documents(spark, sf001):
     network = fit_languages(docs.where("doc_id % 5 != 0"), steps=300)
     held_out = predict_language(docs.where("doc_id % 5 = 0"), network).join(docs, "doc_id").select("lang", "lang_pred").collect()
     assert np.mean([r["lang"] == r["lang_pred"] for r in held_out]) > 0.95
+
+
+def test_training_rows_may_lack_text(spark):
+    rows = [(prose(i, 30) + " grumbled" * (i % 2), i % 2) for i in range(40)] + [(None, 1), ("", 0), ("12 #", 0)]
+    model = fit_toxicity(labelled(spark, rows))
+    assert model.voters[0] == "grum"
+    docs = spark.createDataFrame([(i, t, "en" if i % 2 else "fr") for i, (t, _) in enumerate(rows)], "doc_id int, text string, lang string")
+    assert fit_languages(docs, steps=2).languages == ["en", "fr"]
+    assert fit_neighbours(labelled(spark, rows)).labels.sum() == 21
