@@ -35,8 +35,11 @@ def as_number(value) -> float | None:
 def range_predicate(c: str | Column, lo, hi) -> Column:
     """``lo <= c <= hi``. Numeric bounds compare ``c`` read as double, text bounds compare text.
 
-    Raises ``ValueError`` unless ``lo`` is strictly below ``hi``. NULL never passes.
+    Raises ``ValueError`` unless both bounds are given and ``lo`` is strictly below ``hi``. NULL
+    never passes.
     """
+    if lo is None or hi is None:
+        raise ValueError(f"invalid range: needs both bounds, not {lo!r} and {hi!r}")
     col = F.col(c) if isinstance(c, str) else c
     nlo, nhi = as_number(lo), as_number(hi)
     if nlo is not None and nhi is not None:
@@ -149,11 +152,11 @@ def tag_subsets(catalog: DataFrame, specs: list[SubsetSpec]) -> DataFrame:
     """Every (subset, row) membership of several subsets in one pass over the catalog.
 
     Each row is tested against every subset predicate and exploded once per subset it
-    passes; subsets may overlap.
+    passes; subsets may overlap. Without subsets there are no rows.
     """
     tags = F.array(*[F.when(s.predicate(), F.struct(F.lit(s.name).alias("subset"),
                                                     F.lit(s.subset_type).alias("subset_type")))
-                     for s in specs]) if specs else F.array()
+                     for s in specs]).cast("array<struct<subset:string,subset_type:string>>")
     return (catalog.select("*", F.explode(F.array_compact(tags)).alias("__t"))
             .select(F.col("__t.subset").alias("subset"), F.col("__t.subset_type").alias("subset_type"),
                     *[F.col(c) for c in catalog.columns]))

@@ -39,15 +39,17 @@ def in_folder(path: Column | str, folder: str, suffix: str) -> Column:
 def with_records(files: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed array) and ``valid``.
 
-    A file is valid when its text, trimmed, is one JSON array (starts with ``[``, ends with
-    ``]``) that parses against the record schema. Cut-off or non-array files are invalid.
+    A file is valid when it is UTF-8 text holding exactly one JSON array that parses against
+    the record schema; white space around the array does not matter. Cut-off files, other
+    encodings, other JSON values and several arrays in one file are invalid.
     """
-    text = F.trim(F.decode(F.col("content"), "UTF-8"))
-    parsed = F.from_json(text, MANIFEST_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.btrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(" \t\r\n"))
+    # Parsed inside an outer array: from_json alone would ignore what follows the first array.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MANIFEST_SCHEMA), {"mode": "PERMISSIVE"})
     shaped = text.startswith("[") & text.endswith("]")
-    staged = files.select("path", parsed.alias("records"), shaped.alias("__shaped"))
-    return (staged.withColumn("valid", F.col("__shaped") & F.col("records").isNotNull())
-            .drop("__shaped"))
+    staged = files.select("path", parsed.alias("__arrays"), shaped.alias("__shaped"))
+    records = F.when(F.col("__shaped") & (F.size("__arrays") == 1), F.get("__arrays", F.lit(0)))
+    return staged.select("path", records.alias("records")).withColumn("valid", F.col("records").isNotNull())
 
 
 def scan_manifests(files: DataFrame, folder: str = PAIRS_ROOT) -> tuple[DataFrame, DataFrame]:

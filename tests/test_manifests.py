@@ -50,3 +50,24 @@ def test_records_and_quarantine(spark):
         ("/data/pairs/compact.json", 0, None, True, False),
         ("/data/pairs/compact.json", 1, None, True, False),
     }
+
+
+def test_files_are_valid_with_exactly_one_array(spark):
+    files = spark.createDataFrame([
+        ("/data/pairs/newline.json", GOOD + b"\r\n\n"),
+        ("/data/pairs/latin.json", COMPACT.decode().encode("latin-1")),
+        ("/data/pairs/two.json", GOOD + b"\n" + GOOD),
+        ("/data/pairs/comma.json", GOOD + b"," + GOOD),
+        ("/data/pairs/none.json", b"[]"),
+    ], "path string, content binary")
+    records, rejects = scan_manifests(files)
+    assert [r.manifest_path for r in records.collect()] == ["/data/pairs/newline.json"] * 2
+    assert sorted(r.path for r in rejects.collect()) == [f"/data/pairs/{n}.json" for n in ("comma", "latin", "two")]
+
+
+def test_pairs_without_route_or_material_are_rejected(spark):
+    pairs = spark.createDataFrame([("m", 0, 0, None, "UO2"), ("m", 1, 0, "UO2SDU", None), ("m", 2, 0, "UO2SDU", "UO2")],
+                                  "manifest_path string, record_index int, sem_index int, route string, finalmat string")
+    labeled, rejects = with_fixed_labels(pairs)
+    assert [r.record_index for r in labeled.collect()] == [2]
+    assert sorted(r.reason for r in rejects.collect()) == ["unknown finalmat: NULL", "unknown route: NULL"]
