@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding micrographs.parquet, diffraction_files.parquet, ...")
     parser.add_argument("--master", default=None, help="Spark master; omit to use the cluster's default")
+    parser.add_argument("--partitions", type=int, default=None, help="shuffle partitions; omit for Spark's default")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--out", default=None, help="write the result as Parquet to this path")
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=args.partitions)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

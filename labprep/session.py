@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -10,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = "local[*]", app: str = "labprep",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session tuned for these jobs.
 
     Adaptive execution stays on so joins against small runtime tables become broadcast
     joins only after their size has been measured, and skewed partitions are split.
     Arrow batches are kept small because image rows are large. ``master=None`` leaves the
-    master to ``spark-submit`` or the cluster's defaults.
+    master to ``spark-submit`` or the cluster's defaults, ``shuffle_partitions=None`` the number of
+    shuffle partitions; adaptive execution merges small partitions but adds none, so raise it with the data.
     """
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +33,8 @@ def build_session(master: str | None = "local[*]", app: str = "labprep",
     )
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -42,14 +45,16 @@ def build_session(master: str | None = "local[*]", app: str = "labprep",
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at shared storage. Only when it is unset (local
-    runs and tests) a fresh folder is created and registered as the checkpoint folder.
+    On a cluster this setting must point at shared storage, and ``ValueError`` is raised without
+    it. A local run gets a fresh folder, which becomes the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="labprep-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -23,7 +23,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="labprep-tests-")
-    session = build_session("local[8]", app="labprep-tests",
+    session = build_session("local[8]", app="labprep-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoint})
     yield session
     session.stop()
