@@ -139,8 +139,8 @@ def to_channels_first(hwc: np.ndarray) -> np.ndarray:
 
 
 def trim_rows(chw: np.ndarray, rows: int) -> np.ndarray:
-    """Drop ``rows`` bottom rows of every channel."""
-    return chw[:, : chw.shape[1] - rows, :]
+    """Drop ``rows`` bottom rows of every channel; nothing is left of an image with fewer rows."""
+    return chw[:, : max(0, chw.shape[1] - rows), :]
 
 
 def grid_boxes(height: int, width: int, n: int) -> list[tuple[int, int, int, int]]:

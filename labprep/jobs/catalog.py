@@ -16,7 +16,7 @@ from labprep.operators.labels import class_dictionary, encode_labels as encode
 from labprep.plans import catalog as cat
 from labprep.plans import splits as spl
 from labprep.session import materialize, run_dir
-from labprep.sources.files import list_source_files as listing, listed, read_table
+from labprep.sources.files import list_source_files as listing, read_table
 
 DEFAULT_SEED = 0
 
@@ -37,7 +37,7 @@ def subset_specs(spark: SparkSession, data_dir: str):
 
 def _header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = micrographs(spark, data_dir)
-    accepted = files.where(listed(files) & name_is_parseable("path")).select("path", "content")
+    accepted = files.where(name_is_parseable("path")).select("path", "content")
     return with_name_fields(with_header_fields(accepted)).drop("content")
 
 
@@ -188,13 +188,17 @@ def class_counts_by_split(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 # ---- reference SQL (DuckDB, over the input tables registered as views) ----------------------
 
-# Listed micrographs with their base name and the 13+ repaired name tokens.
-_NAME_TOKENS_CTE = """
-WITH listed AS (
-    SELECT path, content, regexp_extract(path, '[^/]*$') AS base FROM micrographs
-    WHERE length > 0),
-visible AS (SELECT * FROM listed WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')),
-raw AS (SELECT path, content, string_split(left(base, greatest(length(base) - 4, 0)), '_') AS t0 FROM visible),
+# The 13+ repaired name tokens of micrographs: of all, and of those that a file reader lists.
+_EVERY_FILE_CTE = """
+WITH based AS (SELECT path, length, content, regexp_extract(path, '[^/]*$') AS base FROM micrographs),
+chosen AS (SELECT * FROM based),
+"""
+_LISTED_FILES_CTE = """
+WITH based AS (SELECT path, length, content, regexp_extract(path, '[^/]*$') AS base FROM micrographs),
+chosen AS (SELECT * FROM based WHERE length > 0 AND NOT starts_with(base, '_') AND NOT starts_with(base, '.')),
+"""
+_TOKENS_CTE = """
+raw AS (SELECT path, content, string_split(left(base, greatest(length(base) - 4, 0)), '_') AS t0 FROM chosen),
 step1 AS (
     SELECT path, content,
            CASE WHEN t0[13] IN ('NA', '8wtpct') THEN t0
@@ -206,8 +210,10 @@ tokens AS (
                 ELSE t1 END AS t
     FROM step1)
 """
+_NAME_TOKENS_CTE = _LISTED_FILES_CTE + _TOKENS_CTE
+_EVERY_NAME_CTE = _EVERY_FILE_CTE + _TOKENS_CTE
 
-PARSE_NAME_FIELDS_SQL = _NAME_TOKENS_CTE + """
+PARSE_NAME_FIELDS_SQL = _EVERY_NAME_CTE + """
 SELECT path,
        coalesce(t[1], 'NA') AS material, coalesce(t[2], 'NA') AS magnification,
        coalesce(t[3], 'NA') AS resolution, coalesce(t[4], 'NA') AS hfw,
@@ -222,7 +228,7 @@ SELECT path,
 FROM tokens
 """
 
-STRIP_UNITS_SQL = _NAME_TOKENS_CTE + """,
+STRIP_UNITS_SQL = _EVERY_NAME_CTE + """,
 fields AS (
     SELECT path, 'magnification' AS field, coalesce(t[2], 'NA') AS raw FROM tokens
     UNION ALL SELECT path, 'hfw', coalesce(t[4], 'NA') FROM tokens
@@ -234,7 +240,7 @@ SELECT path, field, raw,
 FROM fields
 """
 
-CANONICAL_MATERIAL_SQL = _NAME_TOKENS_CTE + """,
+CANONICAL_MATERIAL_SQL = _EVERY_NAME_CTE + """,
 aliases(alias, canonical) AS (VALUES
     ('UO2', 'UO2'), ('UO2-Indirect', 'UO2'), ('UO2-indirect', 'UO2'), ('UO2-Direct', 'UO2'),
     ('UO2-direct', 'UO2'), ('UO2-Reduction', 'UO2'), ('UO2-steam', 'UO2'),
@@ -248,7 +254,7 @@ SELECT path, t[1] AS raw, coalesce(canonical, t[1]) AS material
 FROM tokens LEFT JOIN aliases ON t[1] = alias
 """
 
-CANONICAL_STARTING_MATERIAL_SQL = _NAME_TOKENS_CTE + """,
+CANONICAL_STARTING_MATERIAL_SQL = _EVERY_NAME_CTE + """,
 aliases(alias, canonical) AS (VALUES
     ('SDU', 'SDU'), ('dSDU', 'SDU'), ('eSDU', 'SDU'), ('nSDU', 'SDU'),
     ('dMDU', 'MDU'), ('eMDU', 'MDU'), ('nMDU', 'MDU'),
@@ -260,7 +266,7 @@ SELECT path, coalesce(t[5], 'NA') AS raw, coalesce(canonical, t[5], 'NA') AS sta
 FROM tokens LEFT JOIN aliases ON coalesce(t[5], 'NA') = alias
 """
 
-NORMALIZE_PARTICLE_SQL = _NAME_TOKENS_CTE + """,
+NORMALIZE_PARTICLE_SQL = _EVERY_NAME_CTE + """,
 rest AS (SELECT path, coalesce(t[17], 'NA') AS raw,
                 replace(replace(lower(coalesce(t[17], 'NA')), 'particle', ''), 'part', '') AS r FROM tokens)
 SELECT path, raw,
@@ -269,7 +275,7 @@ SELECT path, raw,
 FROM rest
 """
 
-NORMALIZE_REPLICATE_SQL = _NAME_TOKENS_CTE + """,
+NORMALIZE_REPLICATE_SQL = _EVERY_NAME_CTE + """,
 low AS (SELECT path, coalesce(t[16], 'NA') AS raw,
                replace(lower(coalesce(t[16], 'NA')), 'replicate', 'rep') AS r FROM tokens)
 SELECT path, raw, CASE WHEN contains(r, 'rep') THEN r ELSE 'rep' || r END AS replicate FROM low
@@ -419,17 +425,17 @@ SCAN_INSTRUMENT_HEADERS_SQL = "WITH " + _HEADER_CTES.lstrip(",\n") + """
 SELECT path, has_header, detector_name, signal, system_type, dnumber, hfw_m FROM headers
 """
 
-RESOLVE_DETECTOR_MODE_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+RESOLVE_DETECTOR_MODE_SQL = _EVERY_NAME_CTE + _HEADER_CTES + _RULES_CTE + """
 SELECT path, detector_mode FROM resolved
 """
 
-RESOLVE_INSTRUMENT_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+RESOLVE_INSTRUMENT_SQL = _EVERY_NAME_CTE + _HEADER_CTES + _RULES_CTE + """
 SELECT path, detector,
        CAST(CASE detector WHEN 'Helios' THEN 79 WHEN 'Teneo' THEN 46 WHEN 'Nova' THEN 60 END AS INTEGER) AS footer_rows
 FROM resolved
 """
 
-RESOLVE_FIELD_WIDTH_SQL = _NAME_TOKENS_CTE + _HEADER_CTES + _RULES_CTE + """
+RESOLVE_FIELD_WIDTH_SQL = _EVERY_NAME_CTE + _HEADER_CTES + _RULES_CTE + """
 SELECT path, hfw FROM resolved
 """
 

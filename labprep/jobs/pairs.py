@@ -106,7 +106,7 @@ WITH named AS (
     WHERE starts_with(path, '/data/pairs/') AND NOT contains(substr(path, 13), '/')
       AND ends_with(path, '.json')),
 texts AS (
-    SELECT path, trim(decode(content)) AS txt FROM named
+    SELECT path, trim(try(decode(content)), ' ' || chr(9) || chr(10) || chr(13)) AS txt FROM named
     WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')),
 valid AS (
     SELECT path, from_json(txt, '[{"route": "VARCHAR", "finalmat": "VARCHAR", "xrd_file": "VARCHAR",

@@ -33,8 +33,8 @@ class CatalogResult:
 
 
 def parsed_names(files: DataFrame) -> DataFrame:
-    """``path`` and the 19 raw name fields of every listed file with a parseable name."""
-    accepted = files.where(listed(files) & name_is_parseable("path")).select("path")
+    """``path`` and the 19 raw name fields of every file with a parseable name, hidden and empty ones too."""
+    accepted = files.where(name_is_parseable("path")).select("path")
     return with_name_fields(accepted).select("path", *NAME_FIELDS)
 
 

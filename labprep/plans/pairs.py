@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labprep.operators.images import patch_stage
@@ -34,9 +34,12 @@ from labprep.presets import (FINAL_MATERIALS, GRID_POINTS, GRID_START, GRID_STOP
                              PAIRED_CROPS, PAIRED_FOLDS, PAIRED_FOOTER_ROWS, PAIRS_ROOT, ROUTES)
 from labprep.sources.files import base_name
 from labprep.sources.manifests import scan_path
+from labprep.sources.scans import reader
 
 PAIR_ID = ["manifest_path", "record_index", "sem_index"]
-INDEX_COLUMNS = ["fold", "route", "finalmat", "xrd_file", "sem_file", "crop_index"]
+INDEX_COLUMNS = ["row_index", "fold", "route", "finalmat", "xrd_file", "sem_file", "crop_index"]
+INDEX_SCHEMA = ("row_index bigint, route string, finalmat string, xrd_file string, sem_file string, crop_index int, "
+                "scan_hash16 string, fold int")
 
 
 def with_fixed_labels(pairs: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -46,8 +49,12 @@ def with_fixed_labels(pairs: DataFrame, strict: bool = False) -> tuple[DataFrame
     """
     staged = (pairs.withColumn("route_label", fixed_code("route", ROUTES))
               .withColumn("finalmat_label", fixed_code("finalmat", FINAL_MATERIALS)))
-    unknown = (F.when(F.col("route_label") < 0, F.concat(F.lit("unknown route: "), F.coalesce("route", F.lit("NULL"))))
-               .when(F.col("finalmat_label") < 0,
+
+    def missing(code: str) -> Column:
+        return F.coalesce(F.col(code), F.lit(-1)) < 0
+
+    unknown = (F.when(missing("route_label"), F.concat(F.lit("unknown route: "), F.coalesce("route", F.lit("NULL"))))
+               .when(missing("finalmat_label"),
                      F.concat(F.lit("unknown finalmat: "), F.coalesce("finalmat", F.lit("NULL")))))
     if strict:
         unknown = F.when(unknown.isNotNull(), F.raise_error(unknown))
@@ -76,12 +83,12 @@ def scan_hashes(pairs: DataFrame, scan_files: DataFrame, folder: str = PAIRS_ROO
     """``(xrd_file, hash16)`` for every scan named by a pair that exists in the listing.
 
     Pairs are reduced to distinct scan names first, so a hot scan is one row; the content is
-    hashed on the scan side and only the hash leaves the scan.
+    hashed where it is read, so the join moves 16 digits per file at any data size.
     """
     wanted = pairs.select("xrd_file").where(F.col("xrd_file").isNotNull()).distinct() \
         .select("xrd_file", scan_path("xrd_file", folder).alias("path"))
-    hashed = join_wanted(scan_files.select("path", "content"), wanted, "path")
-    return hashed.select("xrd_file", F.substring(F.sha2(F.col("content"), 256), 1, 16).alias("hash16"))
+    hashed = scan_files.select("path", F.substring(F.sha2(F.col("content"), 256), 1, 16).alias("hash16"))
+    return hashed.join(wanted, "path").select("xrd_file", "hash16")
 
 
 def signal_candidates(pairs: DataFrame, hashes: DataFrame) -> DataFrame:
@@ -91,9 +98,16 @@ def signal_candidates(pairs: DataFrame, hashes: DataFrame) -> DataFrame:
     return keyed.groupBy("hash16", "route").agg(F.min("xrd_file").alias("xrd_file"))
 
 
+def without_stored(keys: DataFrame, existing: DataFrame) -> DataFrame:
+    """``keys`` whose ``(hash16, route)`` is not in ``existing``; NULL routes match each other."""
+    stored = existing.select(F.col("hash16").alias("__hash16"), F.col("route").alias("__route"))
+    same = (F.col("hash16") == F.col("__hash16")) & F.col("route").eqNullSafe(F.col("__route"))
+    return keys.join(stored, same, "left_anti")
+
+
 def pending_signals(pairs: DataFrame, hashes: DataFrame, existing: DataFrame) -> DataFrame:
     """Candidates whose output does not exist yet (an anti join on both key parts)."""
-    return signal_candidates(pairs, hashes).join(existing, ["hash16", "route"], "left_anti")
+    return without_stored(signal_candidates(pairs, hashes), existing)
 
 
 def dangling_pair_references(records: DataFrame, scan_files: DataFrame, image_files: DataFrame,
@@ -164,18 +178,24 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     stored = _read_or_none(spark, f"{root}/signals")
     existing = (stored.select("hash16", "route").distinct() if stored is not None
                 else spark.createDataFrame([], "hash16 string, route string"))
-    todo = pending_signals(pairs, hashes, existing)
+    # Equal bytes are tried once per reader, since one name's suffix may be refused and another's not.
+    named = pairs.select("xrd_file", "route").distinct().join(hashes, "xrd_file")
+    named = without_stored(named, existing).withColumn("reader", reader("xrd_file"))
+    tries = materialize(named.groupBy("hash16", "reader").agg(F.min("xrd_file").alias("tried")))
     todo_files = join_wanted(scan_files.select("path", "length", "modificationTime", "content"),
-                             todo.select(scan_path("xrd_file", folder).alias("path")).distinct(), "path")
-    processed = materialize(sig.signal_rows(todo_files))
-    done = processed.where(F.col("reason").isNull()).select(F.col("path").alias("__path"), "intensity")
-    new_signals = (todo.join(done, scan_path("xrd_file", folder) == F.col("__path"))
+                             tries.select(scan_path("tried", folder).alias("path")), "path")
+    processed = materialize(tries.join(sig.signal_rows(todo_files), scan_path("tried", folder) == F.col("path"))
+                            .select("hash16", "reader", "intensity", "reason").dropDuplicates(["hash16", "reader"]))
+    done = processed.where(F.col("reason").isNull()).select("hash16", "reader", "intensity")
+    accepted = named.join(done.select("hash16", "reader"), ["hash16", "reader"])
+    todo = first_by_key(accepted, ["hash16", "route"], "xrd_file")
+    new_signals = (todo.join(done, ["hash16", "reader"])
                    .select("hash16", "route", "xrd_file", F.lit(GRID_START).alias("grid_start"),
                            F.lit(GRID_STOP).alias("grid_stop"), F.lit(GRID_POINTS).alias("grid_points"),
                            "intensity"))
     new_signals.write.mode("append").parquet(f"{root}/signals")
     scan_rejects = processed.where(F.col("reason").isNotNull()).select(
-        F.col("path").alias("__path"), F.col("reason").alias("scan_reason"))
+        "hash16", "reader", F.col("reason").alias("scan_reason"))
 
     # Images: each distinct paired image decoded and cropped once, stored with its status.
     (_image_crops(pairs, image_files, seed, crop_size, crops)
@@ -184,13 +204,14 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
      .write.mode("overwrite").parquet(f"{root}/images"))
     image_status = spark.read.parquet(f"{root}/images").select("sem_file", "image_reason", "channels")
 
-    signals_table = spark.read.parquet(f"{root}/signals").select("hash16", "route").distinct() \
-        .withColumn("__stored", F.lit(True))
+    signals_table = spark.read.parquet(f"{root}/signals").select(
+        F.col("hash16").alias("__stored"), F.col("route").alias("__route")).distinct()
+    has_signal = (F.col("hash16") == F.col("__stored")) & F.col("route").eqNullSafe(F.col("__route"))
     # Narrow per-scan and per-image tables, broadcast when small: a scan named by a large share
     # of the pairs would otherwise make one shuffle partition hold all of its pairs.
-    checked = (folded.join(maybe_broadcast(hashes), "xrd_file", "left")
-               .join(maybe_broadcast(signals_table), ["hash16", "route"], "left")
-               .join(maybe_broadcast(scan_rejects), scan_path("xrd_file", folder) == F.col("__path"), "left")
+    checked = (folded.join(maybe_broadcast(hashes), "xrd_file", "left").withColumn("reader", reader("xrd_file"))
+               .join(maybe_broadcast(signals_table), has_signal, "left")
+               .join(maybe_broadcast(scan_rejects), ["hash16", "reader"], "left")
                .join(maybe_broadcast(image_status), "sem_file", "left"))
     reason = (F.when(F.col("hash16").isNull(), F.lit("missing_scan"))
               .when(F.col("__stored").isNull(), F.concat(F.lit("bad_scan: "), F.coalesce("scan_reason", F.lit("?"))))
@@ -206,7 +227,7 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     index.write.mode("overwrite").partitionBy("fold").parquet(f"{root}/index")
     rejects = checked.where(F.col("reason").isNotNull()).select(*PAIR_ID, "xrd_file", "sem_file", "reason")
     rejects.write.mode("overwrite").parquet(f"{root}/rejects")
-    return PairedBuild(root=root, index=spark.read.parquet(f"{root}/index"),
+    return PairedBuild(root=root, index=spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/index"),
                        rejects=spark.read.parquet(f"{root}/rejects"))
 
 
@@ -229,7 +250,7 @@ def read_paired(spark: SparkSession, root: str, mode: str = "paired", folds: lis
     """
     if mode not in READ_MODES:
         raise ValueError(f"mode must be one of {READ_MODES}, not {mode!r}")
-    index = spark.read.parquet(f"{root}/index")
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/index")
     if folds is not None:
         index = index.where(F.col("fold").isin([int(f) for f in folds]))
     route_code = fixed_code("route", ROUTES)

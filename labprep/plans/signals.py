@@ -47,8 +47,8 @@ def preprocess_signals(files: DataFrame) -> SignalsResult:
 
 
 def scan_profile(scans: DataFrame) -> DataFrame:
-    """Per usable scan: point count, angle and intensity ranges and ordering defects."""
-    usable = scans.where(F.col("reason").isNull())
+    """Per usable scan with points: point count, angle and intensity ranges and ordering defects."""
+    usable = scans.where(F.col("reason").isNull() & (F.size("points") > 0))
     xs = F.transform("points", lambda e: e["x"])
     ys = F.transform("points", lambda e: e["y"])
     known_x = F.filter(xs, lambda v: v.isNotNull())

@@ -72,9 +72,9 @@ PAIRED_FOLDS = 5
 DEFAULT_PATCH_SIZE = 256
 DARK_THRESHOLD = 100
 
-# Member of a .brml archive that holds the raw scan, and the XML path of its points.
+# Member of a .brml archive that holds the raw scan, and where its points lie below the root.
 ARCHIVE_MEMBER = "Experiment0/RawData0.xml"
-DATUM_XPATH = "/*/DataRoutes/DataRoute/Datum/text()"
+DATUM_SCHEMA = "DataRoutes array<struct<DataRoute: array<struct<Datum: array<string>>>>>"
 
 # Byte size of a complete stored signal file (float32 (1, 4096) array with its header).
 SIGNAL_FILE_BYTES = 16512

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labprep.functions.arrays import let
-from labprep.presets import ARCHIVE_MEMBER, DATUM_XPATH
+from labprep.presets import ARCHIVE_MEMBER, DATUM_SCHEMA
 from labprep.sources.files import base_name
 
 POINT_TYPE = "array<struct<pos:int,x:double,y:double>>"
@@ -44,18 +44,31 @@ def not_hidden(path: str = "path") -> Column:
     return ~name.startswith("_") & ~name.startswith(".")
 
 
+def reader(path: Column | str) -> Column:
+    """Which reader takes a file: ``text``, ``archive``, ``none``, or ``hidden`` when it is not listed.
+
+    Files with equal bytes and the same reader have equal results.
+    """
+    ending, name = suffix(path), base_name(path)
+    return (F.when(name.startswith("_") | name.startswith("."), "hidden").when(ending.isin(*TEXT_SUFFIXES), "text")
+            .when(ending.isin(*ARCHIVE_SUFFIXES), "archive").otherwise("none"))
+
+
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
 def _points_from_fields(lines: Column, sep_regex: str, xi: Column | int, yi: Column | int) -> Column:
     """``(pos, x, y)`` per line from fields ``xi`` and ``yi`` (0-based) of each line."""
+    def number(field):
+        # A cast alone also reads "9d" and "NaN".
+        return F.when(_strip(field).rlike(_NUMBER.pattern), _strip(field).try_cast("double"))
+
     def parse(idx):
         def point(line, i):
             fields = F.split(line, sep_regex)
-            return F.struct(i.cast("int").alias("pos"),
-                            _strip(F.get(fields, idx["xi"])).try_cast("double").alias("x"),
-                            _strip(F.get(fields, idx["yi"])).try_cast("double").alias("y"))
+            return F.struct(i.cast("int").alias("pos"), number(F.get(fields, idx["xi"])).alias("x"),
+                            number(F.get(fields, idx["yi"])).alias("y"))
         return F.transform(lines, point)
     index = F.struct((F.lit(xi) if isinstance(xi, int) else xi).alias("xi"),
                      (F.lit(yi) if isinstance(yi, int) else yi).alias("yi"))
@@ -168,8 +181,11 @@ def datum_points(datum_texts: Column) -> Column:
 
 def xml_points(xml: Column | str) -> Column:
     """Points of every ``DataRoutes/DataRoute/Datum`` element under the root, in document order."""
-    x = F.col(xml) if isinstance(xml, str) else xml
-    return datum_points(F.xpath(x, F.lit(DATUM_XPATH)))
+    routes = F.from_xml(xml, DATUM_SCHEMA)["DataRoutes"]
+    empty = F.array().cast("array<string>")
+    texts = F.flatten(F.transform(routes, lambda r: F.flatten(
+        F.transform(r["DataRoute"], lambda d: F.coalesce(d["Datum"], empty)))))
+    return datum_points(texts)
 
 
 def _datum_texts(blob: bytes | None) -> list[str] | None:

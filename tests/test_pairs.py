@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,38 @@ def test_rerun_processes_no_stored_signal_again(spark, sf001, build):
     before = spark.read.parquet(f"{root}/signals").count()
     jp.write_paired_dataset(spark, sf001, root)
     assert spark.read.parquet(f"{root}/signals").count() == before
+
+
+def _build(spark, records, scans):
+    """A paired build over made-up manifest records and scans, with one image of zeros."""
+    image = np.zeros((330, 260), np.uint8)
+    entries = [(256, 4, 260), (257, 4, 330), (258, 3, 8), (259, 3, 1), (262, 3, 1), (273, 4, 8), (277, 3, 1), (278, 4, 330),
+               (279, 4, image.size)]
+    tiff = struct.pack("<2sHI", b"II", 42, 8 + image.size) + image.tobytes() + struct.pack("<H", len(entries)) + b"".join(
+        struct.pack("<HHII", tag, kind, 1, value) for tag, kind, value in entries) + bytes(4)
+    listing = "path string, length bigint, modificationTime timestamp, content binary"
+    images = spark.createDataFrame([("/i.tif", len(tiff), None, tiff)], listing)
+    files = spark.createDataFrame([(f"/data/pairs/{n}", len(b), None, b) for n, b in scans.items()], listing)
+    rows = spark.createDataFrame([("m", i, route, "UO2", scan, ["/i.tif"]) for i, (route, scan) in enumerate(records)],
+                                 "manifest_path string, record_index int, route string, finalmat string, xrd_file string, "
+                                 "sem_files array<string>")
+    root = run_dir(spark, "paired-small")
+    return root, lambda: pp.build_paired_dataset(spark, rows, files, images, root)
+
+
+def test_scans_with_equal_bytes_and_no_route(spark):
+    scan = b"Angle Intensity\n10 7\n20 9\n"
+    root, build = _build(spark, [("UO2SDU", "a.raw"), ("UO2SDU", "b.txt"), (None, "b.txt"), ("UO2MDU", "a.raw")],
+                         {"a.raw": scan, "b.txt": scan})
+    for _ in range(2):  # the second run finds all signals stored
+        built = build()
+        assert built.index.count() == 30
+        assert [(r.record_index, r.reason) for r in built.rejects.collect()] == [(3, "bad_scan: bad_suffix")]
+        assert spark.read.parquet(f"{root}/signals").count() == 2
+
+
+def test_build_without_usable_pair(spark):
+    root, build = _build(spark, [("UO2SDU", "a.txt")], {"a.txt": b"nothing known\n"})
+    built = build()
+    assert built.index.count() == 0 and built.rejects.count() == 1
+    assert pp.read_paired(spark, root).count() == 0

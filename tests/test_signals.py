@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labprep.operators import signals as S
-from labprep.plans.signals import preprocess_signals
-from labprep.sources.scans import POINT_TYPE, read_scans
+from labprep.plans.signals import preprocess_signals, scan_profile
+from labprep.sources.scans import POINT_TYPE, read_scans, xml_points
 
 FILLER = "".join(f"line {i}\n" for i in range(15))
 TEXTS = {
@@ -114,3 +114,18 @@ def test_archive_points_match_the_xpath_reader(spark):
     by_xpath = sorted(tuple(r) for r in js.scan_xml_points(spark, sf).collect())
     by_archive = sorted(tuple(r) for r in js.scan_archive_points(spark, sf).collect())
     assert by_xpath and by_xpath == by_archive
+
+
+def test_xml_and_archive_keep_odd_points_in_place(spark):
+    xml = XML.replace(b"<Datum>", b"<Datum/><Datum>1,1,9d,5,NaN</Datum><Datum>", 1)
+    files = spark.createDataFrame([("/x/a.brml", _zip("Experiment0/RawData0.xml", xml), xml.decode())],
+                                  "path string, content binary, xml string")
+    want = [(0, None, None), (1, None, None), (2, 10.0, 7.0), (3, 20.0, 9.0)]
+    assert [tuple(p) for p in files.select(xml_points("xml")).first()[0]] == want
+    assert [tuple(p) for p in read_scans(files).first().points] == want
+
+
+def test_profile_leaves_out_scans_without_points(spark):
+    files = spark.createDataFrame([("/x/none.txt", b"Angle Intensity\n"), ("/x/one.txt", b"Angle Intensity\n10 7\n")],
+                                  "path string, content binary")
+    assert [(r.path, r.n_points) for r in scan_profile(read_scans(files)).collect()] == [("/x/one.txt", 1)]

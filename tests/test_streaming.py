@@ -95,3 +95,13 @@ def test_catalog_versions(spark, sf001):
     sc.write_catalog_version(sc.merge_catalog(spark, catalog, catalog), root, 2)
     assert sc.latest_version(spark, root) == 2
     assert spark.read.parquet(f"{root}/version=2").count() == catalog.count()
+
+
+def test_equal_bytes_are_judged_by_each_file_name(spark):
+    scan = b"Angle Intensity\n10 7\n20 9\n"  # made up for the test
+    listing = "path string, length bigint, modificationTime timestamp, content binary"
+    root = run_dir(spark, "stream-equal")
+    for number, names in enumerate([["a.raw", "b.txt"], ["c.raw", "d.csv"]]):
+        batch = spark.createDataFrame([(f"/x/{n}", len(scan), None, scan) for n in names], listing)
+        ss.process_batch(spark, batch, root, number)
+    assert sorted(r.path for r in ss.current_signals(spark, root).collect()) == ["/x/b.txt", "/x/d.csv"]
