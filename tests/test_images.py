@@ -80,3 +80,10 @@ def test_png_round_trip():
         chw = rng.integers(0, 256, (c, 7, 9), dtype=np.uint8)
         hwc = px.decode_png(px.encode_png(chw))
         assert np.array_equal(hwc, np.transpose(chw, (1, 2, 0)))
+
+
+def test_nothing_is_left_of_an_image_shorter_than_its_footer():
+    from labprep.functions.pixels import trim_rows
+
+    assert trim_rows(np.ones((3, 50, 4), np.uint8), 79).shape == (3, 0, 4)
+    assert trim_rows(np.ones((3, 80, 4), np.uint8), 79).shape == (3, 1, 4)
