@@ -6,8 +6,10 @@ in some range; each range has two halves, and a signature covers one of them. So
 a signature. Empty halves have none; ``SPARE`` further ranges make up for them.
 
 Equal sets become one node first. In each signature's bucket all nodes are compared with two of
-them. Buckets whose nodes remain in different components are compared again: small ones in full,
-larger ones with two nodes of other components, so the work stays proportional to the input.
+them. Where nodes of a bucket remain in different components, all of those are compared: in small
+buckets pair by pair. Nodes of larger buckets share many of them, so they are first gathered into
+groups, without the nodes that hold too much of their own to link, and each group is compared once,
+in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from labprep.session import materialize
 BAND_WIDTH = 1.5
 SPARE = 2
 SMALL_BUCKET = 50
+#: Most nodes and bytes of shingles in a block; two blocks are compared in one step.
+BLOCK_NODES, BLOCK_BYTES = 1000, 4_000_000
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -120,6 +124,62 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
+def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``a``, ``b`` between the components of ``rows``, enough to join all that are linked."""
+    sets = [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
+    nodes, sizes = rows["node"].to_numpy(), np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[value] > 1
+    owner, value = owner[shared], (np.cumsum(times > 1) - 1)[value[shared]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    both, width = np.zeros((len(sets), len(sets)), np.float32), 2048
+    for first in range(0, int((times > 1).sum()), width):
+        low, high = np.searchsorted(value, [first, first + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[low:high], value[low:high] - first] = 1
+        both += held @ held.T
+    _, component = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    out = []
+    for i, common in enumerate(both):
+        near = np.flatnonzero(100.0 * common >= percent * (sizes[i] + sizes - common.astype(np.float64)))
+        near = near[component[near] != component[i]]
+        if len(near):
+            others, at = np.unique(component[near], return_index=True)
+            out += [(nodes[i], nodes[j]) for j in near[at]]
+            component[np.isin(component, others)] = component[i]
+    return pd.DataFrame(out, columns=["a", "b"], dtype=np.int64)
+
+
+def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of ``rest``: ``signature``, ``node``, ``component``."""
+
+    @F.pandas_udf("array<int>")
+    def values(shingles: pd.Series) -> pd.Series:
+        return shingles.map(lambda s: np.frombuffer(s, np.int32))
+
+    members = materialize(rest.select("node", "component").distinct().join(sets, "node"))
+    # A set can only link if others hold most of it.
+    own = members.select("node", F.explode(values("shingles")).alias("value")).groupBy("value").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    size = F.octet_length("shingles") / 4
+    members = materialize(members.join(own, "node", "left").where(
+        100 * (size - F.coalesce("own", F.lit(0))) >= percent * size).drop("own"))
+
+    near = rest.join(members.select("node"), "node", "left_semi")
+    firsts = near.groupBy("signature").agg(F.min("node").alias("a"))
+    groups = components(near.join(firsts, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct())
+    members = members.join(groups.select("node", F.col("component").alias("group")), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.octet_length("shingles")) / BLOCK_BYTES))
+    members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+    block = F.pmod("node", "blocks")
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != block) | (F.col("blocks") == 1)))
+    members = members.select("group", "node", "component", "shingles", block.alias("block"), other.alias("other"))
+    return members.groupBy("group", F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
+        lambda _, rows: joining_links(rows, percent), "a bigint, b bigint")
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Per row its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -157,11 +217,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     rest = materialize(named.join(split.where("x.component != y.component"), "signature"))
     small = rest.where(F.col("n") <= SMALL_BUCKET)
     other = small.select("signature", F.struct("component", "node").alias("other"))
-    across = small.join(other, "signature").select("node", "component", "other").union(
-        rest.where(F.col("n") > SMALL_BUCKET).select("node", "component", F.explode(F.array("x", "y")).alias("other")))
-    across = across.where("component != other.component").select(
+    across = small.join(other, "signature").where("component != other.component").select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
     more = materialize(verify(across.join(pairs, ["a", "b"], "left_anti"), sets, percent))
+    large = rest.where(F.col("n") > SMALL_BUCKET).select("signature", "node", "component")
+    if not large.isEmpty():
+        more = materialize(more.union(links_in_large_buckets(large, sets, percent)))
     if not more.isEmpty():
         found = components(links.union(more))
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from labprep.llm import shingle_join
 from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
@@ -87,6 +88,23 @@ def test_components_match_brute_force(spark):
     assert found == dict(enumerate(group))
 
 
+def test_copies_that_link_only_through_their_original(spark):
+    rng, original = random.Random(11), [f"word{i}" for i in range(500)]
+    texts = [" ".join(original)]
+    for copy in range(400):
+        words = list(original)
+        for place in rng.sample(range(5, 495), 9):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["component_id"] for r in link_documents(docs).collect()} == {0}
+
+
+def test_blocks_join_all_linked_components(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_NODES", 30)
+    test_copies_that_link_only_through_their_original(spark)
+
+
 def test_token_counts_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
