@@ -3,8 +3,9 @@
 Texts become templates: numbers (with a unit after them) and names inside sentences are typed
 placeholders, letter case and punctuation are gone. Windows of template words are joined by hash
 with those of the benchmark. Where a text holds most windows of an item, the words behind the
-placeholders are compared: in a re-parameterised question every value of the item stands for one
-value throughout, while mere look-alikes mix them.
+placeholders inside those windows are compared: in a re-parameterised question every value of the
+item stands for one value throughout, while mere look-alikes mix them. Words may be missing or
+added between windows, so each window is compared at its own place in the text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labprep.session import materialize
@@ -76,19 +77,28 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 8, s
     blocks = max(1, math.ceil(windows.count() / BLOCK_WINDOWS))
     hits = reduce(DataFrame.union, [
         runs.join(F.broadcast(windows.where(F.pmod("window", F.lit(blocks)) == b)), "window") for b in range(blocks)])
-    aligned = hits.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("start")).agg(F.count_distinct("at").alias("found"))
-    best = aligned.groupBy("doc", "item").agg(F.max(F.struct("found", "start")).alias("best")).join(sizes, "item")
-    best = best.select("doc", "item", (F.col("best.found") / F.col("windows")).alias("share"), "best.start")
-    best = materialize(best.where(F.col("share") >= share))
-
-    words = F.split(marked_text(F.col("text")), " ")
-    there = best.join(texts, "doc").join(items, "item").select(
-        "doc", "item", "share", F.split(marked_text(F.col("item_text")), " ").alias("asked"), "start", words.alias("words"))
-    pairs = F.arrays_zip(F.col("asked").alias("asked"), F.expr("slice(words, greatest(start, 0) + 1, size(asked))").alias("given"))
-    slots = F.filter(pairs, lambda p: p["asked"].rlike("^[0-9@]") & p["given"].isNotNull())
-    there = there.select("doc", "item", "share", slots.alias("slots"))
-    asked = F.array_distinct(F.transform("slots", lambda p: p["asked"]))
-    consistent = F.size(F.array_distinct("slots")) == F.size(asked)
-    reworded = F.exists("slots", lambda p: p["asked"] != p["given"])
-    return there.where(consistent).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "share",
-                                          reworded.alias("reworded")).distinct()
+    aligned = hits.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("found"))
+    # Windows of one passage start the item at about the same place, whatever was added or left out between them.
+    passage = Window.partitionBy("doc", "item").orderBy("start").rangeBetween(-size, size)
+    parts = aligned.select("doc", "item", "start", F.collect_list(F.struct("start", "found")).over(passage).alias("parts")).join(sizes, "item")
+    parts = parts.withColumn("share", F.size(F.array_distinct(F.flatten("parts.found"))) / F.col("windows"))
+    parts = materialize(parts.where(F.col("share") >= share).drop("windows"))
+
+    nearest = F.array_sort(F.transform("parts", lambda p: F.struct(
+        F.abs(p["start"] - F.col("start")).alias("shift"), p["start"].alias("start"), p["found"].alias("found"))))
+    asked = F.filter(F.transform(F.split(marked_text(F.col("item_text")), " "), lambda word, at: F.struct(
+        word.alias("asked"), at.alias("at"))), lambda slot: slot["asked"].rlike("^[0-9@]"))
+
+    def given(slot: Column, words: Column, parts: Column) -> Column:
+        """The text's word at a slot, by the nearest part with a window around it; null without one."""
+        around = F.filter(parts, lambda p: F.exists(p["found"], lambda at: slot["at"].between(at, at + size - 1)))
+        return F.get(words, F.get(around, F.lit(0))["start"] + slot["at"])
+
+    slots = bind(F.split(marked_text(F.col("text")), " "), lambda words: bind(nearest, lambda parts: F.transform(
+        asked, lambda slot: F.struct(slot["asked"].alias("asked"), given(slot, words, parts).alias("given")))))
+    there = parts.join(texts, "doc").join(items, "item").select(
+        "doc", "item", "share", F.filter(slots, lambda p: p["given"].isNotNull()).alias("slots"))
+    consistent = F.size(F.array_distinct("slots")) == F.size(F.array_distinct("slots.asked"))
+    verbatim = ~F.exists("slots", lambda p: p["asked"] != p["given"])
+    best = there.where(consistent).groupBy("doc", "item").agg(F.max(F.struct("share", verbatim.alias("verbatim"))).alias("best"))
+    return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", (~F.col("best.verbatim")).alias("reworded"))

@@ -132,6 +132,18 @@ def test_reworded_benchmark_item_is_found_and_mixed_values_are_not(spark):
     assert {(r["doc_id"], r["reworded"]) for r in found.collect()} == {(1, True), (4, False)}
 
 
+def test_partly_quoted_benchmark_item_is_found(spark):
+    item = ("A baker sells 12 loaves before noon and then 30 rolls to people who wait at the door of the shop "
+            "until none are left on the shelf so how many more than 12 loaves did the baker make")
+    words = item.split()
+    docs = [(1, " ".join(words[:28]) + " 7 9 " + prose(1, 40)), (2, " ".join([*words[:12], "all", *words[12:]])),
+            (3, " ".join(words[:12] + words[13:])), (4, " ".join(words[6:])), (5, item.replace("12", "15", 1)),
+            (6, f"{item} {prose(2, 9)} {item.replace('12', '15', 1)}"), (7, " ".join(words[:14]) + " " + prose(3, 40))]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id int, text string"),
+                                 spark.createDataFrame([(9, item)], "item_id int, text string"))
+    assert sorted((r["doc_id"], r["reworded"]) for r in found.collect()) == [(1, False), (2, False), (3, False), (4, False), (6, False)]
+
+
 def test_email_rule_matches_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(5)
