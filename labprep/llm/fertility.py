@@ -1,13 +1,14 @@
 """Quality rules on how well public vocabularies fit a text.
 
 Clean prose splits into few, varied tokens. Symbol spam, encoded data and broken encodings need
-many tokens per character, fall back to single bytes, or repeat the same few tokens. Each measure
-has a band per script, since vocabularies cover scripts unevenly.
+many tokens per character, fall back to single bytes, repeat the same few tokens, or use up tokens
+on symbols. Each measure has a band per script, since vocabularies cover scripts unevenly.
 """
 
 from __future__ import annotations
 
 import base64
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from labprep.llm.text import WordTable, free_name, tokenizer_file
 
 SYMBOLS = b"#*$%&|<>"
+PUNCTUATION = ".,;:!?'\"()-"  # ordinary in prose; other ASCII marks count as symbols
 WINDOW = 8  # words of a passage that counts as repeated
 
 #: First and last code point of the letters that decide a text's script; the rest is "other".
@@ -37,30 +39,33 @@ SCRIPTS = {
 
 @dataclass(frozen=True)
 class Band:
-    """What a text may measure. Characters per token is the mean over both vocabularies."""
+    """What a text may measure, with a floor of characters per token for each vocabulary."""
 
-    min_chars_per_token: float
+    min_chars_per_piece: float
+    min_chars_per_byte_token: float
     max_byte_share: float
     min_entropy: float  # bits of the token distribution, relative to the most that many tokens can have
+    max_symbol_share: float = 0.08  # of the tokens; clean prose has up to 0.02, words with symbols between or on them 0.09 and more
 
 
 #: Scripts outside the vocabularies' main languages need more tokens and more single bytes.
 BANDS = {
-    "latin": Band(1.5, 0.10, 0.60),
-    "greek": Band(0.7, 0.30, 0.50),
-    "cyrillic": Band(0.9, 0.30, 0.50),
-    "hebrew": Band(0.5, 0.50, 0.45),
-    "arabic": Band(0.5, 0.50, 0.45),
-    "indic": Band(0.2, 1.00, 0.40),
-    "cjk": Band(0.3, 1.00, 0.45),
-    "other": Band(0.2, 1.00, 0.40),
+    "latin": Band(1.5, 1.5, 0.10, 0.63),
+    "greek": Band(0.6, 0.5, 0.30, 0.50),
+    "cyrillic": Band(0.9, 0.5, 0.30, 0.50),
+    "hebrew": Band(0.5, 0.5, 0.50, 0.45),
+    "arabic": Band(0.5, 0.5, 0.50, 0.45),
+    "indic": Band(0.2, 0.2, 1.00, 0.40),
+    "cjk": Band(0.3, 0.3, 1.00, 0.45),
+    "other": Band(0.2, 0.2, 1.00, 0.40),
 }
 
 #: The word pattern of the byte-level vocabulary.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-            "script string, chars_per_token double, byte_share double, entropy double")
+            "script string, chars_per_token double, byte_share double, entropy double, "
+            "chars_per_piece double, chars_per_byte_token double, symbol_share double")
 
 
 class FertilityMeter:
@@ -74,6 +79,7 @@ class FertilityMeter:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, byte_ranks.splitlines())}
         self.byte_level = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.is_byte = np.array([self.pieces.is_byte(i) for i in range(len(self.pieces))])
+        self.is_symbol = np.array([is_symbol(self.pieces.id_to_piece(i).replace("\u2581", " ")) for i in range(len(self.pieces))]) & ~self.is_byte
         self.words = WordTable(self.measure)
         self.tokens = np.zeros(1 << 16, np.int32)  # of the piece vocabulary, word after word
         self.used = 0
@@ -102,7 +108,7 @@ class FertilityMeter:
         chars = len(text) - sum(map(text.count, " \t\n\v\f\r"))
         base = (len(words), chars, sum(raw.count(s) for s in SYMBOLS), sum(lines.values()) - len(lines))
         if not words:
-            return *base, 0, "other", 0.0, 0.0, 0.0
+            return *base, 0, "other", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0
         numbers = self.words.numbers(words)
         unique, times = np.unique(numbers, return_counts=True)
         starts, counts, level, script, _ = self.words.rows[unique].T
@@ -112,8 +118,16 @@ class FertilityMeter:
         total = tokens.sum()
         seen = tokens[tokens > 0] / total
         entropy = -(seen * np.log2(seen)).sum() / max(1.0, np.log2(min(total, 1024)))
+        per_piece, per_byte_token = float(chars / total), float(chars / (times * level).sum())
         return (*base, repeated_words(self.words.rows[numbers, 4]), [*SCRIPTS, "other"][int(scripts[:-1].argmax()) if scripts[:-1].any() else -1],
-                float(chars * (1 / total + 1 / (times * level).sum()) / 2), float(tokens[self.is_byte].sum() / total), float(entropy))
+                (per_piece + per_byte_token) / 2, float(tokens[self.is_byte].sum() / total), float(entropy),
+                per_piece, per_byte_token, float(tokens[self.is_symbol].sum() / total))
+
+
+def is_symbol(piece: str) -> bool:
+    """Whether a piece has symbols and no letter or digit; punctuation of any script is no symbol."""
+    return not any(c.isalnum() for c in piece) and any(
+        c not in PUNCTUATION if "!" <= c <= "~" else unicodedata.category(c)[0] == "S" for c in piece)
 
 
 def script_of(word: str) -> int:
@@ -177,7 +191,8 @@ def apply_quality_rules(docs: DataFrame, bands: dict[str, Band] = BANDS, min_wor
     outside = F.lit(False)
     for script, band in bands.items():
         outside |= (F.col("script") == script) & (
-            (F.col("chars_per_token") < band.min_chars_per_token) | (F.col("byte_share") > band.max_byte_share)
-            | (F.col("entropy") < band.min_entropy))
+            (F.col("chars_per_piece") < band.min_chars_per_piece) | (F.col("chars_per_byte_token") < band.min_chars_per_byte_token)
+            | (F.col("byte_share") > band.max_byte_share) | (F.col("entropy") < band.min_entropy)
+            | (F.col("symbol_share") > band.max_symbol_share))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~outside))

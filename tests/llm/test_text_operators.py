@@ -105,6 +105,27 @@ def test_blocks_join_all_linked_components(spark, monkeypatch):
     test_copies_that_link_only_through_their_original(spark)
 
 
+def test_rules_reject_symbols_between_and_on_words(spark):
+    clean = [
+        "The old house at the edge of the village stood by the river, and every morning the fishermen came to drink tea and tell its owner what they had seen on the water at night.",
+        "Το παλιό σπίτι στην άκρη του χωριού είχε έναν μεγάλο κήπο με ελιές και λεμονιές, όπου τα παιδιά έπαιζαν κάθε απόγευμα μέχρι να δύσει ο ήλιος πίσω από τα βουνά.",
+        "Старый дом на краю деревни стоял у самой реки, и каждое утро рыбаки приходили к нему, чтобы выпить чаю и рассказать хозяину о том, что они видели ночью на воде.",
+        "गाँव के किनारे पर पुराना घर नदी के पास था, और हर सुबह मछुआरे वहाँ चाय पीने और घर के मालिक को रात की बातें बताने आते थे।",
+        "村 の はずれ に ある 古い 家 は 川 の そば に 建って いて、 毎朝 漁師 たち が お茶 を 飲み に 来て、 夜 の 水 の 上 で 見た こと を 話した。",
+    ]
+    # Deliberately spoiled copies, made up for this test.
+    spoiled = [" ".join(w + mark for w in clean[0].split()) for mark in ("$$$", "%%%", "***", " |")]
+    rows = apply_quality_rules(spark.createDataFrame(list(enumerate(clean + spoiled)), "doc_id int, text string")).collect()
+    assert {r["doc_id"] for r in rows if r["kept"]} == set(range(len(clean)))
+
+
+def test_rules_agree_with_labels(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    rows = apply_quality_rules(docs).where("not base_failed").join(labels.where("quality is not null"), "doc_id").collect()
+    assert np.mean([not r["kept"] for r in rows if r["quality"] == 0]) > 0.95
+    assert np.mean([r["kept"] for r in rows if r["quality"] == 1]) > 0.99
+
+
 def test_token_counts_match_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
