@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labprep.llm.angular_negatives import mine_negatives
 from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
@@ -14,10 +15,17 @@ from labprep.llm.sequence_packing import pack_documents
 from labprep.llm.shingle_join import link_documents
 from labprep.llm.template_decontamination import find_benchmark_items
 from labprep.llm.text import in_fold, labelled_texts, read_table
+from labprep.llm.token_alignment import count_links
 from labprep.llm.token_counts import count_tokens
+from labprep.llm.url_rules import judge_urls
 from labprep.llm.weak_toxicity import fit_toxicity, score_toxicity
 from labprep.session import materialize
 
+#: Host, path and verdict of the rules for crawled pages: English pages of one site are blocked except on
+#: its main host, as are Spanish and French pages below ``net``.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 4,096-token context."""
@@ -87,3 +95,24 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, fit_tagger(docs))
     return found.select("doc_id", *digest(F.col("findings"), list(KINDS)))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector.
+
+    Every seventh label is first moved on by one, so that the labels don't follow the vectors exactly.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors.withColumn("label", moved), F.col("id") % 100 == 0)
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    return count_links(read_table(spark, data_dir, "documents"))
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every crawled page."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
