@@ -84,7 +84,7 @@ class Aligner:
     words, which only costs time.
     """
 
-    def __init__(self, byte_model: bytes, piece_model: bytes, limit: int = 500_000):
+    def __init__(self, byte_model: bytes, piece_model: bytes, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
