@@ -27,7 +27,7 @@ def quarantine_bad_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = images.where(name_is_parseable("path")).select("path", im.image_shape(F.col("content")).alias("s"))
     bad_images = shapes.where(F.col("s.reason").isNotNull()).select(
         F.lit("micrographs").alias("table"), "path", F.lit("bad_image").alias("reason"))
-    scans = read_scans(read_table(spark, data_dir, "diffraction_files"))
+    scans = read_scans(read_table(spark, data_dir, "diffraction_files").where(not_hidden("path")))
     bad_scans = scans.where(F.col("reason").isNotNull()).select(
         F.lit("diffraction_files").alias("table"), "path", "reason")
     _, bad_json = mf.scan_manifests(read_table(spark, data_dir, "manifest_files"))

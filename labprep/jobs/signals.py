@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labprep.operators import signals as S
 from labprep.plans import signals as plan
-from labprep.session import materialize, run_dir
+from labprep.session import materialize, run_dir, write_report
 from labprep.sources import scans as sc
 from labprep.sources.files import read_table
 
@@ -24,9 +24,15 @@ def _ok(spark, data_dir) -> DataFrame:
     return _scans(spark, data_dir).where(F.col("reason").isNull())
 
 
+def _points(files: DataFrame, job: str) -> DataFrame:
+    """Points of every usable file; the others go to the job's ``rejects`` report with a reason."""
+    scans = materialize(sc.read_scans(files))
+    write_report(scans.where(F.col("reason").isNotNull()).select("path", "reason", "detail"), job, "rejects")
+    return sc.explode_points(scans.where(F.col("reason").isNull()))
+
+
 def _archives(spark, data_dir) -> DataFrame:
-    files = diffraction_files(spark, data_dir)
-    return files.where(sc.not_hidden("path") & (sc.suffix("path") == "brml"))
+    return diffraction_files(spark, data_dir).where(sc.reader("path") == "archive")
 
 
 def scan_xml_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +43,15 @@ def scan_xml_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    arch = sc.with_archive_points(_archives(spark, data_dir))
-    return sc.explode_points(arch.where(F.col("reason").isNull()))
+    return _points(_archives(spark, data_dir), "scan_archive_points")
 
 
 def scan_text_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = diffraction_files(spark, data_dir)
-    texts = files.where(sc.not_hidden("path") & sc.suffix("path").isin(*sc.TEXT_SUFFIXES))
-    parsed = sc.with_text_points(texts)
-    return sc.explode_points(parsed.where(F.col("reason").isNull()))
+    return _points(diffraction_files(spark, data_dir).where(sc.reader("path") == "text"), "scan_text_points")
 
 
 def scan_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.explode_points(_ok(spark, data_dir))
+    return _points(diffraction_files(spark, data_dir), "scan_signals")
 
 
 def subtract_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +99,12 @@ def scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NUMBER_RE = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-# Points of every listed .txt / .csv scan: UTF-8 or Latin-1 text, trimmed non-blank lines, the
+# Points of every .txt / .csv scan: UTF-8 or Latin-1 text, trimmed non-blank lines, the
 # dialect from the first line, data from the dialect's first data line.
 SCAN_TEXT_POINTS_SQL = """
-WITH files AS (SELECT path, content, regexp_extract(path, '[^/]*$') AS base FROM diffraction_files),
-texts AS (
-    SELECT path, content FROM files
-    WHERE NOT starts_with(base, '_') AND NOT starts_with(base, '.')
-      AND (ends_with(base, '.txt') OR ends_with(base, '.csv')) AND octet_length(content) > 0),
+WITH texts AS (
+    SELECT path, content FROM diffraction_files
+    WHERE (ends_with(path, '.txt') OR ends_with(path, '.csv')) AND octet_length(content) > 0),
 utf AS (SELECT path, content, try(decode(content)) AS u FROM texts),
 spaced AS (
     SELECT path, regexp_replace(hex(content), '(..)', ' \\1 ', 'g') AS sp FROM utf WHERE u IS NULL),

@@ -10,6 +10,8 @@ Stored layout below ``root``:
 
 * ``signals/``  ``hash16, route, xrd_file, grid_start, grid_stop, grid_points, intensity``;
   appended by each run for keys not yet stored (restarts skip finished work)
+* ``scans/``    ``hash16, reader, reason``: whether the reader of a name's suffix takes a content; a
+  pair is accepted only if its own scan file is
 * ``images/``   one row per paired image: ``sem_file, image_reason, channels`` and its ``crops``
   (``patch_index, top, left, height, width, pixels``)
 * ``index/``    one row per pair and crop, partitioned by ``fold``, with ``row_index``
@@ -178,24 +180,32 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     stored = _read_or_none(spark, f"{root}/signals")
     existing = (stored.select("hash16", "route").distinct() if stored is not None
                 else spark.createDataFrame([], "hash16 string, route string"))
+    known = _read_or_none(spark, f"{root}/scans")
+    if known is None:
+        known = spark.createDataFrame([], "hash16 string, reader string, reason string")
     # Equal bytes are tried once per reader, since one name's suffix may be refused and another's not.
-    named = pairs.select("xrd_file", "route").distinct().join(hashes, "xrd_file")
-    named = without_stored(named, existing).withColumn("reader", reader("xrd_file"))
-    tries = materialize(named.groupBy("hash16", "reader").agg(F.min("xrd_file").alias("tried")))
+    named = materialize(pairs.select("xrd_file", "route").distinct().join(hashes, "xrd_file")
+                        .withColumn("reader", reader("xrd_file")))
+    unjudged = named.join(known, ["hash16", "reader"], "left_anti")
+    unstored = without_stored(named, existing).join(known.where(F.col("reason").isNotNull()), ["hash16", "reader"], "left_anti")
+    tries = materialize(unjudged.unionByName(unstored).groupBy("hash16", "reader").agg(F.min("xrd_file").alias("tried")))
     todo_files = join_wanted(scan_files.select("path", "length", "modificationTime", "content"),
                              tries.select(scan_path("tried", folder).alias("path")), "path")
     processed = materialize(tries.join(sig.signal_rows(todo_files), scan_path("tried", folder) == F.col("path"))
                             .select("hash16", "reader", "intensity", "reason").dropDuplicates(["hash16", "reader"]))
     done = processed.where(F.col("reason").isNull()).select("hash16", "reader", "intensity")
-    accepted = named.join(done.select("hash16", "reader"), ["hash16", "reader"])
+    accepted = without_stored(named, existing).join(done.select("hash16", "reader"), ["hash16", "reader"])
     todo = first_by_key(accepted, ["hash16", "route"], "xrd_file")
     new_signals = (todo.join(done, ["hash16", "reader"])
                    .select("hash16", "route", "xrd_file", F.lit(GRID_START).alias("grid_start"),
                            F.lit(GRID_STOP).alias("grid_stop"), F.lit(GRID_POINTS).alias("grid_points"),
                            "intensity"))
     new_signals.write.mode("append").parquet(f"{root}/signals")
-    scan_rejects = processed.where(F.col("reason").isNotNull()).select(
-        "hash16", "reader", F.col("reason").alias("scan_reason"))
+    # Written after the signals, so a build that stops in between judges these scans again.
+    (processed.select("hash16", "reader", "reason").join(known, ["hash16", "reader"], "left_anti")
+     .write.mode("append").parquet(f"{root}/scans"))
+    judged = spark.read.parquet(f"{root}/scans").dropDuplicates(["hash16", "reader"]).select(
+        "hash16", "reader", F.col("reason").alias("scan_reason"), F.lit(True).alias("judged"))
 
     # Images: each distinct paired image decoded and cropped once, stored with its status.
     (_image_crops(pairs, image_files, seed, crop_size, crops)
@@ -204,17 +214,14 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
      .write.mode("overwrite").parquet(f"{root}/images"))
     image_status = spark.read.parquet(f"{root}/images").select("sem_file", "image_reason", "channels")
 
-    signals_table = spark.read.parquet(f"{root}/signals").select(
-        F.col("hash16").alias("__stored"), F.col("route").alias("__route")).distinct()
-    has_signal = (F.col("hash16") == F.col("__stored")) & F.col("route").eqNullSafe(F.col("__route"))
     # Narrow per-scan and per-image tables, broadcast when small: a scan named by a large share
     # of the pairs would otherwise make one shuffle partition hold all of its pairs.
     checked = (folded.join(maybe_broadcast(hashes), "xrd_file", "left").withColumn("reader", reader("xrd_file"))
-               .join(maybe_broadcast(signals_table), has_signal, "left")
-               .join(maybe_broadcast(scan_rejects), ["hash16", "reader"], "left")
+               .join(maybe_broadcast(judged), ["hash16", "reader"], "left")
                .join(maybe_broadcast(image_status), "sem_file", "left"))
     reason = (F.when(F.col("hash16").isNull(), F.lit("missing_scan"))
-              .when(F.col("__stored").isNull(), F.concat(F.lit("bad_scan: "), F.coalesce("scan_reason", F.lit("?"))))
+              .when(F.col("judged").isNull() | F.col("scan_reason").isNotNull(),
+                    F.concat(F.lit("bad_scan: "), F.coalesce("scan_reason", F.lit("unread"))))
               .when(F.col("image_reason").isNull() & F.col("channels").isNull(), F.lit("missing_image"))
               .when(F.col("image_reason").isNotNull(), F.concat(F.lit("bad_image: "), F.col("image_reason"))))
     checked = checked.withColumn("reason", reason)

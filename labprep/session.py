@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = "local[*]", app: str = "labprep",
@@ -80,3 +82,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_report(report: DataFrame, job: str, name: str) -> None:
+    """Keep a side result of a job, such as its rejects, below the shared folder: one folder per run."""
+    report.write.parquet(f"{shared_dir(report.sparkSession)}/reports/{job}/{name}/run={time.time_ns()}")
+
+
+def read_report(spark: SparkSession, job: str, name: str) -> DataFrame:
+    """The report that the latest run of ``job`` stored under ``name``."""
+    runs = spark.read.parquet(f"{shared_dir(spark)}/reports/{job}/{name}")
+    latest = [f.rsplit("run=", 1)[1].split("/")[0] for f in runs.inputFiles()]
+    return runs.where(F.col("run") == int(max(latest))).drop("run")

@@ -5,9 +5,9 @@ so each file's points stay in one row (``points array<struct<pos, x, y>>``). Eve
 signal step then runs as array expressions inside that row: no shuffle is needed to gather
 a scan's points, and the whole preprocessing is one map-only stage.
 
-Text files (five dialects told apart by the first line) are parsed with native expressions.
-``.brml`` archives are zip files; only opening the zip needs Python, in an Arrow UDF that
-returns the ``Datum`` texts of the member ``Experiment0/RawData0.xml``.
+Text files come in five dialects told apart by the first line; ``.brml`` archives are zip files whose
+member ``Experiment0/RawData0.xml`` holds the points. One Arrow-batched function reads all of them, so
+a folder of mixed formats is scanned once.
 """
 
 from __future__ import annotations
@@ -39,19 +39,19 @@ def suffix(path: Column | str) -> Column:
 
 
 def not_hidden(path: str = "path") -> Column:
-    """Base name does not start with ``_`` or ``.`` (such entries are never listed)."""
+    """Base name does not start with ``_`` or ``.`` (a folder listing leaves such entries out)."""
     name = base_name(path)
     return ~name.startswith("_") & ~name.startswith(".")
 
 
 def reader(path: Column | str) -> Column:
-    """Which reader takes a file: ``text``, ``archive``, ``none``, or ``hidden`` when it is not listed.
+    """Which reader takes a file: ``text``, ``archive`` or ``none``.
 
     Files with equal bytes and the same reader have equal results.
     """
-    ending, name = suffix(path), base_name(path)
-    return (F.when(name.startswith("_") | name.startswith("."), "hidden").when(ending.isin(*TEXT_SUFFIXES), "text")
-            .when(ending.isin(*ARCHIVE_SUFFIXES), "archive").otherwise("none"))
+    ending = suffix(path)
+    return (F.when(ending.isin(*TEXT_SUFFIXES), "text").when(ending.isin(*ARCHIVE_SUFFIXES), "archive")
+            .otherwise("none"))
 
 
 def _strip(c: Column) -> Column:
@@ -89,8 +89,8 @@ SECTION_MARKERS = {"raw4": "[Data]", "conditions": "[Scan points]"}
 CARD_HEADER_LINE = 16
 CARD_COLUMNS = ("2-Theta", "I(f)")
 
-TEXT_STRUCT = T.StructType([
-    T.StructField("dialect", T.StringType()), T.StructField("reason", T.StringType()),
+SCAN_STRUCT = T.StructType([
+    T.StructField("reason", T.StringType()),
     T.StructField("detail", T.StringType()),
     T.StructField("points", T.ArrayType(T.StructType([
         T.StructField("pos", T.IntegerType()), T.StructField("x", T.DoubleType()),
@@ -110,14 +110,14 @@ def _field(fields: list[str], i: int) -> str | None:
 
 
 def parse_text_scan(blob: bytes | None) -> dict:
-    """Dialect, rejection reason and ``(pos, x, y)`` points of one text scan file.
+    """Rejection reason and ``(pos, x, y)`` points of one text scan file.
 
     Lines are trimmed and blank lines dropped (LF, CRLF or CR). The first line picks the
     dialect; data starts one line after the line following the section marker, at line 2
     for tab and two-column files, and at line 18 for cards whose line 17 names the columns.
     """
     if not blob:
-        return {"dialect": None, "reason": "empty", "detail": "no bytes", "points": None}
+        return {"reason": "empty", "detail": "no bytes", "points": None}
     try:
         text = bytes(blob).decode("utf-8")
     except UnicodeDecodeError:
@@ -126,12 +126,12 @@ def parse_text_scan(blob: bytes | None) -> dict:
     first = lines[0] if lines else ""
     dialect = next((name for marker, name in DIALECT_MARKERS if marker in first), None)
     if dialect is None:
-        return {"dialect": None, "reason": "bad_dialect", "detail": "unknown first line", "points": None}
+        return {"reason": "bad_dialect", "detail": "unknown first line", "points": None}
     xi, yi, sep = 0, 1, None
     if dialect in SECTION_MARKERS:
         marker = SECTION_MARKERS[dialect]
         if marker not in lines:
-            return {"dialect": dialect, "reason": "bad_dialect", "detail": f"missing {marker}", "points": None}
+            return {"reason": "bad_dialect", "detail": f"missing {marker}", "points": None}
         start, sep = lines.index(marker) + 2, ","
     elif dialect == "tabbed":
         start, sep = 1, "\t"
@@ -140,38 +140,13 @@ def parse_text_scan(blob: bytes | None) -> dict:
     else:
         header = _WHITESPACE.split(lines[CARD_HEADER_LINE]) if len(lines) > CARD_HEADER_LINE else []
         if CARD_COLUMNS[0] not in header or CARD_COLUMNS[1] not in header:
-            return {"dialect": dialect, "reason": "bad_dialect", "detail": "missing card columns", "points": None}
+            return {"reason": "bad_dialect", "detail": "missing card columns", "points": None}
         start, xi, yi = CARD_HEADER_LINE + 1, header.index(CARD_COLUMNS[0]), header.index(CARD_COLUMNS[1])
     points = []
     for pos, line in enumerate(lines[start:]):
         fields = line.split(sep) if sep else _WHITESPACE.split(line)
         points.append({"pos": pos, "x": _number(_field(fields, xi)), "y": _number(_field(fields, yi))})
-    return {"dialect": dialect, "reason": None, "detail": None, "points": points}
-
-
-@F.arrow_udf(TEXT_STRUCT)
-def _text_scan(content: pa.Array) -> pa.Array:
-    return pa.array([parse_text_scan(b) for b in content.to_pylist()], type=_TEXT_ARROW)
-
-
-_TEXT_ARROW = pa.struct([("dialect", pa.string()), ("reason", pa.string()), ("detail", pa.string()),
-                         ("points", pa.list_(pa.struct([("pos", pa.int32()), ("x", pa.float64()),
-                                                        ("y", pa.float64())])))])
-text_scan = _text_scan.asNondeterministic()
-
-
-def with_text_points(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``dialect``, ``points``, ``reason`` and ``detail`` for text scan files.
-
-    Parsing runs once per file in an Arrow-batched function on the executors (one file's
-    lines never leave its row); ``reason`` is NULL for parsed files.
-    """
-    staged = df.withColumn("__text", text_scan(F.col(content)))
-    return (staged.withColumn("dialect", F.col("__text.dialect"))
-            .withColumn("points", F.col("__text.points"))
-            .withColumn("reason", F.col("__text.reason"))
-            .withColumn("detail", F.col("__text.detail"))
-            .drop("__text"))
+    return {"reason": None, "detail": None, "points": points}
 
 
 def datum_points(datum_texts: Column) -> Column:
@@ -188,76 +163,66 @@ def xml_points(xml: Column | str) -> Column:
     return datum_points(texts)
 
 
-def _datum_texts(blob: bytes | None) -> list[str] | None:
-    if blob is None:
-        return None
+def _member(blob: bytes | None) -> tuple[bytes, ET.Element] | None:
+    """The archive's XML member, read in memory, and its root; None for a bad archive."""
     try:
-        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+        with zipfile.ZipFile(io.BytesIO(blob or b"")) as zf:
             xml = zf.read(ARCHIVE_MEMBER)
-        root = ET.fromstring(xml)
+        return xml, ET.fromstring(xml)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError, RuntimeError):
         return None
-    return [(d.text or "") for d in root.findall("DataRoutes/DataRoute/Datum")]
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def _archive_datum_texts(content: pa.Array) -> pa.Array:
-    """``Datum`` texts of the archive member ``Experiment0/RawData0.xml``; NULL for a bad archive.
+@F.arrow_udf(T.StringType())
+def archive_member_text(content: pa.Array) -> pa.Array:
+    """Text of the well-formed XML member ``Experiment0/RawData0.xml``; NULL for a bad archive."""
+    members = [_member(b) for b in content.to_pylist()]
+    return pa.array([m and m[0].decode("utf-8", errors="replace") for m in members], type=pa.string())
 
-    The member is read in memory; other members are ignored.
-    """
-    return pa.array([_datum_texts(b) for b in content.to_pylist()], type=pa.list_(pa.string()))
 
+def parse_archive(blob: bytes | None) -> dict:
+    """Rejection reason and points of one ``.brml`` archive: the third and fifth field of every ``Datum``."""
+    if not blob:
+        return {"reason": "empty", "detail": "no bytes", "points": None}
+    member = _member(blob)
+    if member is None:
+        return {"reason": "bad_archive", "detail": "not a zip archive holding " + ARCHIVE_MEMBER, "points": None}
+    lines = [(d.text or "").split(",") for d in member[1].findall("DataRoutes/DataRoute/Datum")]
+    points = [{"pos": i, "x": _number(_field(f, 2)), "y": _number(_field(f, 4))} for i, f in enumerate(lines)]
+    return {"reason": None, "detail": None, "points": points}
 
-# Evaluated once per row: its result is never copied into later filters.
-archive_datum_texts = _archive_datum_texts.asNondeterministic()
 
+def parse_scan(path: str, blob: bytes | None) -> dict:
+    """``reason``, ``detail`` and ``points`` of one scan file, read by the suffix of its name."""
+    name = path.rsplit("/", 1)[-1]
+    ending = name.rsplit(".", 1)[1] if "." in name else ""
+    if ending in ARCHIVE_SUFFIXES:
+        return parse_archive(blob)
+    if ending in TEXT_SUFFIXES:
+        return parse_text_scan(blob)
+    return {"reason": "bad_suffix", "detail": f"suffix {ending}", "points": None}
 
-def _member_text(blob: bytes | None) -> str | None:
-    if blob is None:
-        return None
-    try:
-        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-            xml = zf.read(ARCHIVE_MEMBER)
-        ET.fromstring(xml)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError, RuntimeError):
-        return None
-    return xml.decode("utf-8", errors="replace")
 
+_SCAN_ARROW = pa.struct([("reason", pa.string()), ("detail", pa.string()),
+                         ("points", pa.list_(pa.struct([("pos", pa.int32()), ("x", pa.float64()), ("y", pa.float64())])))])
 
-@F.arrow_udf(T.StringType())
-def archive_member_text(content: pa.Array) -> pa.Array:
-    """Text of the well-formed XML member ``Experiment0/RawData0.xml``; NULL for a bad archive."""
-    return pa.array([_member_text(b) for b in content.to_pylist()], type=pa.string())
+
+@F.arrow_udf(SCAN_STRUCT)
+def _scan(path: pa.Array, content: pa.Array) -> pa.Array:
+    return pa.array([parse_scan(p.as_py(), c.as_py()) for p, c in zip(path, content)], type=_SCAN_ARROW)
 
 
-def with_archive_points(df: DataFrame, content: str = "content") -> DataFrame:
-    """Add ``points`` and ``reason`` for ``.brml`` archives."""
-    staged = df.withColumn("__datum", archive_datum_texts(F.col(content)))
-    return (staged.withColumn("points", datum_points(F.col("__datum")))
-            .withColumn("reason", F.when(F.length(content) == 0, F.lit("empty"))
-                        .when(F.col("__datum").isNull(), F.lit("bad_archive")))
-            .withColumn("detail", F.when(F.col("reason").isNotNull(),
-                                         F.lit("not a zip archive holding " + ARCHIVE_MEMBER)))
-            .withColumn("points", F.when(F.col("reason").isNull(), F.col("points")))
-            .drop("__datum"))
+# Evaluated once per file: its result is never copied into later filters.
+scan = _scan.asNondeterministic()
 
 
 def read_scans(files: DataFrame) -> DataFrame:
-    """``path, points, reason, detail`` for every listed diffraction file of any format.
+    """``path, points, reason, detail`` for every diffraction file of any format, in one scan.
 
     Suffixes are case-sensitive: ``.brml`` archives, ``.txt`` and ``.csv`` text; anything
     else is rejected (``bad_suffix``). ``reason`` is NULL for usable files.
     """
-    listed = files.where(not_hidden("path")).select("path", "content", suffix("path").alias("suffix"))
-    archives = with_archive_points(listed.where(F.col("suffix").isin(*ARCHIVE_SUFFIXES)))
-    texts = with_text_points(listed.where(F.col("suffix").isin(*TEXT_SUFFIXES))).drop("dialect")
-    others = (listed.where(~F.col("suffix").isin(*ARCHIVE_SUFFIXES, *TEXT_SUFFIXES))
-              .withColumn("points", F.lit(None).cast(POINT_TYPE))
-              .withColumn("reason", F.lit("bad_suffix"))
-              .withColumn("detail", F.concat(F.lit("suffix "), F.col("suffix"))))
-    cols = ["path", "points", "reason", "detail"]
-    return archives.select(*cols).unionByName(texts.select(*cols)).unionByName(others.select(*cols))
+    return files.select("path", scan("path", "content").alias("scan")).select("path", "scan.points", "scan.reason", "scan.detail")
 
 
 def explode_points(scans: DataFrame, points: str = "points") -> DataFrame:

@@ -61,7 +61,7 @@ def test_rerun_processes_no_stored_signal_again(spark, sf001, build):
     assert spark.read.parquet(f"{root}/signals").count() == before
 
 
-def _build(spark, records, scans):
+def _build(spark, records, scans, root=None):
     """A paired build over made-up manifest records and scans, with one image of zeros."""
     image = np.zeros((330, 260), np.uint8)
     entries = [(256, 4, 260), (257, 4, 330), (258, 3, 8), (259, 3, 1), (262, 3, 1), (273, 4, 8), (277, 3, 1), (278, 4, 330),
@@ -74,7 +74,7 @@ def _build(spark, records, scans):
     rows = spark.createDataFrame([("m", i, route, "UO2", scan, ["/i.tif"]) for i, (route, scan) in enumerate(records)],
                                  "manifest_path string, record_index int, route string, finalmat string, xrd_file string, "
                                  "sem_files array<string>")
-    root = run_dir(spark, "paired-small")
+    root = root or run_dir(spark, "paired-small")
     return root, lambda: pp.build_paired_dataset(spark, rows, files, images, root)
 
 
@@ -84,8 +84,9 @@ def test_scans_with_equal_bytes_and_no_route(spark):
                          {"a.raw": scan, "b.txt": scan})
     for _ in range(2):  # the second run finds all signals stored
         built = build()
-        assert built.index.count() == 30
-        assert [(r.record_index, r.reason) for r in built.rejects.collect()] == [(3, "bad_scan: bad_suffix")]
+        assert built.index.count() == 20
+        assert sorted((r.record_index, r.reason) for r in built.rejects.collect()) == [(0, "bad_scan: bad_suffix"),
+                                                                                      (3, "bad_scan: bad_suffix")]
         assert spark.read.parquet(f"{root}/signals").count() == 2
 
 
@@ -94,3 +95,13 @@ def test_build_without_usable_pair(spark):
     built = build()
     assert built.index.count() == 0 and built.rejects.count() == 1
     assert pp.read_paired(spark, root).count() == 0
+
+
+def test_new_route_of_a_judged_scan(spark):
+    """A later build stores the signal under a route that an earlier one did not know."""
+    scan = b"Angle Intensity\n10 7\n20 9\n"  # made up for the test
+    root, build = _build(spark, [("UO2SDU", "_c.txt")], {"_c.txt": scan})
+    assert build().index.count() == 10
+    _, again = _build(spark, [("UO2SDU", "_c.txt"), ("UO2MDU", "_c.txt")], {"_c.txt": scan}, root)
+    assert again().index.count() == 20
+    assert sorted(r.route for r in spark.read.parquet(f"{root}/signals").collect()) == ["UO2MDU", "UO2SDU"]

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from labprep.jobs import signals as js
 from labprep.operators import signals as S
 from labprep.plans.signals import preprocess_signals, scan_profile
+from labprep.session import read_report
 from labprep.sources.scans import POINT_TYPE, read_scans, xml_points
 
 FILLER = "".join(f"line {i}\n" for i in range(15))
@@ -43,6 +45,7 @@ def _files(spark):
              ("/x/unknown.txt", b"hello\n1 2\n"),
              ("/x/nomarker.txt", b";RAW4.00\n10,7\n"),
              ("/x/scan.raw", b"Angle\n10 7\n"),
+             ("/x/_hidden.txt", b"Angle\n10 7\n20 9\n"),
              ("/x/empty.txt", b"")]
     return spark.createDataFrame(rows, "path string, content binary")
 
@@ -54,6 +57,7 @@ def test_every_dialect_and_rejects(spark):
         if name in TEXTS or name == "a.brml":
             assert r.reason is None, path
             assert [(p.x, p.y) for p in r.points] == [(10.0, 7.0), (20.0, 9.0)], path
+    assert [(p.x, p.y) for p in scans["/x/_hidden.txt"].points] == [(10.0, 7.0), (20.0, 9.0)]
     assert scans["/x/bad.brml"].reason == "bad_archive"
     assert scans["/x/nomember.brml"].reason == "bad_archive"
     assert scans["/x/unknown.txt"].reason == "bad_dialect"
@@ -107,7 +111,6 @@ def test_preprocessed_area_is_one(spark):
 def test_archive_points_match_the_xpath_reader(spark):
     import os
 
-    from labprep.jobs import signals as js
     from tests.conftest import data_root
 
     sf = os.path.join(data_root(), "sf0.1")
@@ -125,6 +128,17 @@ def test_xml_and_archive_keep_odd_points_in_place(spark):
     assert [tuple(p) for p in read_scans(files).first().points] == want
 
 
+def test_point_jobs_store_their_rejects(spark, tmp_path):
+    files = _files(spark).selectExpr("path", "timestamp'2020-01-01' modificationTime", "length(content) length", "content")
+    files.write.parquet(str(tmp_path / "diffraction_files.parquet"))
+    for job, rejected in ((js.scan_text_points, {"unknown.txt", "nomarker.txt", "empty.txt"}),
+                          (js.scan_archive_points, {"bad.brml", "nomember.brml"}),
+                          (js.scan_signals, {"unknown.txt", "nomarker.txt", "empty.txt", "bad.brml", "nomember.brml", "scan.raw"})):
+        kept = {r.path for r in job(spark, str(tmp_path)).collect()}
+        rejects = {r.path: r.reason for r in read_report(spark, job.__name__, "rejects").collect()}
+        assert {p.rsplit("/", 1)[1] for p in rejects} == rejected and not kept & set(rejects) and all(rejects.values())
+
+
 def test_profile_leaves_out_scans_without_points(spark):
     files = spark.createDataFrame([("/x/none.txt", b"Angle Intensity\n"), ("/x/one.txt", b"Angle Intensity\n10 7\n")],
                                   "path string, content binary")
