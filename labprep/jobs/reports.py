@@ -61,7 +61,7 @@ def patch_names(spark: SparkSession, data_dir: str, size: int = DEFAULT_PATCH_SI
                       im.image_shape(F.col("content")).alias("s")))
     body = F.col("s.height") - F.col("footer_rows")
     tiles = (F.floor(body / size) * F.ceil(F.col("s.width") / size)).cast("int")
-    ok = F.col("s.reason").isNull() & F.col("footer_rows").isNotNull() & (body >= size)
+    ok = F.col("s.reason").isNull() & F.col("footer_rows").isNotNull() & (body >= size) & (F.col("s.width") >= size)
     counted = shaped.where(ok).select("file_name", "hash", "label_str", tiles.alias("n"))
     return counted.select(
         F.lit("patch").alias("kind"), F.col("file_name").alias("source_path"),

@@ -186,7 +186,7 @@ def _patches(blob, footer, crop_type, n, count, seed, key):
         body = px.trim_rows(chw, footer)
         h, w = body.shape[1], body.shape[2]
         if crop_type == "grid":
-            if h < n:
+            if h < n or w < n:
                 raise px.DecodeError(f"too small: {h}x{w} for crop {n}")
             boxes = px.grid_boxes(h, w, n)
         elif crop_type == "random":

@@ -10,6 +10,8 @@ nothing depends on ``rand()``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,19 @@ def split_train_val(pool: DataFrame, id_cols: list[str] | str, val_fraction: flo
             .drop("__total"))
 
 
+def split_keeping(pool: DataFrame, kept: DataFrame, id_col: str, val_fraction: float, seed: int = 0) -> DataFrame:
+    """Like ``split_train_val``, but rows named in ``kept`` (``id_col``, ``split``) stay where they are.
+
+    The others are drawn so that ``val`` has floor(n * f) of all n rows, or as near as the kept ones allow.
+    """
+    known = pool.join(kept.select(id_col, "split"), id_col, "left")
+    counts = known.agg(F.count("*").alias("n"), F.count_if(F.col("split") == "val").alias("val")).first()
+    missing = math.floor(counts.n * float(val_fraction)) - counts.val
+    drawn = with_positions(known.where(F.col("split").isNull()).drop("split"), [id_col], seed)
+    drawn = drawn.withColumn("split", F.when(F.col("pos") < missing, "val").otherwise("train")).drop("pos")
+    return known.where(F.col("split").isNotNull()).unionByName(drawn)
+
+
 def assign_folds(pairs: DataFrame, id_cols: list[str], k: int = 5, seed: int = 0) -> DataFrame:
     """Adds ``pos`` and ``fold`` = pos div ceil(n / k) + 1; late folds may be short or empty."""
     out = with_positions(pairs, id_cols, seed, total_col="__total")

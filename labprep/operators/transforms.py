@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,16 @@ def apply_array_transform(df: DataFrame, column: str, fn: Callable[[np.ndarray],
     """``fn`` applied to each sample of ``column`` (bytes of ``dtype``, or a numeric array)
     as a NumPy array; the result is stored as ``array<float>``."""
     return df.withColumn(out or column, _array_udf(fn, dtype)(F.col(column)))
+
+
+def image_values(fn: Callable[[np.ndarray], object], returns: T.DataType | str, pixels: Column, channels: Column,
+                 height: Column, width: Column) -> Column:
+    """What ``fn`` returns for each image, given as floats from 0 to 255 in a (channels, height, width) array."""
+    kind = T.DataType.fromDDL(returns) if isinstance(returns, str) else returns
+
+    @F.pandas_udf(kind)
+    def run(data: pd.Series, c: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+        images = (np.frombuffer(d, np.uint8).reshape(shape).astype(np.float32) for d, *shape in zip(data, c, h, w, strict=True))
+        return pd.Series([fn(image) for image in images], dtype=object)
+
+    return run(pixels, channels, height, width)

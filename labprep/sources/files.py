@@ -55,6 +55,20 @@ def read_listing(spark: SparkSession, location: str, schema: T.StructType = LIST
     return df.select([c.name for c in schema.fields])
 
 
+def read_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``folder``, with its path relative to the folder (``/p001/a.tif``).
+
+    Read with the binary-file source, which leaves out names starting with ``_`` or ``.``. Stored results name
+    relative paths, so they stay valid when the folder moves.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = (reader.option("pathGlobFilter", glob) if glob else reader).load(folder)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    return files.withColumn("path", F.substring("path", len(root) + 1, 1_000_000))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the project's input tables from a folder of ``<name>.parquet`` files."""
     schema = _TABLE_SCHEMAS.get(name)
