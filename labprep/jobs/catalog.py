@@ -15,7 +15,7 @@ from labprep.operators import dedup, filters, ordering
 from labprep.operators.labels import class_dictionary, encode_labels as encode
 from labprep.plans import catalog as cat
 from labprep.plans import splits as spl
-from labprep.session import materialize, run_dir
+from labprep.session import materialize, run_dir, write_report
 from labprep.sources.files import list_source_files as listing, read_table
 
 DEFAULT_SEED = 0
@@ -181,6 +181,19 @@ def build_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     return result.splits
 
 
+def build_typed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's times in hours, image size, humidity and capture date as comparable values."""
+    return cat.build_typed_catalog(micrographs(spark, data_dir))
+
+
+def subset_train_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images and classes that each extra subset shares with the train pool; invalid subsets are reported."""
+    specs = subset_specs(spark, data_dir)
+    errors = spl.validate_specs(specs, on_invalid="skip")
+    write_report(spl.error_rows(spark, errors), "subset_train_overlap", "invalid_subsets")
+    return spl.subset_train_overlap(catalog(spark, data_dir), specs, {name for name, _ in errors})
+
+
 def class_counts_by_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """After deduplication and filtering: train and val images per class."""
     return spl.class_counts_by_split(build_splits(spark, data_dir, seed))

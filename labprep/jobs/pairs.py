@@ -9,8 +9,9 @@ from labprep.jobs.catalog import DEFAULT_SEED
 from labprep.operators.dedup import first_by_key
 from labprep.operators.ordering import assign_folds as folds_of
 from labprep.plans import pairs as pp
+from labprep.plans.patterns import find_mislabelled, labelled_signals
 from labprep.presets import PAIRED_FOLDS, SIGNAL_FILE_BYTES
-from labprep.session import run_dir
+from labprep.session import materialize, run_dir
 from labprep.sources import manifests as mf
 from labprep.sources.files import read_table
 
@@ -73,6 +74,17 @@ def route_fold_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return pp.route_fold_balance(labeled)
 
 
+def build_cross_validation_sets(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Test, train and left-out pairs for each held-out fold, without a file on both sides."""
+    return pp.cross_validation_sets(materialize(_folded(spark, data_dir, seed)), read_table(spark, data_dir, "diffraction_files"),
+                                    read_table(spark, data_dir, "micrographs"))
+
+
+def find_mislabelled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scans whose signal is more like that of another final material than the one their record states."""
+    return find_mislabelled(materialize(labelled_signals(records(spark, data_dir), read_table(spark, data_dir, "diffraction_files"))))
+
+
 def write_paired_dataset(spark: SparkSession, data_dir: str, root: str | None = None,
                          seed: int = DEFAULT_SEED) -> pp.PairedBuild:
     """Build the paired dataset under ``root`` (a new run folder when not given)."""

@@ -82,13 +82,23 @@ def pack_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.preprocess_signals(diffraction_files(spark, data_dir)).signals
 
 
-def preprocess_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every scan once, store the signals table and the rejects; return the signals."""
+def write_signals(spark: SparkSession, data_dir: str) -> str:
+    """Process every scan once and store the signals and the rejects; return where the signals lie."""
     rows = materialize(plan.signal_rows(diffraction_files(spark, data_dir)))
     out = run_dir(spark, "signals")
     rows.where(F.col("reason").isNull()).select("path", "intensity").write.mode("overwrite").parquet(f"{out}/signals")
     rows.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/signals")
+    return f"{out}/signals"
+
+
+def preprocess_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored unit-area signals of every usable scan."""
+    return spark.read.parquet(write_signals(spark, data_dir))
+
+
+def read_signal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored signals read back, each scaled to a largest value of 1."""
+    return plan.read_signals(spark, write_signals(spark, data_dir), lambda signal: signal / signal.max())
 
 
 def scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,19 +23,25 @@ def apply_column_transform(df: DataFrame, column: str, fn: Callable[[Column], Co
     return df.withColumn(out or column, fn(F.col(column)))
 
 
+def float_lists(samples: list[np.ndarray], valid: pa.Array) -> pa.Array:
+    """One list per true value of ``valid``, NULL for the others, from NumPy buffers as they are."""
+    valid = valid.to_numpy(zero_copy_only=False)
+    lengths = np.zeros(len(valid), np.int32)
+    lengths[valid] = [len(s) for s in samples]
+    ends = np.append(0, lengths.cumsum()).astype(np.int32)
+    values = np.concatenate(samples) if samples else np.zeros(0, np.float32)
+    return pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~valid, False)), pa.array(values, pa.float32()))
+
+
 def _array_udf(fn: Callable[[np.ndarray], np.ndarray], dtype: str):
     source = np.dtype(dtype)
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def run(values: pa.Array) -> pa.Array:
-        out = []
-        for v in values.to_pylist():
-            if v is None:
-                out.append(None)
-                continue
-            arr = np.frombuffer(v, dtype=source) if isinstance(v, (bytes, bytearray)) else np.asarray(v)
-            out.append(np.asarray(fn(arr), dtype=np.float32).ravel().tolist())
-        return pa.array(out, type=pa.list_(pa.float32()))
+        binary = pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type)
+        samples = (np.frombuffer(v.as_buffer(), source) if binary else v.values.to_numpy(zero_copy_only=False)
+                   for v in values.drop_null())
+        return float_lists([np.asarray(fn(s), np.float32).ravel() for s in samples], values.is_valid())
 
     return run
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labprep.functions import instrument as ins
+from labprep.functions import typed
 from labprep.functions.names import (canonical_material, canonical_starting_material,
                                      name_is_parseable, normalize_particle, normalize_replicate,
                                      strip_units, with_name_fields)
-from labprep.functions.tiff import HEADER_FIELDS, with_header_fields
+from labprep.functions.tiff import HEADER_FIELDS, ini_value, with_header_fields, with_header_text
 from labprep.operators.dedup import first_by_key
 from labprep.presets import NAME_FIELDS
 from labprep.sources.files import listed
@@ -81,6 +82,26 @@ def build_catalog(files: DataFrame) -> CatalogResult:
     return CatalogResult(catalog=catalog, rejects=short_name_rejects(files))
 
 
+def build_typed_catalog(files: DataFrame) -> DataFrame:
+    """One row per catalog row with comparable values: hours, pixels, percent, a capture date and the image token.
+
+    The capture date is the header's, else the name's. Some names have their image and date tokens swapped:
+    then only the image token is a date, and the date token names the image.
+    """
+    accepted = files.where(listed(files) & name_is_parseable("path")).select("path", "content")
+    header_date = typed.slashed_date(ini_value(F.col("header_text"), "User", "Date"))
+    rows = with_name_fields(with_header_text(accepted)).select(
+        *NAME_FIELDS, F.col("path").alias("file_name"), F.sha2("content", 256).alias("hash"), header_date.alias("header_date"))
+    image, date = typed.without_dot(F.col("image")), typed.without_dot(F.col("date"))
+    swapped = typed.compact_date(image).isNotNull() & typed.compact_date(date).isNull()
+    return first_by_key(rows, "hash", "file_name").select(
+        "hash", "file_name", typed.hours(F.col("calcination_time")).alias("calcination_hours"),
+        typed.hours(F.col("aging_time")).alias("aging_hours"), typed.pixel_size(F.col("resolution"), 1).alias("width_px"),
+        typed.pixel_size(F.col("resolution"), 2).alias("height_px"), typed.percent_humidity(F.col("aging_humidity")).alias("humidity_percent"),
+        F.coalesce("header_date", typed.compact_date(date), typed.compact_date(image)).alias("capture_date"),
+        F.when(swapped, date).otherwise(image).alias("image"))
+
+
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """Write the catalog as CSV with a header line (one part file per task)."""
     catalog.write.mode("overwrite").option("header", True).csv(path)

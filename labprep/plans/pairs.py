@@ -142,6 +142,31 @@ def fold_leakage_report(folded: DataFrame) -> DataFrame:
             .select("kind", "file", F.size("folds").cast("int").alias("n_folds"), "folds"))
 
 
+def cross_validation_sets(folded: DataFrame, scan_files: DataFrame, image_files: DataFrame, folds: int = PAIRED_FOLDS,
+                          folder: str = PAIRS_ROOT) -> DataFrame:
+    """The role of every pair while each fold in turn is held out: ``test``, ``train`` or ``left_out``.
+
+    A pair outside the held-out fold is left out if its scan or image also occurs inside. Files are the same
+    when their bytes are, whatever their names; a missing file is the same only as one of its name. Each
+    file is reduced to the few folds it occurs in, so pairs are never compared with one another.
+    """
+    def with_folds_of(pairs: DataFrame, name: str, path: Column, files: DataFrame) -> DataFrame:
+        """Add ``<name>_folds``: every fold in which the bytes of the file occur."""
+        named = folded.where(F.col(name).isNotNull()).select(name, "fold").distinct().withColumn("path", path)
+        hashes = files.select("path", F.sha2("content", 256).alias("hash"))
+        same = materialize(named.join(hashes, "path", "left").select(name, "fold", F.coalesce("hash", "path").alias("file")))
+        occurs = same.groupBy("file").agg(F.collect_set("fold").alias(f"{name}_folds"))
+        # One row per file name: broadcast when small, as a scan named by many pairs is a hot key.
+        return pairs.join(maybe_broadcast(same.select(name, "file").distinct().join(occurs, "file").drop("file")), name, "left")
+
+    pairs = with_folds_of(folded, "xrd_file", scan_path("xrd_file", folder), scan_files)
+    pairs = with_folds_of(pairs, "sem_file", F.col("sem_file"), image_files)
+    held_out = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("held_out")
+    shared = [F.coalesce(F.array_contains(f"{name}_folds", F.col("held_out")), F.lit(False)) for name in ("xrd_file", "sem_file")]
+    role = F.when(F.col("fold") == F.col("held_out"), "test").when(shared[0] | shared[1], "left_out").otherwise("train")
+    return pairs.select("*", held_out).select("held_out", *PAIR_ID, "fold", role.alias("role"))
+
+
 def route_fold_balance(folded_labeled: DataFrame) -> DataFrame:
     """Pairs per (fold, route_label)."""
     return folded_labeled.groupBy("fold", "route_label").agg(F.count(F.lit(1)).alias("n"))

@@ -7,12 +7,16 @@ array expressions in that row. The job has no shuffle; it scales with the number
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labprep.operators import signals as S
+from labprep.operators.transforms import apply_array_transform
+from labprep.session import path_exists
 from labprep.sources.scans import read_scans
 
 
@@ -46,6 +50,27 @@ def preprocess_signals(files: DataFrame) -> SignalsResult:
                          rejects=rows.where(F.col("reason").isNotNull()).select("path", "reason"))
 
 
+def read_signals(spark: SparkSession, location: str, fn: Callable[[np.ndarray], np.ndarray] | None = None,
+                 paths: list[str] | None = None) -> DataFrame:
+    """Stored signals with ``sample``, what ``fn`` returns for the intensities (without it, the same).
+
+    ``paths`` asks for certain scans, each as often as it is named; one without a stored signal is an error
+    that names it, as is a location without stored signals. A NULL signal gives a NULL sample.
+    """
+    if not path_exists(spark, location):
+        raise FileNotFoundError(f"no stored signals at {location}")
+    signals = spark.read.schema("path string, intensity array<float>").parquet(location)
+    if paths is not None:
+        stored = signals.withColumn("stored", F.lit(True))
+        asked = spark.createDataFrame([(p,) for p in paths], "path string")
+        missing = F.raise_error(F.concat(F.lit("no stored signal of "), F.coalesce("path", F.lit("NULL"))))
+        # The paths come from a list in memory, so they are small enough to send to every task.
+        found = stored.join(F.broadcast(asked.distinct()), "path")
+        signals = asked.join(found, "path", "left").withColumn("path", F.when(F.col("stored"), F.col("path")).otherwise(missing)) \
+            .select("path", "intensity")
+    return signals.withColumn("sample", F.col("intensity")) if fn is None else apply_array_transform(signals, "intensity", fn, "sample")
+
+
 def scan_profile(scans: DataFrame) -> DataFrame:
     """Per usable scan with points: point count, angle and intensity ranges and ordering defects."""
     usable = scans.where(F.col("reason").isNull() & (F.size("points") > 0))

@@ -44,6 +44,11 @@ def validate_specs(specs: dict[str, SubsetSpec], on_invalid: str = "fail") -> li
     return errors
 
 
+def error_rows(spark: SparkSession, errors: list[tuple[str, str]]) -> DataFrame:
+    """Invalid subsets as a table: ``subset, reason``."""
+    return spark.createDataFrame(errors, _ERROR_SCHEMA)
+
+
 def train_pool(catalog: DataFrame, specs: dict[str, SubsetSpec]) -> DataFrame:
     """Catalog rows of the train subset."""
     if TRAIN not in specs:
@@ -73,6 +78,20 @@ def named_subsets(catalog: DataFrame, specs: dict[str, SubsetSpec], dictionary:
     return rows, rejects
 
 
+def subset_train_overlap(catalog: DataFrame, specs: dict[str, SubsetSpec], skip: set[str] = frozenset()) -> DataFrame:
+    """Per extra subset and class: its images, those also in the train pool, and whether the pool has the class.
+
+    Each catalog row is tested against all subsets at once, the train pool among them, so the images are
+    compared without a join; only the classes of the pool are joined to the counts.
+    """
+    extra = [s for name, s in sorted(specs.items()) if name != TRAIN and name not in skip]
+    rows = class_string(catalog).withColumn("in_pool", F.coalesce(specs[TRAIN].predicate(), F.lit(False)))
+    counts = tag_subsets(rows, extra).groupBy("subset", "label_str").agg(
+        F.count("*").alias("n_images"), F.count_if("in_pool").alias("n_in_pool"))
+    classes = rows.groupBy("label_str").agg(F.max("in_pool").alias("class_in_pool"))
+    return counts.join(classes, "label_str").select("subset", "label_str", "n_images", "n_in_pool", "class_in_pool")
+
+
 def build_splits(spark: SparkSession, catalog: DataFrame, specs: dict[str, SubsetSpec],
                  seed: int = 0, on_invalid: str = "fail") -> SplitsResult:
     """Labeled train and validation rows plus every extra subset (``split`` = subset name)."""
@@ -86,7 +105,7 @@ def build_splits(spark: SparkSession, catalog: DataFrame, specs: dict[str, Subse
     extra, rejects = named_subsets(catalog, specs, dictionary, skip={s for s, _ in errors})
     extra = extra.select(F.col("subset").alias("split"), "hash", "file_name", "label", "label_str")
     return SplitsResult(splits=split.unionByName(extra), rejects=rejects,
-                        spec_errors=spark.createDataFrame(errors, _ERROR_SCHEMA))
+                        spec_errors=error_rows(spark, errors))
 
 
 def class_counts_by_split(splits: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from labprep.operators.dedup import first_by_key
 from labprep.plans import catalog as cat
+from labprep.session import path_exists
 from labprep.sources.files import LISTING_SCHEMA
-from labprep.streaming.store import path_exists, read_merged, write_batch
+from labprep.streaming.store import read_merged, write_batch
 
 CATALOG_SCHEMA = ("material string, magnification string, resolution string, hfw double, "
                   "starting_material string, calcination_temp string, calcination_time string, "
