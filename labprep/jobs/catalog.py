@@ -59,7 +59,10 @@ def scan_instrument_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_name_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.parsed_names(micrographs(spark, data_dir))
+    """The name fields of every file; names that are too short go to the job's rejects."""
+    files = micrographs(spark, data_dir)
+    write_report(files.where(~name_is_parseable("path")).select("path", F.lit("short_name").alias("reason")), "parse_name_fields", "rejects")
+    return cat.parsed_names(files)
 
 
 def resolve_detector_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,10 @@ def resolve_field_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_job(spark, data_dir, token, fn, out):
-    return cat.parsed_names(micrographs(spark, data_dir)).select(
+    """The name fields of every file; names that are too short go to the job's rejects."""
+    files = micrographs(spark, data_dir)
+    write_report(files.where(~name_is_parseable("path")).select("path", F.lit("short_name").alias("reason")), "parse_name_fields", "rejects")
+    return cat.parsed_names(files).select(
         "path", F.col(token).alias("raw"), fn(token).alias(out))
 
 
@@ -154,7 +160,9 @@ def named_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = spl.validate_specs(specs, on_invalid="skip")
     cat_df = catalog(spark, data_dir)
     dictionary = class_dictionary(spl.train_pool(cat_df, specs)) if spl.TRAIN in specs else None
-    rows, _ = spl.named_subsets(cat_df, specs, dictionary, skip={s for s, _ in errors})
+    rows, rejects = spl.named_subsets(cat_df, specs, dictionary, skip={s for s, _ in errors})
+    write_report(spl.error_rows(spark, errors), "named_subsets", "invalid_subsets")
+    write_report(rejects, "named_subsets", "rejects")
     return rows.select("subset", "subset_type", "hash", "label", "label_str")
 
 
@@ -178,6 +186,8 @@ def build_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """Labeled train/val rows and extra subsets; invalid subsets are skipped with an error record."""
     result = spl.build_splits(spark, catalog(spark, data_dir), subset_specs(spark, data_dir),
                               seed=seed, on_invalid="skip")
+    write_report(result.rejects, "build_splits", "rejects")
+    write_report(result.spec_errors, "build_splits", "invalid_subsets")
     return result.splits
 
 

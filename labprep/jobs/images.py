@@ -13,7 +13,7 @@ from labprep.operators import images as im
 from labprep.plans import patches as pt
 from labprep.plans import splits as spl
 from labprep.presets import DARK_THRESHOLD, DEFAULT_PATCH_SIZE
-from labprep.session import run_dir
+from labprep.session import run_dir, write_report
 from labprep.sources.files import read_table
 
 
@@ -34,12 +34,14 @@ def with_instrument(files: DataFrame, default_footer: int | None = None) -> Data
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    images, _ = im.decode_images(micrographs(spark, data_dir))
-    return images
+    """Pixels of every decodable image; the reject report comes from a pass that returns no pixels."""
+    files = micrographs(spark, data_dir)
+    write_report(im.undecodable(files), "decode_images", "rejects")
+    return im.decode_images(files)[0]
 
 
 def _eight_bit(spark, data_dir) -> DataFrame:
-    images = decode_images(spark, data_dir)
+    images, _ = im.decode_images(micrographs(spark, data_dir))
     return images.select("path", "height", "width", "channels",
                          im.to_8bit_bytes(F.col("data"), F.col("bits")).alias("data"))
 
@@ -59,51 +61,34 @@ def to_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chw(_eight_bit(spark, data_dir))
 
 
-def _trimmed(spark, data_dir, default_footer=None) -> tuple[DataFrame, DataFrame]:
+def _cut(spark, data_dir, job: str, crop_type: str, size: int = DEFAULT_PATCH_SIZE, count: int = 10, seed: int = DEFAULT_SEED,
+         default_footer: int | None = None) -> DataFrame:
+    """Patches of every trimmed image, cut in one pixel stage; images that give none go to the job's rejects."""
     files = with_instrument(micrographs(spark, data_dir), default_footer)
-    staged = files.select("path", "footer_rows", im.decode_image(F.col("content")).alias("img"))
-    decoded = staged.where(F.col("img.reason").isNull()).select(
-        "path", "footer_rows", "img.height", "img.width", "img.channels",
-        im.to_8bit_bytes(F.col("img.data"), F.col("img.bits")).alias("data"))
-    chw = decoded.select("path", "footer_rows", "height", "width",
-                         F.when(F.col("channels") == 1, F.lit(3)).otherwise(F.col("channels")).alias("channels"),
-                         im.channels_first_bytes(F.col("data"), F.col("height"), F.col("width"),
-                                                 F.col("channels")).alias("data"))
-    ok = F.col("footer_rows").isNotNull() & (F.col("height") > F.col("footer_rows"))
-    trimmed = chw.where(ok).select(
-        "path", "channels", (F.col("height") - F.col("footer_rows")).alias("height"), "width",
-        im.trim_bytes(F.col("data"), F.col("channels"), F.col("height"), F.col("width"),
-                      F.col("footer_rows")).alias("data"))
-    rejects = chw.where(~ok).select("path", F.when(F.col("footer_rows").isNull(), F.lit("unknown instrument"))
-                                    .otherwise(F.lit("not taller than its footer")).alias("reason"))
-    return trimmed, rejects
+    reason = im.crop_rejection(im.image_shape(F.col("content")), F.col("footer_rows"), crop_type, size)
+    write_report(files.select("path", reason.alias("reason")).where(F.col("reason").isNotNull()), job, "rejects")
+    out = im.patch_stage(F.col("content"), F.col("footer_rows"), F.lit(crop_type), F.lit(int(size)), F.lit(int(count)),
+                         F.lit(int(seed)), F.col("path"))
+    return files.select("path", out.alias("out")).select("path", "out.channels", F.inline("out.patches")).withColumnRenamed("pixels", "data")
 
 
 def trim_footer(spark: SparkSession, data_dir: str, default_footer: int | None = None) -> DataFrame:
-    return _trimmed(spark, data_dir, default_footer)[0]
-
-
-def _crops(df: DataFrame, mode: str, size: int, count: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    crops = im.crop_bytes(F.col("data"), F.col("channels"), F.col("height"), F.col("width"), F.lit(mode),
-                          F.lit(int(size)), F.lit(int(count)), F.lit(int(seed)), F.col("path"))
-    staged = df.select("path", crops.alias("__crops"))
-    return staged.where(F.col("__crops").isNotNull()).select("path", F.inline("__crops"))
+    return _cut(spark, data_dir, "trim_footer", "whole", default_footer=default_footer).select("path", "channels", "height", "width", "data")
 
 
 def crop_random(spark: SparkSession, data_dir: str, size: int = DEFAULT_PATCH_SIZE, seed: int = DEFAULT_SEED,
                 count: int = 10) -> DataFrame:
-    """Ten seeded random square crops per trimmed image; images smaller than the crop give none."""
-    return _crops(trim_footer(spark, data_dir), "random", size, count, seed).select(
-        "path", "crop_index", "top", "left", "data")
+    """Ten seeded random square crops per trimmed image; images smaller than the crop are rejected."""
+    return _cut(spark, data_dir, "crop_random", "random", size, count, seed).select(
+        "path", F.col("patch_index").alias("crop_index"), "top", "left", "data")
 
 
 def crop_grid(spark: SparkSession, data_dir: str, size: int = DEFAULT_PATCH_SIZE) -> DataFrame:
-    out = _crops(trim_footer(spark, data_dir), "grid", size)
-    return out.select("path", F.col("crop_index").alias("patch_index"), "top", "left", "height", "width", "data")
+    return _cut(spark, data_dir, "crop_grid", "tiles", size).select("path", "patch_index", "top", "left", "height", "width", "data")
 
 
 def crop_whole(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trim_footer(spark, data_dir).select("path", F.lit(0).alias("patch_index"), "height", "width", "data")
+    return _cut(spark, data_dir, "crop_whole", "whole").select("path", "patch_index", "height", "width", "data")
 
 
 def flag_dark_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,20 +135,20 @@ def labeled_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 def write_patch_store(spark: SparkSession, data_dir: str, crop_type: str = "grid", size: int = DEFAULT_PATCH_SIZE,
                       seed: int = DEFAULT_SEED, default_footer: int | None = None) -> str:
-    """Build and store the patch table (partitioned by split) and its rejects; return the root."""
+    """Build and store the patch table, partitioned by split, and return its folder.
+
+    Beside it lie ``rejects`` (images without patches, with the reason), ``summary`` (count, type and shape of
+    each split's samples) and ``positions``.
+    """
     result = pt.cut_patches(labeled_splits(spark, data_dir, seed), micrographs(spark, data_dir),
                             crop_type, size, seed=seed, default_footer=default_footer)
     root = run_dir(spark, "patches")
-    pt.write_patch_table(result.rows, f"{root}/patches")
-    stored = spark.read.parquet(f"{root}/patches")
-    pt.patch_positions(stored, seed).write.mode("overwrite").parquet(f"{root}/positions")
-    return f"{root}/patches"
+    return pt.write_patch_dataset(result.rows, root, seed)
 
 
-def patch_store_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Images of a stored patch table that were rejected, with the reason."""
-    stored = spark.read.parquet(root)
-    return stored.where(F.col("reason").isNotNull()).select("split", "hash", "file_name", "reason")
+def patch_store_rejects(spark: SparkSession, table: str) -> DataFrame:
+    """Images that a stored patch table lacks, with the reason."""
+    return spark.read.parquet(f"{pt.dataset_root(table)}/rejects")
 
 
 def build_patch_store(spark: SparkSession, data_dir: str) -> DataFrame:

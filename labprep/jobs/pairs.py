@@ -11,7 +11,7 @@ from labprep.operators.ordering import assign_folds as folds_of
 from labprep.plans import pairs as pp
 from labprep.plans.patterns import find_mislabelled, labelled_signals
 from labprep.presets import PAIRED_FOLDS, SIGNAL_FILE_BYTES
-from labprep.session import materialize, run_dir
+from labprep.session import materialize, run_dir, write_report
 from labprep.sources import manifests as mf
 from labprep.sources.files import read_table
 
@@ -25,7 +25,10 @@ def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).select(*mf.RECORD_COLUMNS)
+    """Every record of the valid manifests; invalid ones are quarantined whole."""
+    found, invalid = mf.scan_manifests(read_table(spark, data_dir, "manifest_files"))
+    write_report(invalid, "scan_manifests", "quarantine")
+    return found.select(*mf.RECORD_COLUMNS)
 
 
 def explode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,9 @@ def explode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_fixed_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    labeled, _ = pp.with_fixed_labels(pairs(spark, data_dir))
+    """Class codes of every pair; pairs with an unknown route or material go to the job's rejects."""
+    labeled, rejects = pp.with_fixed_labels(pairs(spark, data_dir))
+    write_report(rejects, "lookup_fixed_label", "rejects")
     return labeled.select(*pp.PAIR_ID, "route_label", "finalmat_label")
 
 
@@ -89,7 +94,9 @@ def write_paired_dataset(spark: SparkSession, data_dir: str, root: str | None =
                          seed: int = DEFAULT_SEED) -> pp.PairedBuild:
     """Build the paired dataset under ``root`` (a new run folder when not given)."""
     root = root or run_dir(spark, "paired")
-    return pp.build_paired_dataset(spark, records(spark, data_dir), read_table(spark, data_dir, "diffraction_files"),
+    found, invalid = mf.scan_manifests(read_table(spark, data_dir, "manifest_files"))
+    write_report(invalid, "build_paired_dataset", "quarantine")
+    return pp.build_paired_dataset(spark, found, read_table(spark, data_dir, "diffraction_files"),
                                    read_table(spark, data_dir, "micrographs"), root, seed=seed)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labprep.functions import pixels as px
+from labprep.functions.arrays import let
+from labprep.operators.transforms import float_lists
 
 IMAGE_STRUCT = T.StructType([
     T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
@@ -99,6 +101,26 @@ def image_shape(content: pa.Array) -> pa.Array:
     return pa.array([_shape(b) for (b,) in _rows(content)], type=_arrow_type(SHAPE_STRUCT))
 
 
+def undecodable(files: DataFrame) -> DataFrame:
+    """Files that are no complete uncompressed TIFF, with the reason."""
+    shapes = files.select("path", image_shape(F.col("content")).alias("s")).where(F.col("s.reason").isNotNull())
+    return shapes.select("path", F.concat(F.lit("bad_image: "), F.col("s.reason")).alias("reason"))
+
+
+def crop_rejection(shape: Column, footer: Column, crop_type: str, size: int) -> Column:
+    """Why ``patch_stage`` cuts nothing from an image of this shape, or NULL."""
+    def reason(s: Column) -> Column:
+        body = s["height"] - footer
+        found = F.when(s["reason"].isNotNull(), F.concat(F.lit("bad_image: "), s["reason"])).when(footer.isNull(), "unknown instrument") \
+            .when(body <= 0, "not taller than its footer")
+        if crop_type == "whole":
+            return found
+        too_small = body < size if crop_type == "tiles" else (body < size) | (s["width"] < size)
+        return found.when(too_small, "smaller than a crop")
+
+    return let(shape, reason)
+
+
 def decode_images(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(images, rejects)``: decodable files as ``path, height, width, channels, bits, data``."""
     staged = files.select("path", decode_image(F.col("content")).alias("img"))
@@ -128,50 +150,6 @@ def channels_first_bytes(data: pa.Array, height: pa.Array, width: pa.Array, chan
     return pa.array(out, type=pa.binary())
 
 
-@pixel_udf(T.BinaryType())
-def trim_bytes(data: pa.Array, channels: pa.Array, height: pa.Array, width: pa.Array, rows: pa.Array) -> pa.Array:
-    """CHW samples without their ``rows`` bottom rows."""
-    out = [None if d is None else px.trim_rows(px.from_bytes(d, (c, h, w)), r).tobytes()
-           for d, c, h, w, r in _rows(data, channels, height, width, rows)]
-    return pa.array(out, type=pa.binary())
-
-
-CROP_STRUCT = T.StructType([
-    T.StructField("crop_index", T.IntegerType()), T.StructField("top", T.IntegerType()),
-    T.StructField("left", T.IntegerType()), T.StructField("height", T.IntegerType()),
-    T.StructField("width", T.IntegerType()), T.StructField("data", T.BinaryType()),
-])
-
-
-def _boxes(mode, h, w, n, count, seed, key):
-    if mode == "grid":
-        return px.grid_boxes(h, w, n)
-    if mode == "random":
-        return px.random_boxes(h, w, n, count, seed, key)
-    return [(0, 0, h, w)]
-
-
-@pixel_udf(T.ArrayType(CROP_STRUCT))
-def crop_bytes(data: pa.Array, channels: pa.Array, height: pa.Array, width: pa.Array, mode: pa.Array,
-               size: pa.Array, count: pa.Array, seed: pa.Array, key: pa.Array) -> pa.Array:
-    """Crops of one CHW image: ``grid`` tiles, ``random`` seeded squares, or the ``whole`` image.
-
-    Returns ``array<struct(crop_index, top, left, height, width, data)>``; NULL when a random
-    crop does not fit.
-    """
-    out = []
-    for d, c, h, w, m, n, k, sd, key_ in _rows(data, channels, height, width, mode, size, count, seed, key):
-        try:
-            boxes = _boxes(m, h, w, n, k, sd, key_)
-        except px.DecodeError:
-            out.append(None)
-            continue
-        chw = px.from_bytes(d, (c, h, w))
-        out.append([{"crop_index": i, "top": b[0], "left": b[1], "height": b[2], "width": b[3],
-                     "data": np.ascontiguousarray(px.crop(chw, b)).tobytes()} for i, b in enumerate(boxes)])
-    return pa.array(out, type=_arrow_type(T.ArrayType(CROP_STRUCT)))
-
-
 # ---- fused stages for the dataset jobs ------------------------------------------------------
 
 
@@ -185,9 +163,9 @@ def _patches(blob, footer, crop_type, n, count, seed, key):
             raise px.DecodeError(f"not taller than its footer ({chw.shape[1]} <= {footer})")
         body = px.trim_rows(chw, footer)
         h, w = body.shape[1], body.shape[2]
-        if crop_type == "grid":
-            if h < n or w < n:
-                raise px.DecodeError(f"too small: {h}x{w} for crop {n}")
+        if crop_type == "grid" and (h < n or w < n):
+            raise px.DecodeError(f"too small: {h}x{w} for crop {n}")
+        if crop_type in ("grid", "tiles"):
             boxes = px.grid_boxes(h, w, n)
         elif crop_type == "random":
             boxes = px.random_boxes(h, w, n, count, seed, key)
@@ -206,6 +184,7 @@ def patch_stage(content: pa.Array, footer: pa.Array, crop_type: pa.Array, size:
                 count: pa.Array, seed: pa.Array, key: pa.Array) -> pa.Array:
     """Decode, 8 bit, channels first, trim the footer and crop, in one pass per image.
 
+    ``crop_type`` is ``grid``, ``random``, ``whole``, or ``tiles``: a grid that also takes images narrower than a tile.
     Returns ``struct(reason, channels, max_value, patches)``; ``max_value`` is the maximum
     of the trimmed image (for the dark-image flag).
     """
@@ -261,5 +240,4 @@ def png_to_rgb(content: pa.Array) -> pa.Array:
 @pixel_udf(T.ArrayType(T.FloatType()))
 def bytes_as_floats(data: pa.Array) -> pa.Array:
     """8-bit samples as float values, without rescaling."""
-    out = [None if d is None else np.frombuffer(d, dtype=np.uint8).astype(np.float32).tolist() for (d,) in _rows(data)]
-    return pa.array(out, type=pa.list_(pa.float32()))
+    return float_lists([np.frombuffer(d.as_buffer(), np.uint8).astype(np.float32) for d in data.drop_null()], data.is_valid())
