@@ -11,69 +11,61 @@ from __future__ import annotations
 import math
 import os
 import re
-import struct
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labprep.llm.text import free_name, tokenizer_file
+from labprep.llm.text import free_name, keep, tokenizer_file
 from labprep.session import materialize
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-#: Words of plain Latin letters, with or without a mark at the end. The vocabulary ignores case and
-#: never joins letters with marks, so these share the ids of their letters.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+#: Marks at the end of a word, after a letter or digit: the vocabulary never joins the two.
+FINAL_STOP, FINAL_COMMA = (re.compile(mark + rb"(?=[ \n])(?<=[a-z0-9]" + mark + rb")") for mark in (rb"\.", b","))
 
 
 class WordTokens:
-    """Token ids of texts under a lower-case vocabulary whose tokens never span white space."""
+    """Token ids of texts under a vocabulary that ignores case and whose tokens never span white space.
 
-    def __init__(self, model: bytes, limit: int = 700_000):
+    Each distinct word is tokenized once per worker. The table is emptied once it holds ``limit`` words, which
+    only costs time.
+    """
+
+    def __init__(self, model: bytes, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(model.decode()), limit
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode().split()
-        known = self.known
+        words, known = self.words((text or "").encode()), self.known
         if new := set(words).difference(known):
             if len(known) > self.limit:
                 known.clear()
-                self.parts.clear()
                 new = set(words)
             self.learn(list(new))
         return b"".join(map(known.__getitem__, words))
 
+    @staticmethod
+    def words(raw: bytes) -> list[bytes]:
+        if b"<|" not in raw:  # the beginning of special tokens, which must stay as they are
+            # Fewer distinct words: in lower case (only A-Z, where all rules agree), and apart from their marks.
+            raw = FINAL_COMMA.sub(b" ,", FINAL_STOP.sub(b" .", raw.lower()))
+        return raw.split()
+
     def learn(self, words: list[bytes]) -> None:
-        split = []
-        for word in words:
-            text = word.decode()
-            plain = PLAIN_WORD(text)
-            split.append((plain[1].lower(), plain[2]) if plain else (text, ""))
-        new = list({part for parts in split for part in parts if part}.difference(self.parts))
-        for i in range(0, len(new), 10_000):
-            encoded = self.tokenizer.encode_batch(new[i : i + 10_000], add_special_tokens=False)
-            self.parts.update((part, struct.pack(f"<{len(ids)}I", *ids)) for part, ids in
-                              zip(new[i : i + 10_000], (e.ids for e in encoded), strict=True))
-        ids_of = self.parts.get
-        self.known.update((word, ids_of(a, b"") + ids_of(b, b"")) for word, (a, b) in zip(words, split, strict=True))
-
-
-@lru_cache(1)
-def word_tokens(model: bytes) -> WordTokens:
-    """The ids under a vocabulary file; a Python worker keeps them over tasks."""
-    return WordTokens(model)
+        for i in range(0, len(words), 10_000):
+            some = words[i : i + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(some, encoded, strict=True))
 
 
 def token_pieces(spark, text: Column, length: int = 2048, end_id: int = 0,
@@ -87,7 +79,7 @@ def token_pieces(spark, text: Column, length: int = 2048, end_id: int = 0,
 
     @F.pandas_udf(PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = word_tokens(model.value)
+        tokens = keep(WordTokens, model.value)
         for texts in batches:
             out = []
             for t in texts:

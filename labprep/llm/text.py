@@ -65,6 +65,21 @@ class _Index(dict):
         return number
 
 
+_kept: dict = {}
+
+
+def keep(make: Callable, *args):
+    """``make(*args)``, the one large object that this Python worker keeps from task to task.
+
+    Workers outlive a job. Asking for another object, or making a ``WordTable``, frees the one before.
+    """
+    key = (make, *args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 class WordTable:
     """Measures each distinct word once per Python worker.
 
@@ -75,6 +90,7 @@ class WordTable:
     """
 
     def __init__(self, measure: Callable[[list[bytes]], np.ndarray], limit: int = 800_000):
+        _kept.clear()  # an earlier job's object would take memory beside this table
         self.measure, self.limit = measure, limit
         self.index, self.rows, self.used = _Index(), None, 0
 
