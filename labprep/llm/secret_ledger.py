@@ -88,12 +88,17 @@ def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     return blobs.select("blob", "rules", F.array_sort(F.concat(*found)).alias("findings"))
 
 
-def findings_by_path(versions: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def findings_by_path(versions: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per version with all findings of its blob, in order of place and then of rule.
 
+    Only findings of ``rules`` in their given versions count; the ledger may hold those of earlier ones.
     Repeated versions and ids stay, null ids too; a null text has no findings.
     """
-    per_blob = ledger.where(F.size("findings") > 0).groupBy("blob").agg(
+    scanned = F.array_intersect("rules", F.array(*[F.lit(r.key) for r in rules]))
+    kinds = F.transform(scanned, lambda key: F.substring_index(key, "@", 1))
+    current = F.filter("findings", lambda x: F.array_contains(kinds, x["kind"]))
+    per_blob = ledger.withColumn("findings", current).where(F.size("findings") > 0).groupBy("blob").agg(
         F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))  # one entry per scan of the blob
     blob = free_name(versions, "blob")
     paths = versions.select(F.col(id_col), blob_id(F.col(text_col)).alias(blob))

@@ -14,7 +14,7 @@ from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
 from labprep.llm.personal_data import STATES, WINDOW, crf_gradients, find_personal_data, fit_tagger, log_sum, rule_spans, windows
-from labprep.llm.secret_ledger import findings_by_path, scan_new
+from labprep.llm.secret_ledger import Rule, findings_by_path, scan_new
 from labprep.llm.sequence_packing import pack_documents
 from labprep.llm.shingle_join import link_documents
 from labprep.llm.template_decontamination import find_benchmark_items
@@ -226,3 +226,22 @@ def test_training_rows_may_lack_text(spark):
     docs = spark.createDataFrame([(i, t, "en" if i % 2 else "fr") for i, (t, _) in enumerate(rows)], "doc_id int, text string, lang string")
     assert fit_languages(docs, steps=2).languages == ["en", "fr"]
     assert fit_neighbours(labelled(spark, rows)).labels.sum() == 21
+
+
+def test_new_rule_version_replaces_its_findings(spark):
+    """Two scans with one ledger; the keys are made up for the test."""
+    texts = ["key-1234 and pin-77", "key-12", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    old = (Rule("key", "key-[0-9]+"), Rule("pin", "pin-[0-9]+"))
+    new = (Rule("key", "key-[0-9]{4}", version=2), old[1])
+    ledger = scan_new(docs, rules=old)
+    more = scan_new(docs, ledger, new)
+    assert {tuple(r.rules) for r in more.collect()} == {("key@2",)}  # the other rule is not run again
+    both = ledger.union(more)
+
+    def found(rules):
+        return {r.doc_id: [(x.kind, x.start, x.end) for x in r.findings] for r in findings_by_path(docs, both, rules=rules).collect()}
+
+    assert found(new) == {0: [("key", 0, 8), ("pin", 13, 19)], 1: [], 2: []}
+    assert found(old) == {0: [("key", 0, 8), ("pin", 13, 19)], 1: [("key", 0, 6)], 2: []}
+    assert scan_new(docs, both, new).count() == 0
