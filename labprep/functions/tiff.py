@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labprep.presets import HEADER_TAG
 
+ASCII = 2  # the type of a text tag
 _LE_MAGIC = bytearray(b"II*\x00")
 
 
@@ -75,7 +76,7 @@ def with_header_text(df: DataFrame, content: str = "content", out: str = "header
     at = F.when(count <= 4, inline_at).otherwise(value)
     staged = (staged.withColumn("__count", F.when(F.length(e) == 24, count))
               .withColumn("__kind", kind).withColumn("__at", at.cast("long")))
-    found = (F.col("__count").isNotNull() & F.col("__kind").isin(1, 2, 7) & (F.col("__count") > 0)
+    found = (F.col("__count").isNotNull() & (F.col("__kind") == ASCII) & (F.col("__count") > 0)
              & (F.col("__at") + F.col("__count") <= size))
     text = F.decode(F.substring(b, (F.col("__at") + 1).cast("int"), F.col("__count").cast("int")), "ISO-8859-1")
     return (staged.withColumn(out, F.when(found, F.regexp_replace(text, "\u0000+$", "")))

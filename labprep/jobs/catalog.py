@@ -367,7 +367,7 @@ loc AS (
     FROM fld),
 tagbytes AS (
     SELECT path, substr(hx, 2 * tag_at + 1, CAST(2 * cnt AS BIGINT)) AS thex
-    FROM loc WHERE kind IN (1, 2, 7) AND cnt > 0 AND tag_at + cnt <= size),
+    FROM loc WHERE kind = 2 AND cnt > 0 AND tag_at + cnt <= size),
 latin AS (
     SELECT path,
            decode(unhex(array_to_string(list_transform(range(0, length(thex) // 2), lambda i:

@@ -294,7 +294,6 @@ def read_paired(spark: SparkSession, root: str, mode: str = "paired", folds: lis
 
     signals = spark.read.parquet(f"{root}/signals").select(
         F.col("hash16").alias("scan_hash16"), "route", "intensity")
-    signals = first_by_key(signals, ["scan_hash16", "route"], "scan_hash16")
     crops = (spark.read.parquet(f"{root}/images").where(F.col("image_reason").isNull())
              .select("sem_file", F.inline("crops"))
              .select("sem_file", F.col("patch_index").alias("crop_index"), "pixels"))

@@ -18,6 +18,7 @@ CASES = {
     "no_tag": tiff(PIXELS),
     "not_tiff": b"\x89PNG\r\n\x1a\n....",
     "truncated": tiff(PIXELS, FULL)[:40],
+    "byte_tag": tiff(PIXELS, FULL).replace(b"\x7a\x87\x02\x00", b"\x7a\x87\x01\x00"),
 }
 
 
@@ -32,6 +33,6 @@ def test_header_fields(spark):
     assert (r.detector_name, r.signal, r.hfw_m) == ("T1", None, None)
     r = got["repeat"]
     assert (r.system_type, r.dnumber, r.detector_name) == ("Teneo", "D8217", None)
-    for name in ("no_tag", "not_tiff", "truncated"):
+    for name in ("no_tag", "not_tiff", "truncated", "byte_tag"):
         r = got[name]
         assert not r.has_header and r.detector_name is None and r.signal is None, name
