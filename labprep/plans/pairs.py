@@ -206,14 +206,15 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
     existing = (stored.select("hash16", "route").distinct() if stored is not None
                 else spark.createDataFrame([], "hash16 string, route string"))
     known = _read_or_none(spark, f"{root}/scans")
-    if known is None:
-        known = spark.createDataFrame([], "hash16 string, reader string, reason string")
     # Equal bytes are tried once per reader, since one name's suffix may be refused and another's not.
     named = materialize(pairs.select("xrd_file", "route").distinct().join(hashes, "xrd_file")
                         .withColumn("reader", reader("xrd_file")))
-    unjudged = named.join(known, ["hash16", "reader"], "left_anti")
-    unstored = without_stored(named, existing).join(known.where(F.col("reason").isNotNull()), ["hash16", "reader"], "left_anti")
-    tries = materialize(unjudged.unionByName(unstored).groupBy("hash16", "reader").agg(F.min("xrd_file").alias("tried")))
+    pending = named
+    if known is not None:
+        unjudged = named.join(known, ["hash16", "reader"], "left_anti")
+        refused = known.where(F.col("reason").isNotNull())
+        pending = unjudged.unionByName(without_stored(named, existing).join(refused, ["hash16", "reader"], "left_anti"))
+    tries = materialize(pending.groupBy("hash16", "reader").agg(F.min("xrd_file").alias("tried")))
     todo_files = join_wanted(scan_files.select("path", "length", "modificationTime", "content"),
                              tries.select(scan_path("tried", folder).alias("path")), "path")
     processed = materialize(tries.join(sig.signal_rows(todo_files), scan_path("tried", folder) == F.col("path"))
@@ -227,8 +228,10 @@ def build_paired_dataset(spark: SparkSession, records: DataFrame, scan_files: Da
                            "intensity"))
     new_signals.write.mode("append").parquet(f"{root}/signals")
     # Written after the signals, so a build that stops in between judges these scans again.
-    (processed.select("hash16", "reader", "reason").join(known, ["hash16", "reader"], "left_anti")
-     .write.mode("append").parquet(f"{root}/scans"))
+    verdicts = processed.select("hash16", "reader", "reason")
+    if known is not None:
+        verdicts = verdicts.join(known, ["hash16", "reader"], "left_anti")
+    verdicts.write.mode("append").parquet(f"{root}/scans")
     judged = spark.read.parquet(f"{root}/scans").dropDuplicates(["hash16", "reader"]).select(
         "hash16", "reader", F.col("reason").alias("scan_reason"), F.lit(True).alias("judged"))
 
