@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labprep.llm.text import WordTable, stored
+from labprep.llm.text import WordTable, release_steps, stored
 from labprep.session import materialize
 
 BAND_WIDTH = 1.5
 SPARE = 2
 SMALL_BUCKET = 50
 #: Most nodes and bytes of shingles in a block; two blocks are compared in one step.
-BLOCK_NODES, BLOCK_BYTES = 1000, 4_000_000
+BLOCK_NODES, BLOCK_BYTES = 1000, 8_000_000
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -77,7 +77,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: id, set size, ``node`` (a hash of the set) and signatures."""
+    """Per row: id, ``row`` (a hash of id and text), set size, ``node`` (a hash of the set) and signatures."""
 
     @F.pandas_udf("n_shingles bigint, node bigint, signatures array<bigint>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -90,19 +90,26 @@ def describe(docs: DataFrame, size: int, percent: int, id_col: str, text_col: st
                 rows.append((len(s), node, signatures(s, percent) if len(s) else []))
             yield pd.DataFrame(rows, columns=["n_shingles", "node", "signatures"]).astype({"node": "Int64"})
 
-    return docs.select(F.col(id_col).alias("id"), measure(F.col(text_col)).alias("m")).select("id", "m.*")
+    row = F.xxhash64(id_col, text_col).alias("row")
+    return docs.select(F.col(id_col).alias("id"), row, measure(F.col(text_col)).alias("m")).select("id", "row", "m.*")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is connected with, from links ``a``, ``b``."""
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    """``node`` and ``component``, the smallest node it is connected with, from links ``a``, ``b``.
+
+    Each round takes the smallest component among a node and its neighbours, and then that component's own.
+    """
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+                                          F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))).alias("e"))
+    edges = materialize(both.select("e.*").distinct())  # a node is its own neighbour too
+    labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
-        near = edges.join(labels, edges["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        new = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("c"))
+        own = F.max(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("old")
+        near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(own, F.min("component").alias("c"))
         jump = labels.select(F.col("node").alias("c"), F.col("component").alias("further"))
-        new = materialize(new.join(jump, "c").select("node", "old", F.least("c", "further").alias("component")))
+        new = materialize(near.join(jump, "c").select(F.col("a").alias("node"), "old", F.least("c", "further").alias("component")))
         labels = new.select("node", "component")
+        release_steps(links.sparkSession)
         if new.where("old != component").isEmpty():
             return labels
 
@@ -114,8 +121,8 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
         out = []
         for p, q in zip(x, y, strict=True):
-            p, q = np.frombuffer(p, np.uint32), np.frombuffer(q, np.uint32)
-            both = len(np.intersect1d(p, q))
+            p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
+            both = len(np.intersect1d(p, q, assume_unique=True))
             out.append(100 * both >= percent * (len(p) + len(q) - both))
         return pd.Series(out, dtype=bool)
 
@@ -126,7 +133,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links ``a``, ``b`` between the components of ``rows``, enough to join all that are linked."""
-    sets = [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     nodes, sizes = rows["node"].to_numpy(), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -155,15 +162,15 @@ def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join the components of ``rest``: ``signature``, ``node``, ``component``."""
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<bigint>")
     def values(shingles: pd.Series) -> pd.Series:
-        return shingles.map(lambda s: np.frombuffer(s, np.int32))
+        return shingles.map(lambda s: np.frombuffer(s, np.int64))
 
     members = materialize(rest.select("node", "component").distinct().join(sets, "node"))
     # A set can only link if others hold most of it.
     own = members.select("node", F.explode(values("shingles")).alias("value")).groupBy("value").agg(
         F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    size = F.octet_length("shingles") / 4
+    size = F.octet_length("shingles") / 8
     members = materialize(members.join(own, "node", "left").where(
         100 * (size - F.coalesce("own", F.lit(0))) >= percent * size).drop("own"))
 
@@ -186,11 +193,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
     Two texts link when their sets' intersection is at least ``percent`` of their union. Null and
     empty texts have no shingles and link with nothing; repeated rows stay and link; rows with a null
-    id stay but give no component its name; other columns are not read; an empty table gives no rows.
-    Overlaps are counted on 32 bits of each shingle's hash.
+    id link but give no component its name; ids may repeat, also with different texts; other columns are not
+    read; an empty table gives no rows. Overlaps are counted on 64-bit hashes of the shingles.
     """
     described = materialize(describe(docs, size, percent, id_col, text_col))
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("signatures").alias("signatures"))
+    nodes = described.where("node is not null").groupBy("node").agg(F.first("signatures").alias("signatures"))
     entries = nodes.select("node", F.explode("signatures").alias("signature"))
     bucket = Window.partitionBy("signature")
     buckets = stored(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
@@ -202,11 +209,14 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     def shingle_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         shingles = Shingles(size)
         for texts in batches:
-            yield pd.Series([(shingles(t) >> np.uint64(32)).astype(np.uint32).tobytes() for t in texts])
-
-    wanted = buckets.select("node").distinct().join(described.groupBy("node").agg(F.min("id").alias("id")), "node")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = materialize(wanted.join(texts, "id").select("node", shingle_bytes("text").alias("shingles")).dropDuplicates(["node"]))
+            yield pd.Series([shingles(t).tobytes() for t in texts])
+
+    release_steps(docs.sparkSession)
+    # One text of each node; its row is known by a hash, as ids may be null or repeated.
+    wanted = buckets.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")), "node")
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    sets = materialize(wanted.join(texts, "row").select("node", shingle_bytes("text").alias("shingles")).dropDuplicates(["node"]))
+    release_steps(docs.sparkSession)
     links = materialize(verify(pairs, sets, percent))
     found = components(links)
 
@@ -224,9 +234,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     if not large.isEmpty():
         more = materialize(more.union(links_in_large_buckets(large, sets, percent)))
     if not more.isEmpty():
-        found = components(links.union(more))
+        # Only the components that the new links join are named anew.
+        ends = found.select(F.col("node").alias("a"), F.col("component").alias("x"))
+        joined = more.join(ends, "a", "left").join(ends.toDF("b", "y"), "b", "left")
+        renamed = components(joined.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
+        known = found.join(renamed.toDF("component", "new"), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+        found = materialize(known.union(renamed.join(found, "node", "left_anti")))
 
     named = described.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = named.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
+    # Stored, so that Spark can split the join at a component that holds many rows.
+    smallest = materialize(named.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest")))
     return named.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable
 
@@ -27,6 +28,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def release_steps(spark: SparkSession) -> None:
+    """Free the shuffle files and broadcasts of finished steps.
+
+    Spark deletes them once the driver's JVM has collected their handles, which by itself may take half an
+    hour. Jobs of many steps call this in between, so that disks hold only what later steps still read.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as decimal text, leaves remainder ``fold``.
 

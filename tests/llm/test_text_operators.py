@@ -245,3 +245,17 @@ def test_new_rule_version_replaces_its_findings(spark):
     assert found(new) == {0: [("key", 0, 8), ("pin", 13, 19)], 1: [], 2: []}
     assert found(old) == {0: [("key", 0, 8), ("pin", 13, 19)], 1: [("key", 0, 6)], 2: []}
     assert scan_new(docs, both, new).count() == 0
+
+
+def test_links_through_repeated_and_missing_ids(spark):
+    """Rows made up for the test: one id with two texts, and two texts that link only through one without an id."""
+    words = [f"word{i}" for i in range(200)]
+
+    def edited(start: int, n: int) -> str:
+        return " ".join(words[:start] + [f"edit{start}x{k}" for k in range(n)] + words[start + n :])
+
+    other = prose(40, 200)
+    rows = [(1, edited(20, 16)), (None, " ".join(words)), (2, edited(120, 16)), (7, other), (7, prose(41, 200)), (9, other + " end"), (8, prose(41, 200) + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r["doc_id"] or 0, r["component_id"]) for r in link_documents(docs, 5, 80).collect())
+    assert found == [(0, 1), (1, 1), (2, 1), (7, 7), (7, 7), (8, 7), (9, 7)]
