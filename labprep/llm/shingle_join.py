@@ -94,6 +94,12 @@ def describe(docs: DataFrame, size: int, percent: int, id_col: str, text_col: st
     return docs.select(F.col(id_col).alias("id"), row, measure(F.col(text_col)).alias("m")).select("id", "row", "m.*")
 
 
+def merged(df: DataFrame) -> DataFrame:
+    """``df`` for a sort-merge join. Both sides grow with the corpus, and a broadcast of each small step would
+    pass through the driver."""
+    return df.hint("merge")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, from links ``a``, ``b``.
 
@@ -105,9 +111,9 @@ def components(links: DataFrame) -> DataFrame:
     labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
         own = F.max(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("old")
-        near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(own, F.min("component").alias("c"))
+        near = edges.join(merged(labels), edges["b"] == labels["node"]).groupBy("a").agg(own, F.min("component").alias("c"))
         jump = labels.select(F.col("node").alias("c"), F.col("component").alias("further"))
-        new = materialize(near.join(jump, "c").select(F.col("a").alias("node"), "old", F.least("c", "further").alias("component")))
+        new = materialize(near.join(merged(jump), "c").select(F.col("a").alias("node"), "old", F.least("c", "further").alias("component")))
         labels = new.select("node", "component")
         release_steps(links.sparkSession)
         if new.where("old != component").isEmpty():
@@ -128,7 +134,7 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
+    return pairs.join(merged(left), "a").join(merged(right), "b").where(linked("x", "y")).select("a", "b")
 
 
 def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -166,18 +172,18 @@ def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> Da
     def values(shingles: pd.Series) -> pd.Series:
         return shingles.map(lambda s: np.frombuffer(s, np.int64))
 
-    members = materialize(rest.select("node", "component").distinct().join(sets, "node"))
+    members = materialize(rest.select("node", "component").distinct().join(merged(sets), "node"))
     # A set can only link if others hold most of it.
     own = members.select("node", F.explode(values("shingles")).alias("value")).groupBy("value").agg(
         F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     size = F.octet_length("shingles") / 8
-    members = materialize(members.join(own, "node", "left").where(
+    members = materialize(members.join(merged(own), "node", "left").where(
         100 * (size - F.coalesce("own", F.lit(0))) >= percent * size).drop("own"))
 
-    near = rest.join(members.select("node"), "node", "left_semi")
+    near = rest.join(merged(members.select("node")), "node", "left_semi")
     firsts = near.groupBy("signature").agg(F.min("node").alias("a"))
-    groups = components(near.join(firsts, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct())
-    members = members.join(groups.select("node", F.col("component").alias("group")), "node")
+    groups = components(near.join(merged(firsts), "signature").select("a", F.col("node").alias("b")).where("a != b").distinct())
+    members = members.join(merged(groups.select("node", F.col("component").alias("group"))), "node")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.octet_length("shingles")) / BLOCK_BYTES))
     members = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
     block = F.pmod("node", "blocks")
@@ -213,36 +219,36 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
     release_steps(docs.sparkSession)
     # One text of each node; its row is known by a hash, as ids may be null or repeated.
-    wanted = buckets.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")), "node")
+    wanted = buckets.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")).hint("merge"), "node")
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    sets = materialize(wanted.join(texts, "row").select("node", shingle_bytes("text").alias("shingles")).dropDuplicates(["node"]))
+    sets = materialize(wanted.join(merged(texts), "row").select("node", shingle_bytes("text").alias("shingles")).dropDuplicates(["node"]))
     release_steps(docs.sparkSession)
     links = materialize(verify(pairs, sets, percent))
     found = components(links)
 
     # Buckets that still hold several components: compare across those.
-    named = buckets.join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    named = buckets.join(merged(found), "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     ends = F.struct("component", "node")
     split = named.groupBy("signature").agg(F.min(ends).alias("x"), F.max(ends).alias("y"), F.count("*").alias("n"))
-    rest = materialize(named.join(split.where("x.component != y.component"), "signature"))
+    rest = materialize(named.join(merged(split.where("x.component != y.component")), "signature"))
     small = rest.where(F.col("n") <= SMALL_BUCKET)
     other = small.select("signature", F.struct("component", "node").alias("other"))
-    across = small.join(other, "signature").where("component != other.component").select(
+    across = small.join(merged(other), "signature").where("component != other.component").select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
-    more = materialize(verify(across.join(pairs, ["a", "b"], "left_anti"), sets, percent))
+    more = materialize(verify(across.join(merged(pairs), ["a", "b"], "left_anti"), sets, percent))
     large = rest.where(F.col("n") > SMALL_BUCKET).select("signature", "node", "component")
     if not large.isEmpty():
         more = materialize(more.union(links_in_large_buckets(large, sets, percent)))
     if not more.isEmpty():
         # Only the components that the new links join are named anew.
         ends = found.select(F.col("node").alias("a"), F.col("component").alias("x"))
-        joined = more.join(ends, "a", "left").join(ends.toDF("b", "y"), "b", "left")
+        joined = more.join(merged(ends), "a", "left").join(merged(ends.toDF("b", "y")), "b", "left")
         renamed = components(joined.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-        known = found.join(renamed.toDF("component", "new"), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
-        found = materialize(known.union(renamed.join(found, "node", "left_anti")))
+        known = found.join(merged(renamed.toDF("component", "new")), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+        found = materialize(known.union(renamed.join(merged(found), "node", "left_anti")))
 
-    named = described.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = described.join(merged(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Stored, so that Spark can split the join at a component that holds many rows.
     smallest = materialize(named.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest")))
-    return named.join(smallest, "component", "left").select(
+    return named.join(merged(smallest), "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))
