@@ -9,6 +9,8 @@ from labprep.jobs.catalog import DEFAULT_SEED
 from labprep.operators.dedup import first_by_key
 from labprep.operators.ordering import assign_folds as folds_of
 from labprep.plans import pairs as pp
+from labprep.plans import scan_classifier as sc
+from labprep.plans.label_audit import audit_labels
 from labprep.plans.patterns import find_mislabelled, labelled_signals
 from labprep.presets import PAIRED_FOLDS, SIGNAL_FILE_BYTES
 from labprep.session import materialize, run_dir, write_report
@@ -90,6 +92,26 @@ def find_mislabelled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_mislabelled(materialize(labelled_signals(records(spark, data_dir), read_table(spark, data_dir, "diffraction_files"))))
 
 
+def audit_pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose label is in doubt: manifests, route and the image's name contradict each other."""
+    return audit_labels(materialize(pairs(spark, data_dir)), read_table(spark, data_dir, "diffraction_files"),
+                        read_table(spark, data_dir, "micrographs"))
+
+
+def evaluate_scan_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Final materials predicted from signals, each fold by a classifier that has not seen it.
+
+    Stores right and wrong predictions per material as a report, and a classifier trained on all scans.
+    """
+    files = read_table(spark, data_dir, "diffraction_files")
+    shapes = sc.scan_features(labelled_signals(records(spark, data_dir), files), files, seed)
+    predictions = sc.cross_validate(shapes)
+    write_report(sc.prediction_report(predictions), "evaluate_scan_classifier", "quality")
+    if model := sc.fit_materials(shapes):
+        model.save(f"{run_dir(spark, 'scan-classifier')}/model")
+    return predictions
+
+
 def write_paired_dataset(spark: SparkSession, data_dir: str, root: str | None = None,
                          seed: int = DEFAULT_SEED) -> pp.PairedBuild:
     """Build the paired dataset under ``root`` (a new run folder when not given)."""
