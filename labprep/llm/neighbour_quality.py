@@ -39,7 +39,7 @@ class FormCounter:
     """Shares of word forms and of repetition in a text."""
 
     def __init__(self):
-        self.words = WordTable(word_forms)
+        self.words = WordTable(word_forms, limit=300_000)
 
     def __call__(self, text: str | None) -> np.ndarray:
         raw = (text or "").encode()

@@ -43,7 +43,7 @@ class Shingles:
 
     def __init__(self, size: int):
         self.size = size
-        self.words = WordTable(lambda ws: np.array([xxhash.xxh3_64_intdigest(w) for w in ws], np.uint64))
+        self.words = WordTable(lambda ws: np.array([xxhash.xxh3_64_intdigest(w) for w in ws], np.uint64), limit=150_000)
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()  # of bytes, so only A-Z change
