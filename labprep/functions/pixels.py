@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from labprep.functions.strips import unpack
+
 _TYPE_SIZES = {1: 1, 2: 1, 3: 2, 4: 4, 6: 1, 7: 1, 8: 2, 9: 4, 16: 8}
 
 
@@ -71,8 +73,26 @@ def _ifd_entries(blob: bytes, order: str) -> dict[int, list[int]]:
     return tags
 
 
-def decode_tiff(blob: bytes | None) -> Image:
-    """Decode an uncompressed TIFF; raises ``DecodeError`` with a reason otherwise."""
+def _unpacked(strips: list[bytes], compression: int, strip_bytes: int, need: int) -> list[bytes]:
+    """The samples of compressed strips, which all but the last hold ``strip_bytes`` of."""
+    out = []
+    for i, strip in enumerate(strips):
+        expected = min(strip_bytes, need - i * strip_bytes)
+        try:
+            part = unpack(strip, compression)
+        except ValueError as error:
+            raise DecodeError(str(error)) from None
+        if len(part) < expected:
+            raise DecodeError("truncated")
+        out.append(part[:expected])
+    return out
+
+
+def decode_tiff(blob: bytes | None, compressed: bool = False) -> Image:
+    """Decode a TIFF, with ``compressed`` also one packed by LZW, PackBits or Deflate.
+
+    Anything else raises ``DecodeError`` with a reason.
+    """
     if not blob:
         raise DecodeError("empty")
     magic = bytes(blob[:4])
@@ -90,8 +110,11 @@ def decode_tiff(blob: bytes | None) -> Image:
         raise DecodeError(f"missing tag {exc.args[0]}") from None
     channels = tags.get(277, [1])[0]
     bits = tags.get(258, [1])
-    if tags.get(259, [1])[0] != 1:
+    compression = tags.get(259, [1])[0]
+    if compression != 1 and not compressed:
         raise DecodeError("unsupported: compressed")
+    if compression != 1 and tags.get(317, [1])[0] != 1:
+        raise DecodeError("unsupported: predictor")
     if tags.get(284, [1])[0] != 1:
         raise DecodeError("unsupported: planar samples")
     if channels not in (1, 3, 4) or len(set(bits)) != 1 or bits[0] not in (8, 16):
@@ -105,6 +128,8 @@ def decode_tiff(blob: bytes | None) -> Image:
         if off + cnt > len(blob):
             raise DecodeError("truncated")
         parts.append(blob[off:off + cnt])
+    if compression != 1:
+        parts = _unpacked(parts, compression, tags.get(278, [height])[0] * width * channels * depth, need)
     data = b"".join(parts)
     if len(data) < need or width == 0 or height == 0:
         raise DecodeError("truncated")

@@ -10,6 +10,7 @@ from labprep.functions.names import name_is_parseable, with_name_fields
 from labprep.functions.tiff import with_header_fields
 from labprep.jobs.catalog import DEFAULT_SEED, catalog, subset_specs
 from labprep.operators import images as im
+from labprep.plans.archive import match_archive
 from labprep.plans import patches as pt
 from labprep.plans import splits as spl
 from labprep.presets import DARK_THRESHOLD, DEFAULT_PATCH_SIZE
@@ -104,6 +105,13 @@ def flag_dark_images(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("s.max_value") < DARK_THRESHOLD).alias("is_dark")))
 
 
+def match_image_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every readable archive picture, the micrograph that it was saved anew from, if any."""
+    matches, rejects = match_archive(read_table(spark, data_dir, "archive_images"), read_table(spark, data_dir, "micrographs"))
+    write_report(rejects, "match_image_archive", "rejects")
+    return matches
+
+
 def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of per-image channel means and mean of per-image sample deviations (pixels / 255)."""
     files = micrographs(spark, data_dir)
