@@ -1,14 +1,17 @@
 """Toxicity by weak supervision: many lexicon and pattern voters, a label model, a linear classifier.
 
-Voters are words and word beginnings that occur almost only in texts labelled toxic. A generative
-model estimates by expectation maximisation how often each voter fires on toxic and on clean texts,
-and how voters correlate beyond that; correlated voters share their weight. A logistic regression
-then learns the model's posterior labels from how often each voter fires.
+Voters are words and word beginnings that occur almost only in texts labelled toxic, or that are
+frequent almost only there: some languages build toxic words from harmless syllables, which clean texts
+hold now and then. A generative model estimates by expectation maximisation how often each voter fires
+on toxic and on clean texts, and how voters correlate beyond that; correlated voters share their weight,
+and the given label is one more voter. A logistic regression then learns the model's posterior labels
+from how often each voter fires.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,56 +24,67 @@ from labprep.llm.text import WordTable
 
 STEMS = (4, 5, 6)  # letters of a word's beginning that can be a pattern
 LETTERS = re.compile(r"[^\W\d_]+")
+FREQUENT = 0.01  # share of a text's words from which a word beginning is frequent
 
 
 def stems(word: str) -> list[str]:
     return [word[:n] for n in STEMS if len(word) >= n]
 
 
-def find_voters(labelled: DataFrame, least: int = 4, precision: float = 0.85, most: int = 300) -> list[str]:
-    """Word beginnings found in at least ``least`` toxic texts and hardly in others, the widest first."""
+def find_voters(labelled: DataFrame, least: int = 4, precision: float = 0.85, most: int = 300) -> dict[str, bool]:
+    """Word beginnings found in at least ``least`` toxic texts and hardly in others, the widest first.
+
+    The value tells whether that only holds for texts in which the beginning is frequent.
+    """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for text, label in zip(rows["text"], rows["label"], strict=True):
-                found = {s for w in set(LETTERS.findall((text or "").lower())) for s in stems(w)}
-                yield pd.DataFrame({"stem": list(found), "label": label}, dtype=object)
+                found = Counter(s for w in LETTERS.findall((text or "").lower()) for s in stems(w))
+                enough = FREQUENT * len((text or "").encode().split())
+                yield pd.DataFrame({"stem": list(found), "often": [n >= enough for n in found.values()], "label": label}, dtype=object)
 
-    counts = labelled.mapInPandas(split, "stem string, label int").groupBy("stem").agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    both = F.explode(F.when(F.col("often"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))).alias("frequent")
+    counts = labelled.mapInPandas(split, "stem string, often boolean, label int").select("stem", both, "label").groupBy(
+        "stem", "frequent").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     rows = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= precision * F.col("n"))).orderBy(
-        F.desc("toxic"), F.length("stem"), "stem").limit(4 * most).collect()
-    voters: list[str] = []
-    for row in sorted(rows, key=lambda r: len(r["stem"])):  # a shorter pattern covers its extensions
+        F.desc("toxic"), F.length("stem"), "stem", "frequent").limit(4 * most).collect()
+    voters: dict[str, bool] = {}
+    for row in sorted(rows, key=lambda r: (r["frequent"], len(r["stem"]))):
+        # A shorter pattern covers its extensions, and one that need not be frequent covers itself.
         if not any(row["stem"].startswith(v) for v in voters):
-            voters.append(row["stem"])
-    rank = {r["stem"]: i for i, r in enumerate(rows)}
-    return sorted(voters, key=rank.__getitem__)[:most]
+            voters[row["stem"]] = row["frequent"]
+    rank = {(r["stem"], r["frequent"]): i for i, r in enumerate(rows)}
+    return dict(sorted(voters.items(), key=rank.__getitem__)[:most])
 
 
 class Votes:
     """How often each voter fires on a text."""
 
-    def __init__(self, voters: list[str]):
+    def __init__(self, voters: list[str], frequent: list[bool]):
         self.voters = {v: i for i, v in enumerate(voters, 1)}
+        self.frequent = np.array(frequent, bool)
         self.words = WordTable(self.measure)
 
     def measure(self, words: list[bytes]) -> np.ndarray:
+        """For each word the voter of its beginning, and the one that only fires if the beginning is frequent."""
         get = self.voters.get
-        out = np.zeros((len(words), 1), np.int32)
+        out = np.zeros((len(words), 2), np.int32)
         for i, raw in enumerate(words):
             for word in LETTERS.findall(raw.decode().lower()):
-                for n in STEMS:
-                    if hit := get(word[:n]):
-                        out[i] = hit
+                for stem in stems(word):
+                    if hit := get(stem):
+                        out[i, int(self.frequent[hit - 1])] = hit
         return out
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().split()
         if not words:
             return np.zeros(len(self.voters))
-        hits = self.words.look_up(words)[:, 0]
-        return np.bincount(hits[hits > 0], minlength=len(self.voters) + 1)[1:].astype(float)
+        hits = self.words.look_up(words).ravel()
+        votes = np.bincount(hits[hits > 0], minlength=len(self.voters) + 1)[1:].astype(float)
+        votes[self.frequent & (votes < FREQUENT * len(words))] = 0
+        return votes
 
 
 def label_posteriors(fired: np.ndarray, prior: float, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +116,7 @@ def features(votes: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class ToxicityModel:
     voters: list[str]
+    frequent: list[bool]  # whether a voter only fires where it is frequent
     weights: np.ndarray
 
     def score(self, votes: np.ndarray) -> np.ndarray:
@@ -110,10 +125,11 @@ class ToxicityModel:
 
 def fit_toxicity(labelled: DataFrame, steps: int = 800) -> ToxicityModel:
     """The classifier of a bounded table of ``text`` and ``label``; without toxic rows all texts score low."""
-    voters = find_voters(labelled)
+    found = find_voters(labelled)
+    voters, frequent = list(found), list(found.values())
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        votes = Votes(voters)
+        votes = Votes(voters, frequent)
         for rows in batches:
             yield pd.DataFrame({"votes": [votes(t).tolist() for t in rows["text"]], "label": rows["label"]})
 
@@ -122,12 +138,14 @@ def fit_toxicity(labelled: DataFrame, steps: int = 800) -> ToxicityModel:
     weights = np.zeros(len(voters) + 3)
     weights[0] = -4.0
     if len(rows) and voters:
-        target, _ = label_posteriors(votes > 0, float(np.clip(rows["label"].mean(), 0.01, 0.99)))
+        given = np.column_stack([votes > 0, rows["label"] == 1])
+        target, _ = label_posteriors(given, float(np.clip(rows["label"].mean(), 0.01, 0.99)))
         x = features(votes)
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
             weights -= 1.0 * (x.T @ (p - target) / len(x) + 1e-5 * weights)
-    return ToxicityModel(voters, weights)
+            weights[1:] = np.maximum(weights[1:], 0)  # a voter that fires never lowers the score
+    return ToxicityModel(voters, frequent, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, id_col: str = "doc_id",
@@ -141,7 +159,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        votes = Votes(shared.value.voters)
+        votes = Votes(shared.value.voters, shared.value.frequent)
         for texts in batches:
             yield pd.Series(shared.value.score(np.array([votes(t) for t in texts]).reshape(len(texts), -1)))
 

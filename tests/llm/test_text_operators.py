@@ -228,6 +228,21 @@ def test_training_rows_may_lack_text(spark):
     assert fit_neighbours(labelled(spark, rows)).labels.sum() == 21
 
 
+def test_toxic_words_that_clean_texts_hold_now_and_then(spark):
+    """Texts made up for the test: a word is toxic where it is frequent, and every third clean text holds it once."""
+    def text(i: int, toxic: int) -> str:
+        words = prose(i, 300).split()
+        for k in range(8 if toxic else int(i % 3 == 0)):
+            words[30 * k + i % 30] = "snarl"
+        return " ".join(words)
+
+    rows = [(text(i, i % 4 == 0), int(i % 4 == 0)) for i in range(240)]
+    model = fit_toxicity(labelled(spark, rows[:160]))
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows) if i >= 160], "doc_id int, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert min(s for i, s in scores.items() if rows[i][1]) > max(s for i, s in scores.items() if not rows[i][1])
+
+
 def test_new_rule_version_replaces_its_findings(spark):
     """Two scans with one ledger; the keys are made up for the test."""
     texts = ["key-1234 and pin-77", "key-12", None]
