@@ -7,7 +7,7 @@ sample at a time, and returns float32 values.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labprep.functions.large_rows import large_row_udf
+
 
 def apply_column_transform(df: DataFrame, column: str, fn: Callable[[Column], Column],
                            out: str | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def float_lists(samples: list[np.ndarray], valid: pa.Array) -> pa.Array:
 def _array_udf(fn: Callable[[np.ndarray], np.ndarray], dtype: str):
     source = np.dtype(dtype)
 
-    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    @large_row_udf(T.ArrayType(T.FloatType()))
     def run(values: pa.Array) -> pa.Array:
         binary = pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type)
         samples = (np.frombuffer(v.as_buffer(), source) if binary else v.values.to_numpy(zero_copy_only=False)
@@ -59,8 +61,9 @@ def image_values(fn: Callable[[np.ndarray], object], returns: T.DataType | str,
     kind = T.DataType.fromDDL(returns) if isinstance(returns, str) else returns
 
     @F.pandas_udf(kind)
-    def run(data: pd.Series, c: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
-        images = (np.frombuffer(d, np.uint8).reshape(shape).astype(np.float32) for d, *shape in zip(data, c, h, w, strict=True))
-        return pd.Series([fn(image) for image in images], dtype=object)
+    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for data, *shape in zip(*batch, strict=True):
+                yield pd.Series([fn(np.frombuffer(data, np.uint8).reshape(shape).astype(np.float32))], dtype=object)
 
     return run(pixels, channels, height, width)

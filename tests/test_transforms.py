@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from labprep.operators.images import pixel_udf
 from labprep.operators.transforms import apply_array_transform, apply_column_transform
 
 
@@ -23,3 +26,12 @@ def test_column_transform_stays_native(spark):
     out = apply_column_transform(df, "intensity", lambda c: F.transform(c, lambda v: v * 2), "doubled")
     assert out.first().doubled == [2.0, 6.0]
     assert "ArrowEvalPython" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_rows_reach_python_one_by_one(spark):
+    """Whatever the size of Spark's batches, memory holds one image's result or one sample's."""
+    rows = spark.range(40).coalesce(1).select("id", F.array(F.col("id").cast("float")).alias("sample"))
+    held = pixel_udf(T.IntegerType())(lambda ids, samples: pa.array([len(ids)] * len(ids), pa.int32()))
+    assert {r[0] for r in rows.select(held("id", "sample")).collect()} == {1}
+    doubled = apply_array_transform(rows, "sample", lambda a: a * 2, "doubled")
+    assert [r["doubled"] for r in doubled.orderBy("id").collect()] == [[2.0 * i] for i in range(40)]
