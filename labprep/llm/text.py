@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,17 @@ class _Index(dict):
         return number
 
 
+def return_memory() -> None:
+    """Give memory that this Python worker has freed back to the system.
+
+    Workers wait for later tasks, and the C library and Arrow keep freed memory for them. On an executor
+    that adds up beside the workers of the next step.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
+
+
 _kept: dict = {}
 
 
@@ -105,6 +118,10 @@ class WordTable:
         self.measure, self.limit = measure, limit
         self.index, self.rows, self.used = _Index(), None, 0
 
+    def __del__(self):
+        self.index = self.rows = None
+        return_memory()
+
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """The row number in ``rows`` of each word; valid until the next call."""
         if len(self.index) > self.limit:
