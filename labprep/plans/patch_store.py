@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labprep.functions.large_rows import LARGE_ROW_FILES
 from labprep.functions.instrument import footer_rows
 from labprep.operators.filters import SubsetSpec
 from labprep.operators.joins import join_wanted, maybe_broadcast
@@ -160,7 +161,8 @@ def _write(spark: SparkSession, root: str, arrived: DataFrame, files: DataFrame,
         refused = copied.where(F.col("reason").isNotNull()).select("split", "hash", "reason")
         rows = rows.unionByName(refused, allowMissingColumns=True)
     run = f"run-{uuid.uuid4().hex}"
-    rows.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept", "split").parquet(f"{root}/pixels/run={run}")
+    rows.withColumn("kept", F.col("reason").isNull()).write.options(**LARGE_ROW_FILES).partitionBy("kept", "split") \
+        .parquet(f"{root}/pixels/run={run}")
 
     outcome = spark.read.schema(PIXELS).option("basePath", f"{root}/pixels").parquet(f"{root}/pixels/run={run}") \
         .select("split", "hash", "run", "reason").distinct()

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labprep.functions.large_rows import LARGE_ROW_FILES
 from labprep.operators.dedup import first_by_key
 from labprep.session import path_exists
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
+    df.write.options(**LARGE_ROW_FILES).mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
