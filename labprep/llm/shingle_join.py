@@ -15,6 +15,8 @@ in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -121,7 +123,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets overlap enough."""
+    """The pairs ``a``, ``b`` whose sets overlap enough.
+
+    Joining sets to pairs moves each set several times. So half of the nodes is paired with half of them at a
+    time, and disks hold the moved sets of one such part only.
+    """
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -132,9 +138,18 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(p) + len(q) - both))
         return pd.Series(out, dtype=bool)
 
+    def half(df: DataFrame, node: str, i: int) -> DataFrame:
+        return df.where(F.pmod(F.xxhash64(node), F.lit(2)) == i)
+
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(merged(left), "a").join(merged(right), "b").where(linked("x", "y")).select("a", "b")
+    parts = []
+    for i, j in product(range(2), repeat=2):
+        part = half(half(pairs, "a", i), "b", j).join(merged(half(left, "a", i)), "a").join(merged(half(right, "b", j)), "b")
+        parts.append(materialize(part.where(linked("x", "y")).select("a", "b")))
+        del part
+        release_steps(sets.sparkSession)
+    return reduce(DataFrame.union, parts)
 
 
 def joining_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -193,6 +208,15 @@ def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> Da
         lambda _, rows: joining_links(rows, percent), "a bigint, b bigint")
 
 
+def shared_signatures(measured: DataFrame) -> DataFrame:
+    """Signatures that several nodes have: ``signature``, ``node`` and the ``first`` and ``last`` of its nodes."""
+    nodes = measured.where("node is not null").groupBy("node").agg(F.first("signatures").alias("signatures"))
+    entries = nodes.select("node", F.explode("signatures").alias("signature"))
+    bucket = Window.partitionBy("signature")
+    return stored(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
+                                 F.max("node").over(bucket).alias("last")).where("first != last"))
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Per row its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -202,12 +226,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     id link but give no component its name; ids may repeat, also with different texts; other columns are not
     read; an empty table gives no rows. Overlaps are counted on 64-bit hashes of the shingles.
     """
-    described = materialize(describe(docs, size, percent, id_col, text_col))
-    nodes = described.where("node is not null").groupBy("node").agg(F.first("signatures").alias("signatures"))
-    entries = nodes.select("node", F.explode("signatures").alias("signature"))
-    bucket = Window.partitionBy("signature")
-    buckets = stored(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
-                                         F.max("node").over(bucket).alias("last")).where("first != last"))
+    measured = materialize(describe(docs, size, percent, id_col, text_col))
+    described, buckets = materialize(measured.drop("signatures")), shared_signatures(measured)
+    del measured  # most signatures belong to one node only; their copy can go
     stars = buckets.select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
     pairs = materialize(stars.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
@@ -221,9 +242,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     # One text of each node; its row is known by a hash, as ids may be null or repeated.
     wanted = buckets.select("node").distinct().join(described.groupBy("node").agg(F.min("row").alias("row")).hint("merge"), "node")
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    sets = materialize(wanted.join(merged(texts), "row").select("node", shingle_bytes("text").alias("shingles")).dropDuplicates(["node"]))
+    sets = materialize(wanted.join(merged(texts), "row").dropDuplicates(["row"]).select("node", shingle_bytes("text").alias("shingles")))
     release_steps(docs.sparkSession)
-    links = materialize(verify(pairs, sets, percent))
+    links = verify(pairs, sets, percent)
     found = components(links)
 
     # Buckets that still hold several components: compare across those.
@@ -235,7 +256,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     other = small.select("signature", F.struct("component", "node").alias("other"))
     across = small.join(merged(other), "signature").where("component != other.component").select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
-    more = materialize(verify(across.join(merged(pairs), ["a", "b"], "left_anti"), sets, percent))
+    more = verify(materialize(across.join(merged(pairs), ["a", "b"], "left_anti")), sets, percent)
     large = rest.where(F.col("n") > SMALL_BUCKET).select("signature", "node", "component")
     if not large.isEmpty():
         more = materialize(more.union(links_in_large_buckets(large, sets, percent)))

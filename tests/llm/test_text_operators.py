@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labprep.llm import shingle_join
 from labprep.llm.byte_language import fit_languages, predict_language
@@ -274,3 +275,13 @@ def test_links_through_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in link_documents(docs, 5, 80).collect())
     assert found == [(0, 1), (1, 1), (2, 1), (7, 7), (7, 7), (8, 7), (9, 7)]
+
+
+def test_overlaps_are_counted_for_a_part_of_the_pairs_at_a_time(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(shingle_join, "materialize", lambda df: parts.append(df.count()) or df)
+    sets = spark.range(200).select(F.col("id").alias("node"), F.lit(np.arange(9, dtype=np.uint64).tobytes()).alias("shingles"))
+    pairs = spark.range(199).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = shingle_join.verify(pairs, sets, 90)
+    assert sorted(map(tuple, found.collect())) == [(i, i + 1) for i in range(199)]
+    assert sum(parts) == 199 and max(parts) < 100
