@@ -43,16 +43,20 @@ class WordTokens:
 
         self.tokenizer, self.limit = Tokenizer.from_str(model.decode()), limit
         self.known: dict[bytes, bytes] = {}
+        self.mark = np.frombuffer(self.encode(["\0"])[0], np.uint32)[-1:]
 
     def ids(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words, known = self.words((text or "").encode()), self.known
-        if new := set(words).difference(known):
+        found = list(map(known.get, words))
+        if None in found:
+            at = [i for i, ids in enumerate(found) if ids is None]
             if len(known) > self.limit:
                 known.clear()
-                new = set(words)
-            self.learn(list(new))
-        return b"".join(map(known.__getitem__, words))
+            self.learn(list({words[i] for i in at}))
+            for i in at:
+                found[i] = known[words[i]]
+        return b"".join(found)
 
     @staticmethod
     def words(raw: bytes) -> list[bytes]:
@@ -64,8 +68,18 @@ class WordTokens:
     def learn(self, words: list[bytes]) -> None:
         for i in range(0, len(words), 10_000):
             some = words[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(some, encoded, strict=True))
+            self.known.update(zip(some, self.encoded(some), strict=True))
+
+    def encoded(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. One call encodes all of them, with a zero character between words as a mark."""
+        ids = self.encode([b" \0 ".join([*words, b""]).decode()])[0]
+        ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark) * 4
+        if len(ends) != len(words):  # a word holds the mark itself
+            return self.encode([w.decode() for w in words])
+        return [ids[start:end] for start, end in zip([0, *(ends + 4).tolist()], ends.tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def token_pieces(spark, text: Column, length: int = 2048, end_id: int = 0,

@@ -16,7 +16,7 @@ from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
 from labprep.llm.personal_data import STATES, WINDOW, crf_gradients, find_personal_data, fit_tagger, log_sum, rule_spans, windows
 from labprep.llm.secret_ledger import Rule, findings_by_path, scan_new
-from labprep.llm.sequence_packing import pack_documents
+from labprep.llm.sequence_packing import WordTokens, pack_documents
 from labprep.llm.shingle_join import link_documents
 from labprep.llm.template_decontamination import find_benchmark_items
 from labprep.llm.token_counts import count_tokens
@@ -146,6 +146,21 @@ def test_sequences_are_gapless_and_never_too_long(spark):
     assert len(fill) <= 1.05 * sum(fill.values()) / 2048 + 1
 
 
+def test_new_words_of_a_text_are_tokenized_in_one_call():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, "rb") as f:
+        tokens = WordTokens(f.read())
+    library, calls = Tokenizer.from_file(file), []
+    encode = tokens.encode
+    tokens.encode = lambda texts: calls.append(len(texts)) or encode(texts)
+    # Made-up texts: zero characters, a combining mark by itself, wide spaces and special tokens.
+    for text in (prose(3, 300), "a\0b \0 c", "e \u0301x \u3000y\u2003z", "<|endoftext|> A<|startoftext|>b", "It's 12.5%, ok."):
+        assert np.frombuffer(tokens.ids(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert calls[0] == 1
+
+
 def test_reworded_benchmark_item_is_found_and_mixed_values_are_not(spark):
     item = "A train leaves with 12 cars and after one stop it has 12 cars again while 30 people wait for the late bus"
     docs = [(1, item.replace("12", "17").replace("30", "41")), (2, item.replace("12", "17", 1)), (3, prose(1, 50)), (4, "So " + item)]
