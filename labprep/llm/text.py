@@ -92,6 +92,13 @@ def return_memory() -> None:
 _kept: dict = {}
 
 
+def release_kept() -> None:
+    """Free the object that ``keep`` holds, if any."""
+    if _kept:
+        _kept.clear()
+        return_memory()
+
+
 def keep(make: Callable, *args):
     """``make(*args)``, the one large object that this Python worker keeps from task to task.
 
@@ -99,7 +106,7 @@ def keep(make: Callable, *args):
     """
     key = (make, *args)
     if key not in _kept:
-        _kept.clear()
+        release_kept()
         _kept[key] = make(*args)
     return _kept[key]
 
@@ -114,7 +121,7 @@ class WordTable:
     """
 
     def __init__(self, measure: Callable[[list[bytes]], np.ndarray], limit: int = 800_000):
-        _kept.clear()  # an earlier job's object would take memory beside this table
+        release_kept()  # an earlier job's object would take memory beside this table
         self.measure, self.limit = measure, limit
         self.index, self.rows, self.used = _Index(), None, 0
 

@@ -14,7 +14,7 @@ from labprep.llm import shingle_join
 from labprep.llm.byte_language import fit_languages, predict_language
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
-from labprep.llm.personal_data import STATES, WINDOW, crf_gradients, find_personal_data, fit_tagger, log_sum, rule_spans, windows
+from labprep.llm.personal_data import STATES, WINDOW, crf_gradients, find_personal_data, fit_tagger, log_sum, mask_personal_data, rule_spans, windows
 from labprep.llm.secret_ledger import Rule, findings_by_path, scan_new
 from labprep.llm.sequence_packing import WordTokens, pack_documents
 from labprep.llm.shingle_join import link_documents
@@ -228,6 +228,14 @@ def test_tagger_learns_the_rules_spans(spark):
     assert any(s < end and e > start and kind == 0 for s, kind, e in tagger.spans(text))
 
 
+def test_texts_are_masked_in_one_python_step(spark):
+    # Made-up addresses for this test.
+    docs = spark.createDataFrame([(1, "write to ann@mail.example.com or 10.0.0.1 now"), (2, None), (3, "nothing")], "doc_id int, text string")
+    masked = mask_personal_data(docs, None)
+    assert {r["doc_id"]: r["text"] for r in masked.collect()} == {1: "write to <email> or <ip> now", 2: None, 3: "nothing"}
+    assert masked._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     network = fit_languages(docs.where("doc_id % 5 != 0"), steps=300)
