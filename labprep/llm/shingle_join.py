@@ -24,12 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labprep.llm.text import WordTable, release_steps, stored
-from labprep.session import materialize
+from labprep.llm.text import WordTable, release_steps
+from labprep.session import materialize, run_dir
 
 BAND_WIDTH = 1.5
 SPARE = 2
 SMALL_BUCKET = 50
+#: Steps in which signatures are moved, and parts of the nodes on each side when pairs are verified.
+SIGNATURE_PARTS, NODE_PARTS = 4, 3
 #: Most nodes and bytes of shingles in a block; two blocks are compared in one step.
 BLOCK_NODES, BLOCK_BYTES = 1000, 8_000_000
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -125,8 +127,8 @@ def components(links: DataFrame) -> DataFrame:
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets overlap enough.
 
-    Joining sets to pairs moves each set several times. So half of the nodes is paired with half of them at a
-    time, and disks hold the moved sets of one such part only.
+    Joining sets to pairs moves each set several times. So a part of the nodes is paired with a part of them at a
+    time, and disks hold the moved sets of two such parts only.
     """
 
     @F.pandas_udf("boolean")
@@ -138,14 +140,14 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(p) + len(q) - both))
         return pd.Series(out, dtype=bool)
 
-    def half(df: DataFrame, node: str, i: int) -> DataFrame:
-        return df.where(F.pmod(F.xxhash64(node), F.lit(2)) == i)
+    def some(df: DataFrame, node: str, i: int) -> DataFrame:
+        return df.where(F.pmod(F.xxhash64(node), F.lit(NODE_PARTS)) == i)
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     parts = []
-    for i, j in product(range(2), repeat=2):
-        part = half(half(pairs, "a", i), "b", j).join(merged(half(left, "a", i)), "a").join(merged(half(right, "b", j)), "b")
+    for i, j in product(range(NODE_PARTS), repeat=2):
+        part = some(some(pairs, "a", i), "b", j).join(merged(some(left, "a", i)), "a").join(merged(some(right, "b", j)), "b")
         parts.append(materialize(part.where(linked("x", "y")).select("a", "b")))
         del part
         release_steps(sets.sparkSession)
@@ -209,12 +211,22 @@ def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> Da
 
 
 def shared_signatures(measured: DataFrame) -> DataFrame:
-    """Signatures that several nodes have: ``signature``, ``node`` and the ``first`` and ``last`` of its nodes."""
-    nodes = measured.where("node is not null").groupBy("node").agg(F.first("signatures").alias("signatures"))
-    entries = nodes.select("node", F.explode("signatures").alias("signature"))
-    bucket = Window.partitionBy("signature")
-    return stored(entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
-                                 F.max("node").over(bucket).alias("last")).where("first != last"))
+    """Signatures that several nodes have: ``signature``, ``node`` and the ``first`` and ``last`` of its nodes.
+
+    Most signatures belong to one node only, but all must move to find the others. So a part of them moves at a
+    time, and disks hold the moved signatures of one such part only.
+    """
+    bucket, path = Window.partitionBy("signature"), run_dir(measured.sparkSession, "signatures")
+    for i in range(SIGNATURE_PARTS):
+        part = F.filter("signatures", lambda s: F.pmod(s, F.lit(SIGNATURE_PARTS)) == i)
+        nodes = measured.where("node is not null").groupBy("node").agg(F.first(part).alias("signatures"))
+        entries = nodes.select("node", F.explode("signatures").alias("signature"))
+        shared = entries.select("signature", "node", F.min("node").over(bucket).alias("first"),
+                                F.max("node").over(bucket).alias("last")).where("first != last")
+        shared.write.parquet(f"{path}/part={i}")
+        del nodes, entries, shared
+        release_steps(measured.sparkSession)
+    return measured.sparkSession.read.parquet(path).drop("part")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",

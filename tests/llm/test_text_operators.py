@@ -308,3 +308,14 @@ def test_overlaps_are_counted_for_a_part_of_the_pairs_at_a_time(spark, monkeypat
     found = shingle_join.verify(pairs, sets, 90)
     assert sorted(map(tuple, found.collect())) == [(i, i + 1) for i in range(199)]
     assert sum(parts) == 199 and max(parts) < 100
+
+
+def test_signatures_are_moved_a_part_at_a_time(spark):
+    nodes = {node: [7919 * k for k in range(node, node + 3)] for node in range(-100, 100)}
+    measured = spark.createDataFrame([*nodes.items(), (5, nodes[5]), (None, [])], "node bigint, signatures array<bigint>")
+    found = shingle_join.shared_signatures(measured)
+    holders = {s: [node for node in nodes if s in nodes[node]] for s in sum(nodes.values(), [])}
+    assert sorted(map(tuple, found.select("signature", "node", "first", "last").collect())) == sorted(
+        (s, node, min(held), max(held)) for s, held in holders.items() if len(held) > 1 for node in held)
+    parts = [r["count"] for r in found.groupBy(F.regexp_extract(F.input_file_name(), "part=[0-9]+", 0)).count().collect()]
+    assert max(parts) < sum(parts) / 2
