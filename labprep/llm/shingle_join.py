@@ -30,8 +30,9 @@ from labprep.session import materialize, run_dir
 BAND_WIDTH = 1.5
 SPARE = 2
 SMALL_BUCKET = 50
-#: Steps in which signatures are moved, and parts of the nodes on each side when pairs are verified.
-SIGNATURE_PARTS, NODE_PARTS = 4, 3
+#: Parts in which signatures, and the nodes on each side of the pairs to verify, are moved. More parts need less
+#: disk, but every step takes memory of the driver.
+SIGNATURE_PARTS = NODE_PARTS = 2
 #: Most nodes and bytes of shingles in a block; two blocks are compared in one step.
 BLOCK_NODES, BLOCK_BYTES = 1000, 8_000_000
 A, B, C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -196,6 +197,7 @@ def links_in_large_buckets(rest: DataFrame, sets: DataFrame, percent: int) -> Da
     size = F.octet_length("shingles") / 8
     members = materialize(members.join(merged(own), "node", "left").where(
         100 * (size - F.coalesce("own", F.lit(0))) >= percent * size).drop("own"))
+    release_steps(rest.sparkSession)
 
     near = rest.join(merged(members.select("node")), "node", "left_semi")
     firsts = near.groupBy("signature").agg(F.min("node").alias("a"))
@@ -264,6 +266,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     ends = F.struct("component", "node")
     split = named.groupBy("signature").agg(F.min(ends).alias("x"), F.max(ends).alias("y"), F.count("*").alias("n"))
     rest = materialize(named.join(merged(split.where("x.component != y.component")), "signature"))
+    release_steps(docs.sparkSession)
     small = rest.where(F.col("n") <= SMALL_BUCKET)
     other = small.select("signature", F.struct("component", "node").alias("other"))
     across = small.join(merged(other), "signature").where("component != other.component").select(
@@ -272,6 +275,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     large = rest.where(F.col("n") > SMALL_BUCKET).select("signature", "node", "component")
     if not large.isEmpty():
         more = materialize(more.union(links_in_large_buckets(large, sets, percent)))
+        release_steps(docs.sparkSession)
     if not more.isEmpty():
         # Only the components that the new links join are named anew.
         ends = found.select(F.col("node").alias("a"), F.col("component").alias("x"))
@@ -279,6 +283,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
         renamed = components(joined.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
         known = found.join(merged(renamed.toDF("component", "new")), "component", "left").select("node", F.coalesce("new", "component").alias("component"))
         found = materialize(known.union(renamed.join(merged(found), "node", "left_anti")))
+        release_steps(docs.sparkSession)
 
     named = described.join(merged(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Stored, so that Spark can split the join at a component that holds many rows.
