op5_byte_language: new words of several texts run through the network together

Symptom: Identifying languages took 923 seconds of Python CPU per GB over 0.51 GB of documents, nearly all in one stage.
Evidence: A profile shows the network called once per text with about 66 new words, so calls and padding cost more than the arithmetic.
Fix: Words of several texts are looked up at once, and new ones run in blocks of similar length; what only training needs is no longer kept.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1215 -> 617 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 95 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8753 -> 3511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 218 -> 84 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 670 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,8 +8,9 @@ through time in NumPy on a bounded sample of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from labprep.llm.text import WordTable, free_name, sample_rows
 
 LONGEST = 24  # bytes of one sequence; longer words are read in several
+GROUP_WORDS = 20_000  # words of the texts that are looked up together
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -36,7 +38,8 @@ class Direction:
                 "v": rng.normal(0, scale, (hidden, hidden)).astype(np.float32)}
 
     @staticmethod
-    def run(p: dict, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list]:
+    def run(p: dict, x: np.ndarray, there: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """The states after each byte and, for training, what each step computed."""
         n, hidden = len(x), len(p["v"])
         h, states, steps = np.zeros((n, hidden), np.float32), np.empty((x.shape[1], n, hidden), np.float32), []
         for t in range(x.shape[1]):
@@ -44,7 +47,8 @@ class Direction:
             gates = sigmoid(a[:, : 2 * hidden] + h @ p["u"])
             update, reset = gates[:, :hidden] * there[:, t, None], gates[:, hidden:]
             new = np.tanh(a[:, 2 * hidden :] + (reset * h) @ p["v"])
-            steps.append((h, gates[:, :hidden], update, reset, new))
+            if training:
+                steps.append((h, gates[:, :hidden], update, reset, new))
             h = h + update * (new - h)
             states[t] = h
         return states, steps
@@ -84,12 +88,12 @@ class ByteNetwork:
     backward: dict[str, np.ndarray]
     out: dict[str, np.ndarray]
 
-    def positions(self, words: list[bytes]):
+    def positions(self, words: list[bytes], training: bool = False):
         """Per position and word the language probabilities, and what training needs."""
         x, y, there = pad(words)
         sizes = there.sum(1).astype(int)
-        a, steps_a = Direction.run(self.forward, x, there)
-        b, steps_b = Direction.run(self.backward, y, there)
+        a, steps_a = Direction.run(self.forward, x, there, training)
+        b, steps_b = Direction.run(self.backward, y, there, training)
         turn = np.maximum(sizes - 1 - np.arange(x.shape[1])[:, None], 0)  # place of a position in the reversed word
         at = (turn, np.arange(len(words)))
         both = np.concatenate([a, b[at]], axis=2)
@@ -117,7 +121,7 @@ class ByteNetwork:
         hidden = len(self.forward["v"])
         for step in range(1, steps + 1):
             pick = rng.integers(0, len(words), batch)
-            p, both, there, (x, steps_a), (y, steps_b), at = self.positions([words[i] for i in pick])
+            p, both, there, (x, steps_a), (y, steps_b), at = self.positions([words[i] for i in pick], training=True)
             dz = p.copy()
             dz[:, np.arange(batch), targets[pick]] -= 1
             dz *= there.T[:, :, None] / there.sum()
@@ -136,6 +140,26 @@ class ByteNetwork:
                     group[k] -= now * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
 
 
+def text_sums(texts: Iterable[str | None], table: WordTable) -> Iterator[np.ndarray]:
+    """Per text the summed rows of its words, zeros without a word.
+
+    Texts bring few new words each, so those of several texts are measured in one call.
+    """
+    def sums() -> Iterator[np.ndarray]:
+        rows = table.look_up(words) if words else np.zeros((0, 1))
+        return (rows[first:end].sum(0, dtype=np.float64) for first, end in pairwise([0, *accumulate(sizes)]))
+
+    words, sizes = [], []
+    for text in texts:
+        found = (text or "").encode().split()
+        words += found
+        sizes.append(len(found))
+        if len(words) >= GROUP_WORDS:
+            yield from sums()
+            words, sizes = [], []
+    yield from sums()
+
+
 def fit_languages(docs: DataFrame, max_docs: int = 3000, words_per_doc: int = 60, hidden: int = 16, steps: int = 800,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
     """The network trained on at most ``max_docs`` documents with a language; None if there are none."""
@@ -175,9 +199,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None, id_col: str =
         table = net and WordTable(net.word_sums)
         for texts in batches:
             out = []
-            for text in texts:
-                words = (text or "").encode().split() if net else []
-                total = table.look_up(words).sum(0, dtype=np.float64) if words else np.zeros(1)
+            for total in text_sums(texts, table) if net else repeat(np.zeros(1), len(texts)):
                 best = int(total[:-1].argmax()) if total[-1] else -1
                 out.append((net.languages[best], min(1.0, total[best] / total[-1])) if total[-1] else ("und", 0.0))
             yield pd.DataFrame(out, columns=["lang_pred", "score"]).astype({"lang_pred": object})

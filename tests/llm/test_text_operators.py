@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from labprep.llm import shingle_join
-from labprep.llm.byte_language import fit_languages, predict_language
+from labprep.llm import byte_language, shingle_join
+from labprep.llm.byte_language import fit_languages, predict_language, text_sums
 from labprep.llm.fertility import apply_quality_rules
 from labprep.llm.neighbour_quality import fit_neighbours, score_quality
 from labprep.llm.personal_data import STATES, WINDOW, crf_gradients, find_personal_data, fit_tagger, log_sum, mask_personal_data, rule_spans, windows
@@ -19,6 +19,7 @@ from labprep.llm.secret_ledger import Rule, findings_by_path, scan_new
 from labprep.llm.sequence_packing import WordTokens, pack_documents
 from labprep.llm.shingle_join import link_documents
 from labprep.llm.template_decontamination import find_benchmark_items
+from labprep.llm.text import WordTable
 from labprep.llm.token_counts import count_tokens
 from labprep.llm.weak_toxicity import fit_toxicity, score_toxicity
 
@@ -243,6 +244,22 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert np.mean([r["lang"] == r["lang_pred"] for r in held_out]) > 0.95
 
 
+def test_new_words_of_several_texts_are_measured_in_one_call(monkeypatch):
+    calls = []
+
+    def measure(words):
+        calls.append(words)
+        return np.array([[len(w), 1] for w in words], np.float32)
+
+    texts = [None, "", "a bb", " \n", "bb ccc bb", "a", None]
+    expected = [sum(map(len, (t or "").split())) for t in texts]
+    assert [t[0] for t in text_sums(texts, WordTable(measure))] == expected
+    assert calls == [[b"a", b"bb", b"ccc"]]
+    monkeypatch.setattr(byte_language, "GROUP_WORDS", 2)
+    assert [t[0] for t in text_sums(texts, WordTable(measure))] == expected
+    assert [t[-1] for t in text_sums([None, ""], WordTable(measure))] == [0, 0]
+
+
 def test_training_rows_may_lack_text(spark):
     rows = [(prose(i, 30) + " grumbled" * (i % 2), i % 2) for i in range(40)] + [(None, 1), ("", 0), ("12 #", 0)]
     model = fit_toxicity(labelled(spark, rows))
