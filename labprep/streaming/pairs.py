@@ -65,6 +65,18 @@ def _earlier(spark: SparkSession, root: str, name: str, schema: str, batch_id: i
     return spark.createDataFrame([], schema + ", batch_id int") if rows is None else rows.where(F.col("batch_id") < batch_id)
 
 
+def wanted_rows(spark: SparkSession, root: str, name: str, schema: str, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The stored row of each file in ``wanted``, which has ``path``, ``hash16``, ``batch_id`` and a unique ``key``.
+
+    Signals and images are large, so only the batches that hold a wanted file are read, and only wanted rows are moved.
+    """
+    wanted = materialize(wanted)
+    batches = [r.batch_id for r in wanted.select("batch_id").distinct().collect()]
+    stored = read_batches(spark, f"{root}/{name}", schema).where(F.col("batch_id").isin(batches)).drop("reason")
+    # A batch may bring a file twice.
+    return join_wanted(stored, wanted, ["path", "hash16", "batch_id"]).dropDuplicates(key)
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, seed: int = 0, folder: str = PAIRS_ROOT) -> None:
     """Judge one batch of arrived files and decide every pair that it completes."""
     files = batch.withColumn("hash16", F.substring(F.sha2("content", 256), 1, 16)).persist()
@@ -73,7 +85,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
         write_batch(explode_pairs(records).withColumn("scan_path", scan_path("xrd_file", folder)), f"{root}/pairs", batch_id)
         write_batch(invalid, f"{root}/quarantine", batch_id)
         scans, images = files.where("kind = 'scan'"), files.where("kind = 'image'")
-        write_batch(signal_rows(scans).join(scans.select("path", "hash16"), "path").select("path", "hash16", "reason", "intensity"),
+        write_batch(join_wanted(signal_rows(scans), scans.select("path", "hash16"), "path").select("path", "hash16", "reason", "intensity"),
                     f"{root}/scans", batch_id)
         write_batch(judged_images(images), f"{root}/images", batch_id)
     finally:
@@ -92,23 +104,24 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     decided = materialize(complete.where(F.greatest("batch_id", "scan_batch", "image_batch") == batch_id)
                           .withColumn("reason", F.coalesce(F.concat(F.lit("bad_scan: "), "scan_reason"), "image_reason")))
     write_batch(decided.where("reason IS NOT NULL").select(*PAIR_ID, "xrd_file", "sem_file", "reason"), f"{root}/rejects", batch_id)
-    index = decided.where("reason IS NULL").select([c.split()[0] for c in INDEX_SCHEMA.split(", ")])
-    write_batch(index, f"{root}/index", batch_id)
+    complete = decided.where("reason IS NULL")
+    write_batch(complete.select([c.split()[0] for c in INDEX_SCHEMA.split(", ")]), f"{root}/index", batch_id)
 
     paired = _earlier(spark, root, "index", INDEX_SCHEMA, batch_id)
     # A missing route is a route of its own; the text keeps it apart from every written one.
     route = F.to_json(F.struct("route")).alias("route_key")
-    wanted = first_by_key(index.select("scan_hash16", "route", "scan_path", route), ["scan_hash16", "route_key"], "scan_path") \
-        .join(paired.select("scan_hash16", route).distinct(), ["scan_hash16", "route_key"], "left_anti")
-    signals = join_wanted(_until(spark, root, "scans", SCAN_SCHEMA, batch_id).select(F.col("path").alias("scan_path"), "intensity").dropDuplicates(["scan_path"]),
-                          wanted, "scan_path")
-    write_batch(signals.select(F.col("scan_hash16").alias("hash16"), "route", "intensity"), f"{root}/signals", batch_id)
-    needed = index.groupBy("image_hash16").agg(F.min("sem_file").alias("path")) \
-        .join(paired.select("image_hash16").distinct(), "image_hash16", "left_anti")
-    contents = join_wanted(_until(spark, root, "images", IMAGE_SCHEMA, batch_id).select("path", "content").dropDuplicates(["path"]), needed, "path")
+    scans = complete.select(F.col("scan_path").alias("path"), F.col("scan_hash16").alias("hash16"), F.col("scan_batch").alias("batch_id"), "route", route)
+    known = paired.select(F.col("scan_hash16").alias("hash16"), route).distinct()
+    wanted = first_by_key(scans, ["hash16", "route_key"], "path").join(known, ["hash16", "route_key"], "left_anti")
+    signals = wanted_rows(spark, root, "scans", SCAN_SCHEMA, wanted, ["hash16", "route_key"])
+    write_batch(signals.select("hash16", "route", "intensity"), f"{root}/signals", batch_id)
+    images = complete.select(F.col("sem_file").alias("path"), F.col("image_hash16").alias("hash16"), F.col("image_batch").alias("batch_id"))
+    known = paired.select(F.col("image_hash16").alias("hash16")).distinct()
+    needed = first_by_key(images, "hash16", "path").join(known, "hash16", "left_anti")
+    contents = wanted_rows(spark, root, "images", IMAGE_SCHEMA, needed, ["hash16"])
     crops = patch_stage(F.col("content"), F.lit(PAIRED_FOOTER_ROWS), F.lit("random"), F.lit(PAIRED_CROP_SIZE), F.lit(PAIRED_CROPS),
                         F.lit(int(seed)), F.sha2("content", 256))
-    write_batch(contents.select(F.col("image_hash16").alias("hash16"), crops.alias("out")).select("hash16", "out.channels", F.col("out.patches").alias("crops")),
+    write_batch(contents.select("hash16", crops.alias("out")).select("hash16", "out.channels", F.col("out.patches").alias("crops")),
                 f"{root}/crops", batch_id)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from labprep.sources.files import read_table
 from labprep.sources.manifests import explode_pairs, scan_manifests
 from labprep.streaming import pairs as sp
 from labprep.streaming.catalog import read_listing_stream
-from labprep.streaming.store import read_batches
+from labprep.streaming.store import read_batches, write_batch
 from tests.conftest import data_root
 
 TABLES = ["manifest_files", "diffraction_files", "micrographs"]
@@ -80,3 +81,20 @@ def test_replayed_batch_changes_nothing(spark):
         sp.process_batch(spark, files if number == 0 else files.where("kind <> 'manifest'"), root, number)
         results.append(sorted(map(tuple, sp.current_pairs(spark, root).collect()), key=str))
     assert results[0] == results[1] == results[2] == expected(spark, folder)[0]
+
+
+def test_only_batches_with_wanted_files_are_read(spark):
+    """A wanted file is found with the content that its pairs were decided with, also if it came again with another."""
+    root = run_dir(spark, "paired-wanted")
+    for number, rows in enumerate([[("/a", "h1", None, b"one"), ("/a", "h1", None, b"one"), ("/b", "h2", None, b"two"), (None, "h4", None, b"x")],
+                                   [("/a", "h3", None, b"new"), ("/c", "h5", "bad_image", None)]]):
+        write_batch(spark.createDataFrame(rows, sp.IMAGE_SCHEMA), f"{root}/images", number)
+
+    def found(rows):
+        wanted = spark.createDataFrame(rows, "path string, hash16 string, batch_id int")
+        return sp.wanted_rows(spark, root, "images", sp.IMAGE_SCHEMA, wanted, ["hash16"])
+
+    first = found([("/a", "h1", 0), (None, "h4", 0)])
+    assert [(r.path, bytes(r.content)) for r in first.collect()] == [("/a", b"one")]
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ (= 0|IN \(0\))", first._jdf.queryExecution().executedPlan().toString())
+    assert found([]).collect() == []
