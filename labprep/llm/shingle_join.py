@@ -62,11 +62,14 @@ class Shingles:
         return np.unique(out ^ (out >> np.uint64(31)))
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of a set for its own band and, near the upper end, for the next one."""
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The signatures of a set for its own band and, near the upper end, for the next one.
+
+    The number is how many of them a linked set has at least: each differing shingle changes one at most.
+    """
     size = len(shingles)
     band = int(np.log(size) / np.log(BAND_WIDTH) + 1e-9)
-    out = []
+    out, least = [], []
     for b in (band, band + 1):
         first, end = BAND_WIDTH**b, BAND_WIDTH ** (b + 1)
         if b > band and 100 * (size + 1) < percent * first:
@@ -78,13 +81,15 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         at = np.append(np.searchsorted(shingles, edges), size)
         place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(b * int(A) % 2**64))
         out.append(mix(mix(np.diff(sums[at])) * C + place)[np.diff(at) > 0])
-    return np.concatenate(out).view(np.int64)
+        least.append(len(out[-1]) - min(most, size * (100 - percent) // percent))
+    return np.concatenate(out).view(np.int64), min(least)
 
 
 def describe(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: id, ``row`` (a hash of id and text), set size, ``node`` (a hash of the set) and signatures."""
+    """Per row: id, ``row`` (a hash of id and text), set size, ``node`` (a hash of the set), signatures and how many
+    of them a linked set has at ``least``."""
 
-    @F.pandas_udf("n_shingles bigint, node bigint, signatures array<bigint>")
+    @F.pandas_udf("n_shingles bigint, node bigint, signatures array<bigint>, least bigint")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(size)
         for texts in batches:
@@ -92,8 +97,8 @@ def describe(docs: DataFrame, size: int, percent: int, id_col: str, text_col: st
             for text in texts:
                 s = shingles(text)
                 node = xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None
-                rows.append((len(s), node, signatures(s, percent) if len(s) else []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "node", "signatures"]).astype({"node": "Int64"})
+                rows.append((len(s), node, *(signatures(s, percent) if len(s) else ([], 0))))
+            yield pd.DataFrame(rows, columns=["n_shingles", "node", "signatures", "least"]).astype({"node": "Int64"})
 
     row = F.xxhash64(id_col, text_col).alias("row")
     return docs.select(F.col(id_col).alias("id"), row, measure(F.col(text_col)).alias("m")).select("id", "row", "m.*")
@@ -125,6 +130,17 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def plausible(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share as many signatures as linked sets do.
+
+    ``held`` has the shared ``signatures`` of each node and ``least``. Most pairs share a passage only, and signatures
+    are far smaller than sets.
+    """
+    left, right = held.select("node", "signatures", "least").toDF("a", "x", "m"), held.select("node", "signatures", "least").toDF("b", "y", "n")
+    both = pairs.join(merged(left), "a").join(merged(right), "b")
+    return both.where(F.size(F.array_intersect("x", "y")) >= F.greatest("m", "n")).select("a", "b")
+
+
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets overlap enough.
 
@@ -258,7 +274,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     sets = materialize(wanted.join(merged(texts), "row").dropDuplicates(["row"]).select("node", shingle_bytes("text").alias("shingles")))
     release_steps(docs.sparkSession)
-    links = verify(pairs, sets, percent)
+    least = described.where("node is not null").groupBy("node").agg(F.min("least").alias("least"))
+    held = materialize(buckets.groupBy("node").agg(F.collect_list("signature").alias("signatures")).join(merged(least), "node"))
+    links = verify(materialize(plausible(pairs, held)), sets, percent)
     found = components(links)
 
     # Buckets that still hold several components: compare across those.
@@ -271,7 +289,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     other = small.select("signature", F.struct("component", "node").alias("other"))
     across = small.join(merged(other), "signature").where("component != other.component").select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
-    more = verify(materialize(across.join(merged(pairs), ["a", "b"], "left_anti")), sets, percent)
+    across = materialize(plausible(across.join(merged(pairs), ["a", "b"], "left_anti"), held))
+    # Few nodes are left to compare, so the others' sets are not moved again for every part.
+    ends = across.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    more = verify(across, materialize(sets.join(merged(ends), "node", "left_semi")), percent)
     large = rest.where(F.col("n") > SMALL_BUCKET).select("signature", "node", "component")
     if not large.isEmpty():
         more = materialize(more.union(links_in_large_buckets(large, sets, percent)))

@@ -327,6 +327,23 @@ def test_overlaps_are_counted_for_a_part_of_the_pairs_at_a_time(spark, monkeypat
     assert sum(parts) == 199 and max(parts) < 100
 
 
+def test_pairs_that_share_only_a_passage_are_ruled_out_by_signatures(spark):
+    rng, rows, pairs, linked = np.random.default_rng(5), [], [], set()
+    for k, (size, changed) in enumerate((n, c) for n in (1, 2, 5, 12, 40, 300, 2000) for c in (0, 0.02, 0.04, 0.05, 0.06, 0.5, 0.8)):
+        a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+        b = np.unique(np.concatenate([a[rng.permutation(size)[int(changed * size):]], rng.integers(0, 2**64, int(changed * size), np.uint64)]))
+        for node, s in ((2 * k, a), (2 * k + 1, b)):
+            found, least = shingle_join.signatures(s, 90)
+            rows.append((node, found.tolist(), least))
+        pairs.append((2 * k, 2 * k + 1))
+        if 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b)):
+            linked.add(pairs[-1])
+    held = spark.createDataFrame(rows, "node bigint, signatures array<bigint>, least bigint")
+    kept = set(map(tuple, shingle_join.plausible(spark.createDataFrame(pairs, "a bigint, b bigint"), held).collect()))
+    assert linked <= kept
+    assert not kept & {pairs[k] for k in range(len(pairs)) if k >= 35 and k % 7 >= 5}  # large sets that share half or less
+
+
 def test_signatures_are_moved_a_part_at_a_time(spark):
     nodes = {node: [7919 * k for k in range(node, node + 3)] for node in range(-100, 100)}
     measured = spark.createDataFrame([*nodes.items(), (5, nodes[5]), (None, [])], "node bigint, signatures array<bigint>")
